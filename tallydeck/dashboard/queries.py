@@ -13,7 +13,8 @@ from tallydeck.sources.tables import read_log, read_table
 DEFAULT_PROFILE_END = datetime(2025, 3, 27, 11, 30)
 
 
-def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tally per row of the request log."""
     return request_tallies(read_log(spark, data_dir))
 
 
@@ -39,58 +40,58 @@ def task_entity_deltas_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time requests, status-page calls, unique visitors, keyed requests and distinct API keys."""
-    return headline.traffic_kpis(_tallies(spark, data_dir))
+    return headline.traffic_kpis(read_tallies(spark, data_dir))
 
 
 def ratelimit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time highest and mean rate-limit use, highest limit and number of buckets."""
-    return headline.ratelimit_kpis(_tallies(spark, data_dir), read_table(spark, data_dir, "rate_buckets"))
+    return headline.ratelimit_kpis(read_tallies(spark, data_dir), read_table(spark, data_dir, "rate_buckets"))
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time metered requests for each of the eight watched HTTP statuses."""
-    return headline.status_breakdown(_tallies(spark, data_dir))
+    return headline.status_breakdown(read_tallies(spark, data_dir))
 
 
 def requests_by_api_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered requests per API version."""
-    return headline.requests_by_api_version(_tallies(spark, data_dir))
+    return headline.requests_by_api_version(read_tallies(spark, data_dir))
 
 
 def requests_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered requests per HTTP method."""
-    return headline.requests_by_method(_tallies(spark, data_dir))
+    return headline.requests_by_method(read_tallies(spark, data_dir))
 
 
 def hourly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of requests that failed, per hour."""
-    return series.hourly_service(_tallies(spark, data_dir)).selectExpr("hour AS Hour", "error_pct")
+    return series.hourly_service(read_tallies(spark, data_dir)).selectExpr("hour AS Hour", "error_pct")
 
 
 def hourly_under_200ms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of requests answered within the latency target, per hour."""
-    return series.hourly_service(_tallies(spark, data_dir)).selectExpr("hour AS Hour", "under_200ms_pct")
+    return series.hourly_service(read_tallies(spark, data_dir)).selectExpr("hour AS Hour", "under_200ms_pct")
 
 
 def hourly_metered_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean processing time and mean rate-limit use, per hour that has metered requests."""
-    metered = _tallies(spark, data_dir).where("is_metered")
+    metered = read_tallies(spark, data_dir).where("is_metered")
     return series.hourly_service(metered).selectExpr("hour AS Heure", "mean_ms", "mean_used")
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and exact unique visitors per hour."""
-    return series.hourly_traffic(_tallies(spark, data_dir)).withColumnRenamed("hour", "Hour")
+    return series.hourly_traffic(read_tallies(spark, data_dir)).withColumnRenamed("hour", "Hour")
 
 
 def hourly_service_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hourly measures side by side, with silent hours shown."""
-    return series.hourly_service_board(_tallies(spark, data_dir))
+    return series.hourly_service_board(read_tallies(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered requests and unique visitors per hour of day, over the whole history."""
-    return series.hour_of_day_profile(_tallies(spark, data_dir))
+    return series.hour_of_day_profile(read_tallies(spark, data_dir))
 
 
 def last_24_hours_profile(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_PROFILE_END) -> DataFrame:
@@ -100,7 +101,7 @@ def last_24_hours_profile(spark: SparkSession, data_dir: str, now: datetime = DE
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered requests per day for each watched HTTP status."""
-    daily = series.daily_status_counts(_tallies(spark, data_dir))
+    daily = series.daily_status_counts(read_tallies(spark, data_dir))
     return daily.select(day_start("day").alias("Jour"), "status", "requests")
 
 

@@ -22,6 +22,16 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add to each row the columns of the one ``table`` row with its key, or nulls. Any key may be hot in ``rows``.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later step relies on the
+    partitioning of the join. A plain join with an aggregate on the same key meets neither condition; the null-safe
+    join, which shuffles on keys of its own, meets both.
+    """
+    return join_on_keys(rows, table, [key], "left")
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Every non-null value of ``key`` that several rows hold, with the number of ``copies``."""
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.expr("count(*) AS copies")).where("copies > 1")

@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order given."""
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log of a data folder."""
     return read_table(spark, data_dir, "requests_logs")

@@ -13,14 +13,12 @@ def shared_folder(spark: SparkSession) -> str:
     machine to machine, so the missing setting is an error.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallydeck-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallydeck-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -28,7 +26,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and cut its lineage. The result outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialized(frame: DataFrame, label: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back, which cuts its lineage and outlives any executor.
+
+    Unlike ``checkpoint``, this gives the planner the true size of the rows. In a loop, estimates would multiply with
+    every join.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
