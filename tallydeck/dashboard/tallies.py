@@ -88,8 +88,12 @@ def request_tallies(log: DataFrame) -> DataFrame:
 
 def condense(tallies: DataFrame, *dimensions: str, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
     """Merge the tallies that agree in ``dimensions``, keeping the given measures."""
-    merged = [F.expr(f"{'max' if name in _MAXIMA else 'sum'}({name}) AS {name}") for name in measures]
-    return tallies.groupBy(*dimensions).agg(*merged)
+    return tallies.groupBy(*dimensions).agg(*merged(measures))
+
+
+def merged(measures: Sequence[str]) -> list[Column]:
+    """The aggregates that merge each measure of several tallies into one."""
+    return [F.expr(f"{'max' if name in _MAXIMA else 'sum'}({name}) AS {name}") for name in measures]
 
 
 def figures(*names: str, **renamed: str) -> list[Column]:

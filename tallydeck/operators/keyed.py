@@ -1,6 +1,6 @@
 """Tables with a unique key: checking the key, joining on it, and merging changes by it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """The ``row_count`` of each named table, empty ones included, from a single stage of scans."""
+    marks = [rows.selectExpr(f"'{name}' AS {name_column}", "1 AS mark") for name, rows in tables.items()]
+    names = marks[0].sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(tables))), F.lit(0))
+    return union_all(marks).union(names).groupBy(name_column).agg(F.expr("sum(mark) AS row_count"))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which a null key matches a null key, as it does in ``groupBy``. The keys come out once."""
     twins = {key: f"_right_{position}" for position, key in enumerate(keys)}
@@ -22,14 +29,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Add to each row the columns of the one ``table`` row with its key, or nulls. Any key may be hot in ``rows``.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later step relies on the
     partitioning of the join. A plain join with an aggregate on the same key meets neither condition; the null-safe
     join, which shuffles on keys of its own, meets both.
     """
-    return join_on_keys(rows, table, [key], "left")
+    return join_on_keys(rows, table, keys, "left")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

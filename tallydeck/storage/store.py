@@ -14,7 +14,8 @@ clean-up. Nothing is overwritten or removed, which keeps a reader's DataFrame va
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -55,6 +56,10 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def manifest(self) -> str:
+        """The tables and notes as the JSON text that is published."""
+        return json.dumps({"tables": self.tables, "notes": self.notes}, sort_keys=True)
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table, relative to the store."""
         return list(self.tables[name]["folders"]) if name in self else []
@@ -74,6 +79,11 @@ class Version:
         """As :meth:`read`, but a table that was never written has no rows and the columns of ``like``."""
         return self.read(name, days) if name in self else self.spark.read.schema(like.schema).parquet()
 
+    def declare(self, name: str, like: DataFrame) -> None:
+        """Create a table without rows and with the columns of ``like``, unless it exists."""
+        if name not in self:
+            self._point(name, like, [])
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._point(name, rows, [self._write(name, rows)])
@@ -139,11 +149,19 @@ class TableStore:
         """A table as last published."""
         return self.latest().read(name)
 
+    @contextmanager
+    def updating(self) -> Iterator[Version]:
+        """Work on the latest version and publish it when the block ends, unless it failed or changed nothing."""
+        version = self.latest()
+        before = version.manifest()
+        yield version
+        if version.manifest() != before:
+            self.publish(version)
+
     def publish(self, version: Version) -> None:
         """Show readers everything that was written to ``version``, in one step."""
-        manifest = json.dumps({"tables": version.tables, "notes": version.notes})
         try:
-            self.folder.create_text(_manifest_name(version.number + 1), manifest)
+            self.folder.create_text(_manifest_name(version.number + 1), version.manifest())
         except FileExistsError as error:
             raise ConcurrentPublishError(f"{self.folder.root} has moved past version {version.number}") from error
         version.number += 1
