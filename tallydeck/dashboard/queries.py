@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydeck.dashboard import headline, params, series, tasks
-from tallydeck.dashboard.tallies import request_tallies
+from tallydeck.dashboard.tallies import read_tallies, request_tallies
 from tallydeck.functions.clock import day_start
 from tallydeck.sources.tables import read_log, read_table
 
@@ -13,11 +13,6 @@ from tallydeck.sources.tables import read_log, read_table
 DEFAULT_PROFILE_END = datetime(2025, 3, 27, 11, 30)
 
 
-def read_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One tally per row of the request log."""
-    return request_tallies(read_log(spark, data_dir))
-
-
 def finished_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawler runs that have both a start and an end."""
     return tasks.finished_runs(read_table(spark, data_dir, "tache"))

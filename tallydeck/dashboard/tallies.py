@@ -8,11 +8,12 @@ Spark drops the columns that a figure does not use, down to the scan.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydeck.functions.clock import day_of, hour_start
 from tallydeck.functions.requests import IS_COUNTED, IS_ERROR, IS_FAST, IS_METERED, STATUS_PAGE
+from tallydeck.sources.tables import read_log
 
 # What one request adds to each sum.
 _SUMS = {
@@ -86,6 +87,11 @@ def request_tallies(log: DataFrame) -> DataFrame:
     )
 
 
+def read_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tally per row of the request log of a data folder."""
+    return request_tallies(read_log(spark, data_dir))
+
+
 def condense(tallies: DataFrame, *dimensions: str, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
     """Merge the tallies that agree in ``dimensions``, keeping the given measures."""
     return tallies.groupBy(*dimensions).agg(*merged(measures))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydeck.dashboard.queries import read_tallies
+from tallydeck.dashboard.tallies import read_tallies
 from tallydeck.insights import api_keys, audience, crawler, feeds, quality, sequences, service, sketches
 from tallydeck.operators.keyed import union_all
 from tallydeck.sources.tables import read_log, read_table, read_tables

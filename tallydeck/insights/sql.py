@@ -1,6 +1,6 @@
 """The drill-down reports stated in plain DuckDB SQL, with no regard for scale. The tests hold the Spark code to these."""
 
-from tallydeck.dashboard.sql import HOURLY_SERVICE_BOARD_SQL, METERED_REQUESTS_SQL
+from tallydeck.dashboard.sql import HOURLY_SERVICE_BOARD_SQL, METERED_REQUESTS_SQL, PARAM_NAMES_SQL
 
 DATED_REQUESTS_SQL = """
 SELECT *, date_trunc('hour', created_at) AS hour, created_at::DATE AS day, date_trunc('week', created_at)::DATE AS week
@@ -201,3 +201,24 @@ SELECT feed_name, count(us) AS refreshes, avg(gap) AS mean_gap_seconds, max(gap)
        count(*) FILTER (gap > 60 * interval_minutes::BIGINT) AS late_gaps
 FROM feed_intervals LEFT JOIN gaps USING (feed_name) GROUP BY ALL
 """
+
+DISTINCT_BY_PERIOD_SQL = f"""
+SELECT grain, period_start, count(id) AS requests, count(DISTINCT hashed_ip) AS visitors,
+       count(DISTINCT key) FILTER (ratelimit_limit >= 0) AS keys
+FROM (SELECT unnest(['day', 'week']) AS grain, unnest([day, week]) AS period_start, * FROM ({DATED_REQUESTS_SQL})
+      UNION ALL BY NAME SELECT 'all' AS grain, * FROM requests_logs
+      UNION ALL BY NAME SELECT 'all' AS grain)
+GROUP BY ALL
+"""
+
+HOURLY_SORTED_LATENCIES_SQL = f"""
+SELECT hour, list(process_time ORDER BY process_time) AS ms FROM ({DATED_REQUESTS_SQL})
+WHERE ratelimit_limit >= 0 AND process_time IS NOT NULL GROUP BY ALL
+"""
+
+ITEM_COUNTS_SQL = f"""
+SELECT dimension, item, count(*) AS requests
+FROM (SELECT unnest(['hashed_ip', 'path']) AS dimension, unnest([hashed_ip, path]) AS item FROM requests_logs
+      UNION ALL SELECT 'param', param FROM ({PARAM_NAMES_SQL}))
+WHERE item IS NOT NULL GROUP BY ALL
+"""

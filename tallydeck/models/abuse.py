@@ -26,7 +26,10 @@ _SIGNALS = {
     "probing": ("ln(1 + missed_routes)", 0.5),
     "sharing": ("ln(1 + addresses)", 0.5),
 }
-_PATTERNS = {"scraper": ("burst", "refusals"), "scanner": ("misses", "probing"), "leaked_key": ("sharing",)}
+
+# Each pattern with the signal that defines it and one that backs it up. The second counts only as far as the first does:
+# a key whose limit is zero is refused all the time without being a scraper.
+_PATTERNS = {"scraper": ("burst", "refusals"), "scanner": ("probing", "misses"), "leaked_key": ("sharing", "sharing")}
 
 
 def client_behaviour(log: DataFrame) -> DataFrame:
@@ -74,13 +77,13 @@ def normal_behaviour(behaviour: DataFrame) -> DataFrame:
 def with_scores(behaviour: DataFrame, normal: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Add each client's highest ``score`` and its ``pattern``, which is ``normal`` below ``suspect_score``."""
     excess = {
-        name: f"greatest({value} - {name}[0], 0) / greatest({name}[1] - {name}[0], {least_spread})"
+        name: F.expr(f"greatest({value} - {name}[0], 0) / greatest({name}[1] - {name}[0], {least_spread})")
         for name, (value, least_spread) in _SIGNALS.items()
     }
-    candidates = [
-        F.expr(f"struct(({' + '.join(excess[name] for name in names)}) / {len(names)} AS score, '{pattern}' AS pattern)")
-        for pattern, names in _PATTERNS.items()
-    ]
+    candidates = []
+    for pattern, (defining, backing) in _PATTERNS.items():
+        score = (excess[defining] + F.least(excess[defining], excess[backing])) / 2
+        candidates.append(F.struct(score.alias("score"), F.lit(pattern).alias("pattern")))
     # ``normal`` has two rows at most.
     return (
         behaviour.join(F.broadcast(normal), "kind")

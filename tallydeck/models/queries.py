@@ -4,8 +4,8 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydeck.dashboard.queries import read_tallies
 from tallydeck.dashboard.series import hourly_requests
+from tallydeck.dashboard.tallies import read_tallies
 from tallydeck.models import abuse, forecast, run_duration, segments, slow_requests
 from tallydeck.sources.tables import read_log, read_table
 

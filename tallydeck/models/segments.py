@@ -31,8 +31,9 @@ def segment_centres(visitors: DataFrame, segments: int = SEGMENTS, seed: int = 0
     Most visitors have the same few requests, so the fit runs on the distinct feature values, weighted by visitors.
     """
     profiles = materialized(visitors.groupBy(*FEATURES).count(), "visitor-profiles")
-    if profiles.isEmpty():
-        return []
+    first_profiles = profiles.select(*FEATURES).take(segments + 1)
+    if len(first_profiles) <= segments:
+        return sorted(map(list, first_profiles))
     learner = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-3)
     model = learner.fit(profiles.withColumn("features", array_to_vector(F.array(*FEATURES))))
     return sorted(centre.tolist() for centre in model.clusterCenters())

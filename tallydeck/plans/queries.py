@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydeck.dashboard.queries import read_tallies
+from tallydeck.dashboard.tallies import read_tallies
 from tallydeck.insights.sketches import daily_sketches, period_estimates
 from tallydeck.operators.keyed import row_counts
 from tallydeck.places import responses

@@ -2,12 +2,12 @@
 
 import logging
 import sys
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException
+from time import sleep
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -55,7 +55,7 @@ class Geocoder:
         text = None
         for attempt in range(self.attempts):
             if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+                sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
                 status, body = self.transport(url, self.timeout_seconds)
             except (OSError, HTTPException) as error:

@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydeck.session import run_together
-from tallydeck.sources.schemas import SCHEMAS, require_columns
+from tallydeck.sources.schemas import SCHEMAS, SchemaError, require_columns
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -43,11 +44,18 @@ def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read exported files, failing if any single one of them lacks a declared column or mistypes it.
 
-    The scan itself fails on a mistyped column. A missing one shows as a column without values, so only the files that
-    have such a column need their footers checked.
+    Merging the footers finds a mistyped column. One that only some files lack shows as a column without values, so the
+    files that have such a column are checked one by one.
     """
     rows = read_checked(spark, path, table)
     if len(rows.inputFiles()) > 1:
+        try:
+            spark.read.parquet(path, mergeSchema=True)
+        except Py4JJavaError as error:
+            reason = error.java_exception.getMessage()
+            if "CANNOT_MERGE_SCHEMAS" not in reason:
+                raise
+            raise SchemaError(f"the files of {path} disagree on a column's type: {reason}") from error
         doubtful = (
             rows.groupBy(F.col("_metadata.file_path").alias("uri"))
             .agg(F.least(*[F.count(column) for column in rows.columns]).alias("fewest_values"))

@@ -46,3 +46,15 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each of three data folders: realistic tables, tables full of edge cases, and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "large_sample_dir"])
+def realistic_dir(request):
+    """The folders on which a model has something to learn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
+def sketch_dir(request):
+    """As ``data_dir``, with realistic tables large enough that sketches have to estimate."""
+    return request.getfixturevalue(request.param)
