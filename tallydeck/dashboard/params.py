@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydeck.functions.clock import week_of
-from tallydeck.functions.json_text import kind, members, with_parsed_json, with_value_once
+from tallydeck.functions.json_text import is_string, members, with_parsed_json, with_value_once
 from tallydeck.operators.ranking import top_per_group
 
 TOP_PARAMS = 10
@@ -49,7 +49,7 @@ def param_top_values(log: DataFrame, top: int = TOP_VALUES) -> DataFrame:
     """The most sent text values of each parameter, and how many different ones it has."""
     counts = (
         _sent_params(log, (), strict=False)
-        .where(kind("value") == "string")
+        .where(is_string("value"))
         .groupBy("param", F.expr("string(value) AS value"))
         .agg(F.expr("sum(requests) AS requests"))
     )

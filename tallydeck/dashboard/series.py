@@ -58,9 +58,10 @@ def hour_of_day_profile(tallies: DataFrame) -> DataFrame:
 
 
 def last_24_hours(log: DataFrame, now: datetime) -> DataFrame:
-    """The log rows created in the 24 hours before ``now``, which itself is left out."""
-    created = F.col("created_at")
-    return log.where((created >= moment(now - timedelta(hours=HOURS_PER_DAY))) & (created < moment(now)))
+    """The log rows created in the 24 hours before ``now``. Of a log partitioned by ``day``, only two days are read."""
+    since = now - timedelta(hours=HOURS_PER_DAY)
+    recent = log.where((F.col("created_at") >= moment(since)) & (F.col("created_at") < moment(now)))
+    return recent.where(F.col("day").between(since.date(), now.date())) if "day" in log.columns else recent
 
 
 def daily_status_counts(tallies: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Interval casts cut toward zero, so periods are counted from a moment that precedes every timestamp.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def moment(value: datetime) -> Column:
@@ -43,14 +41,18 @@ def day_start(time: str) -> Column:
     return F.expr(f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)")
 
 
-def hour_start(time: str) -> Column:
-    """The start of the clock hour."""
-    return hour_on(time, f"hour({time})")
+def slot_start(time: str, minutes: int) -> Column:
+    """The start of the fixed slot of ``minutes`` that holds a time; null for a null time.
+
+    A tumbling window is plain integer arithmetic, several times faster than any calendar function, but it drops rows
+    with a null time, hence the stand-in. Spark allows one window per ``select`` or ``groupBy``.
+    """
+    return F.expr(f"IF(({time}) IS NULL, NULL, window(coalesce({time}, {_EPOCH}), '{minutes} minutes').start)")
 
 
-def slot_number(time: str, minutes: int) -> Column:
-    """The number of the fixed slot of ``minutes`` that holds a time. Adjacent slots have adjacent numbers."""
-    return F.expr(f"CAST(CAST(({time}) - {_ORIGIN} AS INTERVAL MINUTE) AS BIGINT) DIV {minutes}")
+def hour_start(time: str) -> Column:
+    """The start of the clock hour."""
+    return slot_start(time, 60)
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -29,20 +29,26 @@ def with_value_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def members(variant: str, path: str = "$") -> Column:
-    """The object at a path as a map from member names to variants; null for any other value."""
-    return F.try_variant_get(variant, path, "map<string, variant>")
+def members(variant: str) -> Column:
+    """An object as a map from member names to variants; null for any other value."""
+    return F.expr(f"try_variant_get({variant}, '$', 'map<string, variant>')")
 
 
-def elements(variant: str, path: str = "$") -> Column:
-    """The array at a path as an array of variants; null for any other value."""
-    return F.try_variant_get(variant, path, "array<variant>")
+def is_absent(variant: str, path: str = "$") -> Column:
+    """Whether there is nothing at a path, not even a JSON null. Like the tests below, this is never null itself."""
+    return F.expr(f"variant_get({variant}, '{path}') IS NULL")
 
 
-def kind(variant: str, path: str = "$") -> Column:
-    """The JSON type at a path: object, array, string, number, boolean or null, and ``absent`` if nothing is there."""
-    return F.expr(
-        f"""CASE left(coalesce(schema_of_variant(variant_get({variant}, '{path}')), ''), 4)
-                WHEN '' THEN 'absent' WHEN 'VOID' THEN 'null' WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'
-                WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' ELSE 'number' END"""
-    )
+def is_object(variant: str, path: str = "$") -> Column:
+    """Whether the value at a path is an object."""
+    return F.expr(f"try_variant_get({variant}, '{path}', 'struct<>') IS NOT NULL")
+
+
+def is_string(variant: str, path: str = "$") -> Column:
+    """Whether the value at a path is a string."""
+    return F.expr(f"schema_of_variant(variant_get({variant}, '{path}')) <=> 'STRING'")
+
+
+def is_number(variant: str, path: str = "$") -> Column:
+    """Whether the value at a path is a number. Digits in quotes are not."""
+    return F.expr(f"(schema_of_variant(variant_get({variant}, '{path}')) RLIKE '^(BIGINT|DECIMAL|DOUBLE)') IS TRUE")

@@ -21,4 +21,4 @@ IS_SLOW = f"process_time >= {LATENCY_TARGET_MS}"
 
 def route_of(path: str) -> Column:
     """A path with every all-digit segment replaced by ``:id``, such as ``/v1/venues/:id/menus``."""
-    return F.regexp_replace(path, r"(?<![^/])[0-9]++(?![^/])", ":id")
+    return F.expr(f"substring(regexp_replace('/' || {path}, '/[0-9]++(?![^/])', '/:id'), 2)")

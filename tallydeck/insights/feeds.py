@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydeck.functions.clock import moment, seconds_between, slot_number
+from tallydeck.functions.clock import moment, seconds_between, slot_start
 from tallydeck.functions.text import is_identifier
 
 
@@ -36,7 +36,7 @@ def refresh_gaps(intervals: DataFrame, times: DataFrame) -> DataFrame:
         times.where("refreshed_at IS NOT NULL")
         .select("feed_name", "refreshed_at")
         .distinct()
-        .withColumn("minute", slot_number("refreshed_at", 1))
+        .withColumn("minute", slot_start("refreshed_at", 1))
         .withColumn("before", F.lag("refreshed_at").over(in_minute))
         .groupBy("feed_name", "minute")
         .agg(

@@ -7,7 +7,7 @@ blocks of time first and then stitches the blocks together from a row or two per
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydeck.functions.clock import slot_number
+from tallydeck.functions.clock import slot_start
 from tallydeck.functions.requests import IS_ERROR, IS_METERED, IS_THROTTLED
 
 VISIT_GAP_MINUTES = 30
@@ -22,7 +22,7 @@ def visitor_visits(log: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Data
     """
     pieces = (
         _requests(log, "path", f"{IS_ERROR} AS is_error")
-        .groupBy("hashed_ip", slot_number("created_at", gap_minutes).alias("block"))
+        .groupBy(slot_start("created_at", gap_minutes).alias("block"), "hashed_ip")
         .agg(
             F.expr("min(created_at) AS started_at"),
             F.expr("max(created_at) AS ended_at"),
@@ -54,22 +54,26 @@ def visitor_peak_rate(log: DataFrame) -> DataFrame:
     A request raises the rate when it is made and lowers it when it expires, so the rate is a running sum; a sliding
     frame would recount a burst for each of its requests. A request that expires in the next block goes there too.
     """
-    home, expiry = slot_number("created_at", _BLOCK_MINUTES), slot_number("expires_at", _BLOCK_MINUTES)
+    expiry, next_block = "created_at + INTERVAL 60 SECONDS", f"block + INTERVAL {_BLOCK_MINUTES} MINUTES"
     steps = (
         _requests(log)
-        .withColumn("expires_at", F.expr("created_at + INTERVAL 60 SECONDS"))
-        .select("*", F.posexplode(F.sequence(home, expiry)).alias("blocks_on", "block"))
-        .repartition("hashed_ip", "block")
-        .selectExpr("hashed_ip", "block", "stack(2, created_at, 1, blocks_on = 0, expires_at, -1, false) (at, step, own)")
+        .withColumn("block", slot_start("created_at", _BLOCK_MINUTES))
+        .withColumn("block", F.expr(f"explode(array(block, {next_block}))"))
+        .where(f"{expiry} >= block")
+        .repartition("block", "hashed_ip")
+        .withColumn("step", F.expr("explode(array(1, -1))"))
+        .selectExpr("block", "hashed_ip", "step", f"IF(step > 0, created_at, {expiry}) AS at")
     )
     return (
-        steps.withColumn("rate", F.sum("step").over(Window.partitionBy("hashed_ip", "block").orderBy("at")))
-        .where("own")
+        steps.withColumn("rate", F.sum("step").over(Window.partitionBy("block", "hashed_ip").orderBy("at")))
+        .where("step > 0 AND at >= block")
+        .groupBy("hashed_ip", "rate")
+        .agg(F.expr("count(*) AS requests"), F.expr("min(at) AS at"))
         .groupBy("hashed_ip")
         .agg(
-            F.expr("count(*) AS requests"),
+            F.expr("sum(requests) AS requests"),
             F.expr("max(rate) AS peak_rate"),
-            F.expr("min_by(at, struct(-rate, at)) AS peak_at"),
+            F.expr("max_by(at, rate) AS peak_at"),
         )
     )
 
@@ -81,11 +85,11 @@ def throttle_episodes(log: DataFrame) -> DataFrame:
     end of a block take the first recovery of a later block. Only they and each block's first recovery meet in the
     window over the visitor; every other piece stays in the ``lane`` of its own block.
     """
-    latest_first = Window.partitionBy("hashed_ip", "block").orderBy(F.desc("created_at"), F.desc("id"))
+    latest_first = Window.partitionBy("block", "hashed_ip").orderBy(F.desc("created_at"), F.desc("id"))
     let_through = F.min(F.expr("IF(is_refused, NULL, struct(created_at, id))"))
     pieces = (
         _requests(log.where(IS_METERED), f"({IS_THROTTLED}) IS TRUE AS is_refused")
-        .withColumn("block", slot_number("created_at", _BLOCK_MINUTES))
+        .withColumn("block", slot_start("created_at", _BLOCK_MINUTES))
         .withColumns(
             {
                 "recovery": let_through.over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -95,18 +99,16 @@ def throttle_episodes(log: DataFrame) -> DataFrame:
             }
         )
         .where("is_refused OR id = first_recovery.id")
-        .groupBy("hashed_ip", "block", "recovery", F.expr("IF(recovery > first_recovery, block, NULL) AS lane"))
+        .groupBy("block", "hashed_ip", "recovery", F.expr("IF(recovery > first_recovery, block, NULL) AS lane"))
         .agg(
             F.expr("min(IF(is_refused, struct(created_at, id), NULL)) AS first"),
             F.expr("max(IF(is_refused, created_at, NULL)) AS ended_at"),
             F.expr("count_if(is_refused) AS refused"),
         )
     )
-    later_blocks = (
-        Window.partitionBy("hashed_ip", "lane").orderBy(F.desc("block")).rangeBetween(Window.unboundedPreceding, -1)
-    )
+    from_here_on = Window.partitionBy("hashed_ip", "lane").orderBy(F.desc("block"), F.desc_nulls_first("recovery"))
     return (
-        pieces.withColumn("recovery", F.coalesce("recovery", F.min("recovery").over(later_blocks)))
+        pieces.withColumn("recovery", F.min("recovery").over(from_here_on))
         .where("refused > 0")
         .groupBy("hashed_ip", "lane", "recovery")
         .agg(F.expr("min(first) AS first"), F.expr("max(ended_at) AS ended_at"), F.expr("sum(refused) AS refused"))

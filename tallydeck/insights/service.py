@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallydeck.dashboard.series import HOURS_PER_DAY, hourly_requests
 from tallydeck.dashboard.tallies import condense, figures
-from tallydeck.functions.clock import day_of, slot_number
+from tallydeck.functions.clock import day_of
 from tallydeck.functions.requests import IS_ERROR, route_of
 from tallydeck.operators.calendar import fill_silent_hours
 from tallydeck.operators.keyed import join_on_keys
@@ -32,16 +32,23 @@ def route_daily_health(log: DataFrame) -> DataFrame:
 def traffic_cube(tallies: DataFrame) -> DataFrame:
     """Metered traffic by version, method and status with all subtotals.
 
-    ``level`` adds 4, 2 and 1 for each of the three that is totalled over, which tells a subtotal from a real null. The
-    cube copies its input eight times, so it starts from one tally per visitor and combination.
+    ``level`` adds 4, 2 and 1 for each of the three that is totalled over, which tells a subtotal from a real null.
+
+    ``cube`` would shuffle eight copies of every visitor to count them. Here each visitor's few combinations are brought
+    together first, so the copies are made, merged and counted within one task.
     """
-    dimensions = ("api_version", "method", "status")
+    bits = {"api_version": 4, "method": 2, "status": 1}
     measures = ("requests", "metered_ms_sum", "metered_ms_count")
+    copies = (
+        condense(tallies.where("is_metered"), "hashed_ip", *bits, measures=measures)
+        .repartition("hashed_ip")
+        .withColumn("level", F.expr(f"explode(sequence(0, {sum(bits.values())}))"))
+        .withColumns({name: F.expr(f"IF(level & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
+    )
     return (
-        condense(tallies.where("is_metered"), *dimensions, "hashed_ip", measures=measures)
-        .cube(*dimensions)
-        .agg(F.expr("int(grouping_id()) AS level"), *figures("requests", "visitors", "mean_ms"))
-        .select("level", *dimensions, "requests", "visitors", "mean_ms")
+        condense(copies, "hashed_ip", "level", *bits, measures=measures)
+        .groupBy("level", *bits)
+        .agg(*figures("requests"), F.expr("count(hashed_ip) AS visitors"), *figures("mean_ms"))
     )
 
 
@@ -53,7 +60,7 @@ def error_incidents(tallies: DataFrame, error_pct: int = INCIDENT_ERROR_PCT) ->
         dated.groupBy("hour")
         .agg(*figures("requests", "errors", "error_pct"))
         .where(f"100 * errors >= {error_pct} * requests")
-        .withColumn("incident", slot_number("hour", 60) - F.row_number().over(Window.orderBy("hour")))
+        .withColumn("incident", F.expr("hour - row_number() OVER (ORDER BY hour) * INTERVAL 1 HOUR"))
     )
     incidents = bad_hours.groupBy("incident").agg(
         F.expr("min(hour) AS started_at"),

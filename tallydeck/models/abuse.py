@@ -8,13 +8,15 @@ every score can be explained from the columns beside it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydeck.functions.clock import slot_number
+from tallydeck.functions.clock import slot_start
 from tallydeck.functions.requests import IS_THROTTLED, route_of
 from tallydeck.operators.keyed import look_up
 from tallydeck.storage.scratch import materialized
 
 SUSPECT_SCORE = 3.0
 
+_IS_MISS = "status IN (404, 405)"
+
 # Shares are taken as if every client had this many more ordinary requests, so one mistyped path makes no scanner.
 _BENEFIT_OF_DOUBT = 10
 
@@ -34,37 +36,29 @@ _PATTERNS = {"scraper": ("burst", "refusals"), "scanner": ("probing", "misses"),
 
 def client_behaviour(log: DataFrame) -> DataFrame:
     """One row per ``kind`` (visitor or key) and ``client``, with what it did. Copies of a request count once."""
-    requests = (
-        log.withColumns({"minute": slot_number("created_at", 1), "is_miss": F.expr("status IN (404, 405)")})
-        .withColumn("missed_route", F.when(F.col("is_miss"), route_of("path")))
-        .selectExpr("id", "hashed_ip", "key", "minute", "is_miss", "missed_route", f"{IS_THROTTLED} AS is_throttled")
-        .distinct()
-    )
-    by_client = (
-        materialized(requests, "client-requests")
-        .selectExpr("stack(2, 'visitor', hashed_ip, 'key', nullif(key, '')) (kind, client)", "*")
-        .where("client IS NOT NULL")
-    )
+    flags = [f"{IS_THROTTLED} AS is_throttled", f"{_IS_MISS} AS is_miss"]
     volume = (
-        by_client.groupBy("kind", "client", "minute")
+        _per_client(log.selectExpr("id", "hashed_ip", "key", "created_at", *flags).distinct())
+        .groupBy("kind", "client", slot_start("created_at", 1).alias("minute"))
         .agg(
             F.expr("count(*) AS requests"),
             F.expr("count_if(is_throttled) AS throttled"),
             F.expr("count_if(is_miss) AS not_found"),
         )
+    )
+    routes = _per_client(log.where(_IS_MISS)).select("kind", "client", route_of("path").alias("route")).distinct()
+    addresses = log.where("key <> ''").selectExpr("'key' AS kind", "key AS client", "hashed_ip").distinct()
+    return (
+        volume.unionByName(routes, allowMissingColumns=True)
+        .unionByName(addresses, allowMissingColumns=True)
         .groupBy("kind", "client")
         .agg(
             *[F.expr(f"sum({count}) AS {count}") for count in ("requests", "throttled", "not_found")],
             F.expr("max(IF(minute IS NULL, 1, requests)) AS peak_per_minute"),
+            F.expr("count(route) AS missed_routes"),
+            F.expr("IF(kind = 'key', count(hashed_ip), 1) AS addresses"),
         )
     )
-    variety = (
-        by_client.select("kind", "client", "missed_route", "hashed_ip")
-        .distinct()
-        .groupBy("kind", "client")
-        .agg(F.expr("count(DISTINCT missed_route) AS missed_routes"), F.expr("count(DISTINCT hashed_ip) AS addresses"))
-    )
-    return volume.join(variety, ["kind", "client"])
 
 
 def normal_behaviour(behaviour: DataFrame) -> DataFrame:
@@ -105,3 +99,12 @@ def abusive_client_scores(log: DataFrame) -> DataFrame:
     return look_up(scored, ranks, "kind", "score").select(
         "kind", "client", "rank", "score", "pattern", *behaviour.drop("kind", "client").columns
     )
+
+
+def _per_client(requests: DataFrame) -> DataFrame:
+    """Each request once for its visitor and once for its key, as far as it has them."""
+    return (
+        requests.withColumn("kind", F.expr("explode(array('visitor', 'key'))"))
+        .withColumn("client", F.expr("IF(kind = 'visitor', hashed_ip, nullif(key, ''))"))
+        .where("client IS NOT NULL")
+    )

@@ -5,6 +5,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydeck.dashboard.series import hourly_requests
 from tallydeck.functions.clock import hour_on, moment
 from tallydeck.operators.calendar import fill_silent_hours
 
@@ -22,27 +23,27 @@ def forecast_hourly_requests(hourly: DataFrame, first_day: date, hours: int = HO
     keep spikes and outages out of the forecast.
     """
     start = datetime.combine(first_day, time())
-    hour = F.col("hour")
-    history = fill_silent_hours(hourly.where(hour < moment(start)), ["requests"])
-    ahead = hourly.sparkSession.range(0, hours, 1, 1).select(hour_on(f"'{first_day}'", "id").alias("hour"))
+    is_past, is_in_reach = (F.col("hour") < moment(limit) for limit in (start, start + timedelta(hours=hours)))
+    ahead = hourly.sparkSession.range(0, hours, 1, 1).select(hour_on(f"'{first_day}'", "id"), F.lit(0))
+    timeline = hourly_requests(hourly.select("hour", "requests").union(ahead))
 
     any_day = Window.partitionBy("hour_of_day")
     similar_days = Window.partitionBy("hour_of_day", "is_weekend")
     same_weekday = Window.partitionBy("hour_of_day", "is_weekend", "weekday")
     blend = f"(weeks * on_weekday + {_PRIOR_WEEKS} * on_similar_days) / (weeks + {_PRIOR_WEEKS})"
-    predicted = (
-        history.unionByName(ahead, allowMissingColumns=True)
+    return (
+        fill_silent_hours(timeline, ["requests"])
+        .withColumn("known", F.when(is_past, F.col("requests")))
         .selectExpr("*", "hour(hour) AS hour_of_day", "weekday(hour) AS weekday", "weekday(hour) >= 5 AS is_weekend")
         .repartition("hour_of_day")
-        .select(
-            "hour",
-            F.median("requests").over(any_day).alias("on_any_day"),
-            F.median("requests").over(similar_days).alias("on_similar_days"),
-            F.median("requests").over(same_weekday).alias("on_weekday"),
-            F.count("requests").over(same_weekday).alias("weeks"),
+        .withColumns(
+            {
+                "on_any_day": F.median("known").over(any_day),
+                "on_similar_days": F.median("known").over(similar_days),
+                "on_weekday": F.median("known").over(same_weekday),
+                "weeks": F.count("known").over(same_weekday),
+            }
         )
-        .where(hour >= moment(start))
-        .selectExpr("hour", f"coalesce({blend}, on_similar_days, on_any_day, 0D) AS predicted")
+        .where(~is_past & is_in_reach)
+        .selectExpr("hour", "requests AS actual", f"coalesce({blend}, on_similar_days, on_any_day, 0D) AS predicted")
     )
-    actual = hourly.where((hour >= moment(start)) & (hour < moment(start + timedelta(hours=hours))))
-    return predicted.join(actual, "hour", "left").selectExpr("hour", "coalesce(requests, 0) AS actual", "predicted")

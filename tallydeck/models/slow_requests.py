@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallydeck.dashboard.params import with_param_map
 from tallydeck.functions.clock import moment
 from tallydeck.functions.requests import IS_SLOW, route_of
-from tallydeck.session import cached
+from tallydeck.storage.scratch import materialized
 
 _TRAITS = ("route", "method", "api_version", "has_key", "time_slot")
 
@@ -48,18 +48,18 @@ def fit(requests: DataFrame) -> LogisticRegressionModel | None:
     Requests with equal traits become one weighted example, so the passes of the solver do not reread the log.
     """
     examples = requests.groupBy(*_TRAITS, "params", F.expr("double(slow) AS label")).agg(F.expr("count(*) AS weight"))
-    with cached(examples):
-        (total,) = examples.selectExpr("sum(weight)").first()
-        if total is None:
-            return None
-        learner = LogisticRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=_PRIOR_EXAMPLES / total,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        )
-        return learner.fit(_with_features(examples))
+    examples = materialized(examples, "slow-request-examples")
+    (total,) = examples.selectExpr("sum(weight)").first()
+    if total is None:
+        return None
+    learner = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=_PRIOR_EXAMPLES / total,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+    )
+    return learner.fit(_with_features(examples))
 
 
 def score(model: LogisticRegressionModel | None, requests: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallydeck.functions.clock import day_of, slot_number
+from tallydeck.functions.clock import day_of, slot_start
 
 
 def running_totals(events: DataFrame, amounts: Sequence[str], restart_daily: bool = False) -> DataFrame:
@@ -15,7 +15,7 @@ def running_totals(events: DataFrame, amounts: Sequence[str], restart_daily: boo
     Only the last part grows with the data, and it is spread over as many groups as there are minutes.
     """
     sums = [F.expr(f"sum({amount}) AS {amount}") for amount in amounts]
-    minute = slot_number("at", 1).alias("minute")
+    minute = slot_start("at", 1).alias("minute")
 
     def before(window: WindowSpec, amount: str) -> Column:
         return F.sum(amount).over(window) - F.col(amount)

@@ -9,6 +9,7 @@ from tallydeck.operators.calendar import distinct_days
 from tallydeck.operators.keyed import union_all
 from tallydeck.sources.tables import read_export
 from tallydeck.storage.request_table import RequestTable
+from tallydeck.storage.scratch import materialized
 
 
 def load_export(table: RequestTable, export_path: str) -> DataFrame:
@@ -25,14 +26,15 @@ def load_export(table: RequestTable, export_path: str) -> DataFrame:
 
 
 def rejected_requests(log: DataFrame) -> DataFrame:
-    """The rows that have no time, or whose ``params`` is neither null nor a JSON object, with that ``reason``."""
+    """The rows that have no time, or whose ``params`` is neither null nor a JSON object, with that ``reason``.
+
+    Each distinct text is parsed once. The bad ones are written out, so that Spark knows their size when it joins them.
+    """
+    texts = with_param_map(log.where("params IS NOT NULL").select("params").distinct())
+    bad_texts = materialized(texts.where("param_map IS NULL").select("params"), "malformed-params")
+    malformed = log.where("created_at IS NOT NULL").join(bad_texts, "params", "left_semi")
     undated = log.where("created_at IS NULL").selectExpr("*", "'no created_at' AS reason")
-    malformed = (
-        with_param_map(log.where("created_at IS NOT NULL AND params <> '{}'"))
-        .where("param_map IS NULL")
-        .selectExpr(*log.columns, "'params is not a JSON object' AS reason")
-    )
-    return undated.union(malformed)
+    return undated.unionByName(malformed.selectExpr("*", "'params is not a JSON object' AS reason"))
 
 
 def _account(**places: DataFrame) -> DataFrame:

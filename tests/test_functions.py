@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydeck.functions import clock
-from tallydeck.functions.json_text import kind, with_parsed_json
+from tallydeck.functions.json_text import is_absent, is_number, is_object, is_string, with_parsed_json
 from tallydeck.functions.requests import route_of
 from tallydeck.functions.text import fold_spelling, is_identifier
 from tallydeck.sources.tables import records_frame
+from tests.compare import assert_rows
 from tests.samples import BODIES, PARAMS, at
 
 
@@ -25,11 +26,11 @@ def mapped(spark, values, function):
 def test_calendar_arithmetic_ignores_the_session_zone(spark, text):
     time = at(text)
     found = spark.range(1).select(clock.moment(time).alias("t")).withColumn("instant", clock.to_instant("t"))
-    assert found.select(
+    assert found.withColumn("slot", clock.slot_start("t", 10)).select(
         clock.hour_start("t"),
         clock.day_start("t"),
         clock.week_of("t"),
-        clock.slot_number("t", 10),
+        "slot",
         clock.seconds_between("t", "t + INTERVAL 3600.5 SECONDS"),
         F.unix_micros("instant"),
         clock.from_instant("instant"),
@@ -37,7 +38,7 @@ def test_calendar_arithmetic_ignores_the_session_zone(spark, text):
         time.replace(minute=0, second=0, microsecond=0),
         at(text[:10]),
         time.date() - timedelta(days=time.weekday()),
-        (time - datetime.min) // timedelta(minutes=10),
+        time - (time - datetime.min) % timedelta(minutes=10),
         Decimal("3600.5"),
         (time - at("1970-01-01")) // timedelta(microseconds=1),
         time,
@@ -50,18 +51,19 @@ def test_a_time_with_a_zone_is_refused():
 
 
 def test_json_is_valid_exactly_when_a_strict_parser_accepts_it(spark):
-    def strict_kind(text):
-        kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    def strictly(text):
         try:
-            return kinds.get(type(json.loads(text)), "number")
+            found = type(json.loads(text))
         except ValueError:
-            return "absent"
+            found = None
+        return text, found is None, found is dict, found is str, found in (int, float)
 
     # Made-up texts, with every prefix of the short ones as further broken input.
     values = {text[:end] for text in filter(None, PARAMS) for end in range(len(text) + 1)}
     values |= {*filter(None, BODIES), "true", "-1.5e3", "1,2", "1]", "01", "[1,]", "{a: 1}", "/**/1"}
-    found = with_parsed_json(texts(spark, values), "text", "parsed").select("text", kind("parsed"))
-    assert dict(found.collect()) == {text: strict_kind(text) for text in values}
+    tests = [test("parsed") for test in (is_absent, is_object, is_string, is_number)]
+    found = with_parsed_json(texts(spark, values), "text", "parsed").select("text", *tests)
+    assert_rows(found, [strictly(text) for text in values])
 
 
 def test_only_whole_segments_of_ascii_digits_become_ids(spark):
