@@ -8,6 +8,7 @@ from tallydeck.functions.clock import day_of, day_start, seconds_between
 from tallydeck.functions.requests import IS_ERROR, IS_SLOW
 from tallydeck.operators.keyed import look_up
 from tallydeck.operators.running import running_totals
+from tallydeck.sources.schemas import ENTITIES
 
 _SECONDS_PER_DAY = 86_400
 
@@ -65,3 +66,24 @@ def concurrency_daily(runs: DataFrame) -> DataFrame:
             F.expr(f"double(sum(clock * ({turn})) + IF(sum(active) > 0, {_SECONDS_PER_DAY}, 0)) AS busy_seconds"),
         )
     )
+
+
+def run_faults_daily(runs: DataFrame) -> DataFrame:
+    """Per day, the runs that the task rollups leave out or that distort them. A run counts on its first known day.
+
+    ``shrinking`` runs ended with fewer entities of some kind than they started with, and ``uncounted`` ones finished
+    without both counters of some kind.
+    """
+    changes = ", ".join(f"bigint(fin_{entity}) - debut_{entity}" for entity in ENTITIES)
+    faults = {
+        "never_started": "debut IS NULL",
+        "never_ended": "fin IS NULL",
+        "no_duration": "fin <= debut",
+        "shrinking": "array_min(changes) < 0",
+        "uncounted": f"fin - debut IS NOT NULL AND size(changes) < {len(ENTITIES)}",
+    }
+    return (
+        runs.withColumn("changes", F.expr(f"array_compact(array({changes}))"))
+        .groupBy(day_of("coalesce(debut, fin)").alias("day"))
+        .agg(F.expr("count(*) AS runs"), *[F.expr(f"count_if({test}) AS {name}") for name, test in faults.items()])
+    )

@@ -1,15 +1,19 @@
 """Audits of the raw tables, which explain why dashboard figures differ or move."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydeck.functions.clock import day_of, seconds_between
+from tallydeck.functions.clock import day_of, hour_start, seconds_between
 from tallydeck.functions.requests import IS_COUNTED, IS_METERED
 from tallydeck.operators.keyed import join_on_keys, repeated_keys
 
 # The column that should identify a row of each source table.
 SOURCE_KEYS = {"requests_logs": "id", "web_sessions": "session_id", "rate_buckets": "key", "geo_data": "city"}
 
+WAIT_MINUTES = (0, 5, 15, 30, 60, 120, 360, 1440, 10080)
+
 
 def log_quality_daily(log: DataFrame) -> DataFrame:
     """Repeats, missing values, rate-limit sentinels and late arrivals per day of the log.
@@ -31,6 +35,29 @@ def log_quality_daily(log: DataFrame) -> DataFrame:
     return both.selectExpr("day", "total", "total - ids AS repeats", "* EXCEPT (day, total, ids)")
 
 
+def log_settling(log: DataFrame, waits: Sequence[int] = WAIT_MINUTES) -> DataFrame:
+    """How complete the hourly rollups are when read each of some ``waits``, in minutes, after an hour has ended.
+
+    ``rows_pct`` is the share of rows loaded by then, and ``hours_pct`` the share of hours that had all their rows and so
+    never moved again. Rows that lack either time are left out.
+    """
+    is_loaded = "loaded_at <= hour + INTERVAL 1 HOUR + INTERVAL {} MINUTES"
+    loaded_by = ", ".join(f"{wait}, count_if({is_loaded.format(wait)})" for wait in waits)
+    return (
+        log.dropna(subset=["created_at", "loaded_at"])
+        .withColumn("hour", hour_start("created_at"))
+        .groupBy("hour")
+        .agg(F.expr("count(*) AS total"), F.expr(f"map({loaded_by}) AS loaded_by"))
+        .selectExpr("total", "explode(loaded_by) AS (wait_minutes, loaded)")
+        .groupBy("wait_minutes")
+        .agg(
+            F.expr("sum(total - loaded) AS rows_missing"),
+            F.expr("100D * sum(loaded) / sum(total) AS rows_pct"),
+            F.expr("100D * count_if(loaded = total) / count(*) AS hours_pct"),
+        )
+    )
+
+
 def duplicate_keys(table: str, rows: DataFrame) -> DataFrame:
     """The key values that several rows of a source table hold, as text."""
     key = SOURCE_KEYS[table]

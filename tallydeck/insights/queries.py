@@ -43,6 +43,11 @@ def log_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.log_quality_daily(read_log(spark, data_dir))
 
 
+def log_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete an hour's figures are at set times after it ends, to choose intervals and watermarks by."""
+    return quality.log_settling(read_log(spark, data_dir))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key value that comes more than once in the log, the sessions, the buckets or the places."""
     return union_all(quality.duplicate_keys(table, read_table(spark, data_dir, table)) for table in quality.SOURCE_KEYS)
@@ -88,6 +93,11 @@ def visitor_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.visitor_peak_rate(read_log(spark, data_dir))
 
 
+def ratelimit_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests and visitors each of several candidate rate limits would have refused."""
+    return sequences.ratelimit_what_if(read_log(spark, data_dir))
+
+
 def throttle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch in which the rate limiter refused a visitor, and when it got through again."""
     return sequences.throttle_episodes(read_log(spark, data_dir))
@@ -103,6 +113,11 @@ def task_concurrency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawler.concurrency_daily(read_table(spark, data_dir, "tache"))
 
 
+def task_faults_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily audit of crawler runs that never started, never ended, lost entities or lack counters."""
+    return crawler.run_faults_daily(read_table(spark, data_dir, "tache"))
+
+
 def stale_feeds(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_FEED_CHECK_TIME) -> DataFrame:
     """Whether each dashboard feed is fresh, due for a refresh or badly named at a given moment."""
     intervals, times = read_tables(spark, data_dir, "feed_intervals", "feed_times")

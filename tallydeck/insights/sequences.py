@@ -4,6 +4,8 @@ One visitor may hold a large share of the log, so no window here spans a visitor
 blocks of time first and then stitches the blocks together from a row or two per block.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallydeck.functions.clock import slot_start
 from tallydeck.functions.requests import IS_ERROR, IS_METERED, IS_THROTTLED
 
 VISIT_GAP_MINUTES = 30
+CANDIDATE_LIMITS = (5, 10, 20, 30, 60, 100, 200, 500, 1000)
 
 _BLOCK_MINUTES = 10
 
@@ -78,6 +81,25 @@ def visitor_peak_rate(log: DataFrame) -> DataFrame:
     )
 
 
+def ratelimit_what_if(log: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
+    """The metered requests and the visitors that each of some limits per visitor and clock minute would have refused."""
+    excess = ", ".join(f"{limit}, sum(greatest(requests - {limit}, 0))" for limit in limits)
+    return (
+        _requests(log.where(IS_METERED))
+        .groupBy("hashed_ip", slot_start("created_at", 1))
+        .agg(F.expr("count(*) AS requests"))
+        .groupBy("hashed_ip")
+        .agg(F.expr("sum(requests) AS total"), F.expr(f"map({excess}) AS excess"))
+        .selectExpr("total", "explode(excess) AS (limit_per_minute, refused)")
+        .groupBy("limit_per_minute")
+        .agg(
+            F.expr("sum(refused) AS refused"),
+            F.expr("100D * sum(refused) / sum(total) AS refused_pct"),
+            F.expr("count_if(refused > 0) AS visitors_hit"),
+        )
+    )
+
+
 def throttle_episodes(log: DataFrame) -> DataFrame:
     """Each unbroken run of a visitor's metered requests that the rate limiter refused, and when the next got through.
 

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of bounded size, which shuffle a few kilobytes per group instead of its values."""
+"""Estimates from mergeable summaries of bounded size, which are shuffled in place of the values of a group."""
 
 import math
 
@@ -24,6 +24,9 @@ HEAVY_SHARE = 0.002
 # counters per heavy item, that is a fourteenth of the heavy share.
 _COUNTERS_PER_HEAVY_ITEM = 48
 
+# Such sketches are large, so those of this many input partitions are merged first instead of all in one task.
+_MERGE_FAN_IN = 512
+
 
 def daily_sketches(tallies: DataFrame) -> DataFrame:
     """Per day, the exact requests and HyperLogLog sketches of the visitors and of the metered keys."""
@@ -108,9 +111,12 @@ def heavy_hitters(log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     return (
         columns.union(names)
         .where("item IS NOT NULL")
+        .withColumn("batch", F.expr(f"spark_partition_id() DIV {_MERGE_FAN_IN}"))
+        .groupBy("dimension", "sketch", "batch")
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS frequent"))
         .groupBy("dimension", "sketch")
-        .agg(F.expr(f"approx_top_k(item, {counters}, {counters}) AS frequent"))
-        .selectExpr("dimension", "inline(frequent) (item, requests_estimate)")
+        .agg(F.expr(f"approx_top_k_combine(frequent, {counters}) AS frequent"))
+        .selectExpr("dimension", f"inline(approx_top_k_estimate(frequent, {counters})) (item, requests_estimate)")
         .where(F.col("requests_estimate") >= 0.75 * share * rows)
     )
 

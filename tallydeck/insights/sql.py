@@ -1,6 +1,7 @@
 """The drill-down reports stated in plain DuckDB SQL, with no regard for scale. The tests hold the Spark code to these."""
 
 from tallydeck.dashboard.sql import HOURLY_SERVICE_BOARD_SQL, METERED_REQUESTS_SQL, PARAM_NAMES_SQL
+from tallydeck.sources.schemas import ENTITIES
 
 DATED_REQUESTS_SQL = """
 SELECT *, date_trunc('hour', created_at) AS hour, created_at::DATE AS day, date_trunc('week', created_at)::DATE AS week
@@ -63,6 +64,15 @@ SELECT created_at::DATE AS day, count(*) AS total, count(*) - count(DISTINCT id)
 FROM requests_logs GROUP BY ALL
 """
 
+LOG_SETTLING_SQL = f"""
+WITH tried AS (SELECT *, unnest([0, 5, 15, 30, 60, 120, 360, 1440, 10080]) AS wait_minutes
+               FROM ({DATED_REQUESTS_SQL}) WHERE loaded_at IS NOT NULL),
+     judged AS (SELECT *, loaded_at > hour + to_minutes(60 + wait_minutes) AS is_missing FROM tried)
+SELECT wait_minutes, count(*) FILTER (is_missing) AS rows_missing, 100 - 100 * rows_missing / count(*) AS rows_pct,
+       100 - 100 * count(DISTINCT hour) FILTER (is_missing) / count(DISTINCT hour) AS hours_pct
+FROM judged GROUP BY wait_minutes
+"""
+
 DUPLICATE_KEYS_SQL = """
 SELECT table_name, key_value, count(*) AS copies
 FROM (SELECT 'requests_logs', id::VARCHAR FROM requests_logs
@@ -147,6 +157,15 @@ SELECT hashed_ip, count(*) AS requests, max(rate) AS peak_rate,
 FROM rates GROUP BY ALL
 """
 
+RATELIMIT_WHAT_IF_SQL = f"""
+WITH queued AS (SELECT hashed_ip, row_number() OVER (PARTITION BY hashed_ip, date_trunc('minute', created_at)) AS place
+                FROM ({VISITOR_REQUESTS_SQL}) WHERE ratelimit_limit >= 0),
+     tried AS (SELECT *, unnest([5, 10, 20, 30, 60, 100, 200, 500, 1000]) AS limit_per_minute FROM queued)
+SELECT limit_per_minute, count(*) FILTER (place > limit_per_minute) AS refused, 100 * refused / count(*) AS refused_pct,
+       count(DISTINCT hashed_ip) FILTER (place > limit_per_minute) AS visitors_hit
+FROM tried GROUP BY limit_per_minute
+"""
+
 THROTTLE_EPISODES_SQL = f"""
 WITH numbered AS (SELECT *, count(*) FILTER (status IS DISTINCT FROM 429) OVER visitor AS episode,
                          lead(created_at) OVER visitor AS next_at
@@ -180,6 +199,14 @@ SELECT midnight::DATE AS day, max(runs) AS active_runs, max(active) AS peak_runs
 FROM levels GROUP BY ALL
 """
 
+TASK_FAULTS_DAILY_SQL = f"""
+SELECT coalesce(debut, fin)::DATE AS day, count(*) AS runs, count(*) - count(debut) AS never_started,
+       count(*) - count(fin) AS never_ended, count(*) FILTER (fin <= debut) AS no_duration,
+       count(*) FILTER ({" OR ".join(f"fin_{e} < debut_{e}" for e in ENTITIES)}) AS shrinking,
+       count(fin - debut) FILTER ({" OR ".join(f"(fin_{e} = debut_{e}) IS NULL" for e in ENTITIES)}) AS uncounted
+FROM tache GROUP BY ALL
+"""
+
 FEED_DUE_TIMES_SQL = """
 SELECT feed_name, interval_minutes, max(refreshed_at) AS last_refreshed,
        max(refreshed_at) + to_minutes(interval_minutes) AS due_since,

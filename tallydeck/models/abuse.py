@@ -64,7 +64,7 @@ def client_behaviour(log: DataFrame) -> DataFrame:
 def normal_behaviour(behaviour: DataFrame) -> DataFrame:
     """For each of the two kinds of clients, the median and the 84th percentile of every signal."""
     return behaviour.groupBy("kind").agg(
-        *[F.expr(f"percentile_approx({value}, array(0.5, 0.84)) AS {name}") for name, (value, _) in _SIGNALS.items()]
+        *[F.percentile_approx(F.expr(value), [0.5, 0.84], 1000).alias(name) for name, (value, _) in _SIGNALS.items()]
     )
 
 

@@ -2,8 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from tallydeck.storage.scratch import materialized
 
 _TRAITS = ("route", "method", "api_version", "has_key", "time_slot")
 
-# Traits are hashed, so the model has a fixed size and copes with routes and parameters that it has never seen.
-_HASHED_FEATURES = 1 << 15
+# The model weighs this many of the most widespread trait values. Any other, seen before or not, leaves the risk alone.
+_VOCABULARY_SIZE = 4096
 
 # The L2 penalty, in examples. A trait needs a few requests before it moves the risk, and more data outweighs it.
 _PRIOR_EXAMPLES = 1.0
@@ -42,31 +43,33 @@ def labelled_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def fit(requests: DataFrame) -> LogisticRegressionModel | None:
+def fit(requests: DataFrame) -> PipelineModel | None:
     """A logistic regression on :func:`labelled_requests`, or ``None`` if there are none.
 
     Requests with equal traits become one weighted example, so the passes of the solver do not reread the log.
     """
-    examples = requests.groupBy(*_TRAITS, "params", F.expr("double(slow) AS label")).agg(F.expr("count(*) AS weight"))
+    alike = _with_tokens(requests.groupBy(*_TRAITS, "params", "slow").count())
+    examples = alike.groupBy("tokens", F.expr("double(slow) AS label")).agg(F.expr("sum(count) AS weight"))
     examples = materialized(examples, "slow-request-examples")
     (total,) = examples.selectExpr("sum(weight)").first()
     if total is None:
         return None
-    learner = LogisticRegression(
+    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
         regParam=_PRIOR_EXAMPLES / total,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
     )
-    return learner.fit(_with_features(examples))
+    return Pipeline(stages=[vocabulary, regression]).fit(examples)
 
 
-def score(model: LogisticRegressionModel | None, requests: DataFrame) -> DataFrame:
+def score(model: PipelineModel | None, requests: DataFrame) -> DataFrame:
     """Add each request's ``risk`` of being slow. Without a model, it is even."""
     if model is None:
         return requests.withColumn("risk", F.lit(0.5))
-    scored = model.transform(_with_features(requests))
+    scored = model.transform(_with_tokens(requests))
     return scored.select(*requests.columns, vector_to_array("probability")[1].alias("risk"))
 
 
@@ -77,9 +80,8 @@ def score_later_requests(log: DataFrame, cutoff: datetime) -> DataFrame:
     return score(model, labelled_requests(log.where(~earlier))).select("id", "slow", "risk")
 
 
-def _with_features(requests: DataFrame) -> DataFrame:
+def _with_tokens(requests: DataFrame) -> DataFrame:
+    """Add ``tokens``: one ``trait=value`` text per trait and one ``param=name`` per parameter."""
     traits = ", ".join(f"concat_ws('=', '{trait}', string({trait}))" for trait in _TRAITS)
     names = "transform(coalesce(map_keys(param_map), array()), name -> 'param=' || name)"
-    tokens = with_param_map(requests).withColumn("tokens", F.expr(f"concat(array({traits}), {names})"))
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    return hasher.transform(tokens.drop("param_map"))
+    return with_param_map(requests).withColumn("tokens", F.expr(f"concat(array({traits}), {names})")).drop("param_map")

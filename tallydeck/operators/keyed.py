@@ -49,10 +49,10 @@ def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> DataFram
 
     The check rides along with the write that it protects instead of costing a pass of its own.
     """
-    message = F.concat(F.lit(f"duplicate key in {table}: "), F.to_json(F.struct(*keys)))
+    key = ", ".join(f"`{name}`" for name in keys)
     return (
-        rows.withColumn("_copies", F.count("*").over(Window.partitionBy(*keys)))
-        .where(F.assert_true(F.expr("_copies = 1"), message).isNull())
+        rows.selectExpr("*", f"count(*) OVER (PARTITION BY {key}) AS _copies")
+        .where(f"assert_true(_copies = 1, 'duplicate key in {table}: ' || to_json(struct({key}))) IS NULL")
         .drop("_copies")
     )
 

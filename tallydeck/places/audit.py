@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydeck.functions.clock import day_of
 from tallydeck.functions.text import fold_spelling
 from tallydeck.operators.keyed import look_up
 from tallydeck.operators.proximity import with_cluster
 from tallydeck.places.cities import COUNTRY, sessions_per_city
+from tallydeck.places.responses import IS_BROKEN
 
 EARTH_RADIUS_METRES = 6_371_000
 LINK_METRES = 200
@@ -37,6 +39,22 @@ def geocode_coverage(sessions: DataFrame, places: DataFrame, responses: DataFram
     )
 
 
+def geocoder_daily_health(classified: DataFrame) -> DataFrame:
+    """Per day of ``fetched_at``, the geocoder's hits, misses and broken answers, and how many were about a new city.
+
+    A city without a hit is asked for by every run, so ``lookups`` less ``first_lookups`` is the load that this repeats.
+    """
+    counted = {"hits": "verdict = 'hit'", "misses": "verdict = 'miss'", "broken": IS_BROKEN}
+    is_first = F.row_number().over(Window.partitionBy("city").orderBy(F.asc_nulls_last("day"))) == 1
+    return (
+        classified.groupBy("city", day_of("fetched_at").alias("day"))
+        .agg(F.expr("count(*) AS lookups"), *[F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()])
+        .withColumn("first_lookups", is_first.cast("int"))
+        .groupBy("day")
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("lookups", "first_lookups", *counted)])
+    )
+
+
 def city_spelling_groups(sessions: DataFrame, places: DataFrame) -> DataFrame:
     """The French cities that sessions spell in several ways, differing only in case, accents or punctuation."""
     return (

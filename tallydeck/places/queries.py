@@ -27,6 +27,11 @@ def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.geocode_coverage(*read_tables(spark, data_dir, "web_sessions", "geo_data", "geocoder_responses"))
 
 
+def geocoder_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geocoder's hits, misses and broken answers per day, and how much of its load is cities asked before."""
+    return audit.geocoder_daily_health(responses.classify(read_table(spark, data_dir, "geocoder_responses")))
+
+
 def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of one city that differ only in case, accents or punctuation, and so are looked up separately."""
     return audit.city_spelling_groups(*read_tables(spark, data_dir, "web_sessions", "geo_data"))

@@ -66,6 +66,15 @@ SELECT website_id, state, count(DISTINCT session_id) AS sessions, count(DISTINCT
 FROM states GROUP BY ALL
 """
 
+GEOCODER_DAILY_HEALTH_SQL = f"""
+SELECT fetched_at::DATE AS day, count(*) AS lookups, count(*) FILTER (attempt = 1) AS first_lookups,
+       count(*) FILTER (verdict = 'hit') AS hits, count(*) FILTER (verdict = 'miss') AS misses,
+       lookups - hits - misses AS broken
+FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY fetched_at NULLS LAST) AS attempt
+      FROM ({RESPONSE_VERDICTS_SQL}))
+GROUP BY day
+"""
+
 CITY_SPELLING_GROUPS_SQL = r"""
 WITH spelled AS (
     SELECT city, trim(regexp_replace(lower(strip_accents(city)), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS folded,

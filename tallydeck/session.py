@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = RLock()
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and trials. On a cluster, take the session from spark-submit."""
@@ -25,10 +28,34 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a short block. Such blocks take turns, so none restores another's values."""
+    with _SETTINGS_LOCK:
+        usual = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in usual.items():
+                spark.conf.set(name, value)
+
+
+def at_most_shuffle_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Lower the shuffle partitions for a block. A stream that first starts in it keeps that number for its state."""
+    name = "spark.sql.shuffle.partitions"
+    return temporary_settings(spark, {name: str(min(int(spark.conf.get(name)), partitions))})
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the length of a block. Its lineage stays, so lost partitions are recomputed."""
-    frame.persist()
+    """Keep a frame for the length of a block. Its lineage stays, so lost partitions are recomputed.
+
+    The partitions are sized to the rows. By default a cached aggregate keeps one per shuffle partition, however small.
+    """
+    with temporary_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallydeck.session import run_together
 from tallydeck.sources.schemas import SCHEMAS, SchemaError, require_columns
@@ -74,6 +75,13 @@ def stream_files(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder)
 
 
+def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
+    """The Parquet rows in some folders. Without any, the frame is known to be empty, so joins with it cost nothing."""
+    if not folders:
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
 def records_frame(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few records, such as run reports, as a local relation that needs no Python workers to be read."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records)) if records else [], schema)

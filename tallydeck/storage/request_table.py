@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallydeck.functions.clock import is_one_of_days
 from tallydeck.sources.schemas import SCHEMAS
+from tallydeck.sources.tables import read_folders
 from tallydeck.storage.files import Folder
 
 _STORED = StructType([*SCHEMAS["requests_logs"], StructField("day", DateType())])
@@ -33,14 +34,12 @@ class RequestTable:
         names = self.folder.names("requests/day=*")
         if days is not None:
             names = sorted({f"day={day or _UNDATED}" for day in days}.intersection(names))
-        reader = self.spark.read.schema(_STORED)
-        if names:
-            reader = reader.option("basePath", self.folder.path("requests"))
-        return reader.parquet(*[self.folder.path(f"requests/{name}") for name in names])
+        base = self.folder.path("requests")
+        return read_folders(self.spark, _STORED, [f"{base}/{name}" for name in names], basePath=base)
 
     def read_quarantine(self, days: Sequence[date | None] | None = None) -> DataFrame:
         """The rejected requests with their ``day`` and ``reason``."""
-        rows = self.spark.read.schema(_QUARANTINED).parquet(*map(self.folder.path, self.folder.names("quarantine")))
+        rows = read_folders(self.spark, _QUARANTINED, list(map(self.folder.path, self.folder.names("quarantine"))))
         return rows if days is None else rows.where(is_one_of_days(F.col("day"), days))
 
     def insert(self, requests: DataFrame, days: Sequence[date | None]) -> None:

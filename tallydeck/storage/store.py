@@ -14,6 +14,7 @@ clean-up. Nothing is overwritten or removed, which keeps a reader's DataFrame va
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallydeck.sources.tables import read_folders
 from tallydeck.storage.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -64,6 +66,10 @@ class Version:
         """The folders that hold a table, relative to the store."""
         return list(self.tables[name]["folders"]) if name in self else []
 
+    def folders_per_day(self, name: str) -> Counter[date | None]:
+        """Over how many folders each day of a table that is laid out by day is spread."""
+        return Counter(map(_day_in, self.folders(name)))
+
     def read(self, name: str, days: Iterable[date | None] | None = None) -> DataFrame:
         """A table, or only some days of one that is laid out by day."""
         if name not in self:
@@ -71,13 +77,13 @@ class Version:
         schema = StructType.fromJson(self.tables[name]["schema"])
         folders = self.folders(name)
         if days is not None:
-            endings = _day_endings(days)
-            folders = [folder for folder in folders if folder.endswith(endings)]
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
+            wanted = set(days)
+            folders = [folder for folder in folders if _day_in(folder) in wanted]
+        return read_folders(self.spark, schema, [self.folder.path(folder) for folder in folders])
 
     def read_or_empty(self, name: str, like: DataFrame, days: Iterable[date | None] | None = None) -> DataFrame:
         """As :meth:`read`, but a table that was never written has no rows and the columns of ``like``."""
-        return self.read(name, days) if name in self else self.spark.read.schema(like.schema).parquet()
+        return self.read(name, days) if name in self else read_folders(self.spark, like.schema, [])
 
     def declare(self, name: str, like: DataFrame) -> None:
         """Create a table without rows and with the columns of ``like``, unless it exists."""
@@ -101,13 +107,19 @@ class Version:
 
         A listed day without rows is left empty.
         """
+        replaced, written = set(days), self._write_days(name, rows)
+        if stray := [folder for folder in written if _day_in(folder) not in replaced]:
+            raise ValueError(f"rows of {name} lie outside the days to replace: {stray}")
+        self._point(name, rows, [folder for folder in self.folders(name) if _day_in(folder) not in replaced] + written)
+
+    def append_days(self, name: str, rows: DataFrame) -> None:
+        """Add rows to the days that their column ``day`` names, creating the table if need be."""
+        self._point(name, rows, self.folders(name) + self._write_days(name, rows))
+
+    def _write_days(self, name: str, rows: DataFrame) -> list[str]:
         by_day = rows.withColumn("dt", F.expr(f"coalesce(string(day), '{_UNDATED}')")).hint("rebalance", "dt")
         target = self._write(name, by_day, "dt")
-        written = [f"{target}/{day}" for day in self.folder.names(f"{target}/dt=*")]
-        endings = _day_endings(days)
-        if stray := [folder for folder in written if not folder.endswith(endings)]:
-            raise ValueError(f"rows of {name} lie outside the days to replace: {stray}")
-        self._point(name, rows, [folder for folder in self.folders(name) if not folder.endswith(endings)] + written)
+        return [f"{target}/{day}" for day in self.folder.names(f"{target}/dt=*")]
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         target = f"tables/{name}/{self.number + 1:010d}-{uuid4().hex[:12]}"
@@ -206,5 +218,6 @@ def _manifest_name(number: int) -> str:
     return f"manifests/{number:010d}.json"
 
 
-def _day_endings(days: Iterable[date | None]) -> tuple[str, ...]:
-    return tuple(f"/dt={day or _UNDATED}" for day in days)
+def _day_in(folder: str) -> date | None:
+    label = folder.rpartition("/dt=")[2]
+    return None if label == _UNDATED else date.fromisoformat(label)

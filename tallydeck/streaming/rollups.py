@@ -13,6 +13,7 @@ from tallydeck.dashboard.headline import RATELIMIT_FIGURES
 from tallydeck.dashboard.tallies import HEADLINE_MEASURES, figures, merged, request_tallies
 from tallydeck.functions.requests import IS_SERVER_ERROR
 from tallydeck.insights.feeds import latest_refreshes
+from tallydeck.session import at_most_shuffle_partitions
 from tallydeck.storage.store import TableStore, Version
 from tallydeck.streaming.sinks import into_store, upsert_into
 
@@ -22,16 +23,19 @@ ERROR_ALERTS = "error_alerts"
 LATEST_REFRESHES = "latest_refreshes"
 HEADLINE = "headline"
 
+# Every state partition writes files in every batch, and the state of a series is a few rows per hour at any volume.
+_SERIES_STATE_PARTITIONS = 4
+
 
 def keep_hourly_service(log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the hourly requests, error and latency shares and metered means of dated requests."""
     hours = series.hourly_service(request_tallies(log.where("created_at IS NOT NULL"))).drop("metered")
-    return upsert_into(hours, store, HOURLY_SERVICE, ["hour"], every)
+    return _keep_series(hours, store, HOURLY_SERVICE, ["hour"], every)
 
 
 def keep_daily_status(log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the metered requests per day and watched status."""
-    return upsert_into(series.daily_status_counts(request_tallies(log)), store, DAILY_STATUS, ["day", "status"], every)
+    return _keep_series(series.daily_status_counts(request_tallies(log)), store, DAILY_STATUS, ["day", "status"], every)
 
 
 def read_daily_status(store: TableStore) -> DataFrame:
@@ -52,7 +56,7 @@ def keep_error_alerts(
         .selectExpr("window.start AS period_start", "requests", "server_errors")
     )
     alerting = f"requests >= {min_requests} AND 100 * server_errors >= {error_pct} * requests"
-    return upsert_into(periods, store, ERROR_ALERTS, ["period_start"], every, keep=alerting)
+    return _keep_series(periods, store, ERROR_ALERTS, ["period_start"], every, keep=alerting)
 
 
 def keep_latest_refreshes(times: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -81,6 +85,13 @@ def keep_headline(log: DataFrame, store: TableStore, every: str | None = None) -
     return into_store(state, store, _publish_changed_headline, every)
 
 
+def _keep_series(
+    totals: DataFrame, store: TableStore, name: str, keys: list[str], every: str | None, keep: str = "true"
+) -> StreamingQuery:
+    with at_most_shuffle_partitions(totals.sparkSession, _SERIES_STATE_PARTITIONS):
+        return upsert_into(totals, store, name, keys, every, keep)
+
+
 def _publish_changed_headline(version: Version, changed: DataFrame) -> None:
     if not changed.isEmpty():
         _publish_headline(version, changed)

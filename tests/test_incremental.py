@@ -107,6 +107,14 @@ def test_a_delivery_counts_once_when_repeated_or_stopped_and_none_may_be_skipped
     assert_rows(headline.headline_figures(store.read("clients")).select("total_requests", "unique_ips"), [(2, 1)])
 
 
+def test_a_day_with_many_pieces_is_merged_and_the_others_are_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(partials, "MAX_PIECES_PER_DAY", 2)
+    for number, days in enumerate([[FIRST, SECOND], [FIRST, SECOND], [FIRST]], start=1):
+        partials.take_in(store, number, log_frame(spark, [request(f"{day} 10:00") for day in days]), ["visitors"])
+    assert store.latest().folders_per_day("visitors") == {FIRST: 1, SECOND: 2}
+    assert_rows(store.read("visitors").select("day", "requests"), [(FIRST, 3), (SECOND, 1), (SECOND, 1)])
+
+
 def test_weekly_tops_leave_undated_requests_to_the_all_time_list(spark, store):
     rows = [request("2025-03-02 23:59", params='{"b": 1, "a": 1}'), request("2025-03-03", params='{"c": 1}')]
     partials.take_in(store, 1, log_frame(spark, rows), ["params"])

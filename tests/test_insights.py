@@ -11,6 +11,7 @@ REPORTS = {
     queries.trailing_service_levels: sql.TRAILING_SERVICE_LEVELS_SQL,
     queries.hourly_traffic_anomalies: sql.HOURLY_TRAFFIC_ANOMALIES_SQL,
     queries.log_quality_daily: sql.LOG_QUALITY_DAILY_SQL,
+    queries.log_settling: sql.LOG_SETTLING_SQL,
     queries.duplicate_keys: sql.DUPLICATE_KEYS_SQL,
     queries.api_key_usage: sql.API_KEY_USAGE_SQL,
     queries.api_version_adoption: sql.API_VERSION_ADOPTION_SQL,
@@ -20,9 +21,11 @@ REPORTS = {
     queries.top_visitors_daily: sql.TOP_VISITORS_DAILY_SQL,
     queries.visitor_visits: sql.VISITOR_VISITS_SQL,
     queries.visitor_peak_rate: sql.VISITOR_PEAK_RATE_SQL,
+    queries.ratelimit_what_if: sql.RATELIMIT_WHAT_IF_SQL,
     queries.throttle_episodes: sql.THROTTLE_EPISODES_SQL,
     queries.task_run_traffic: sql.TASK_RUN_TRAFFIC_SQL,
     queries.task_concurrency_daily: sql.TASK_CONCURRENCY_DAILY_SQL,
+    queries.task_faults_daily: sql.TASK_FAULTS_DAILY_SQL,
     queries.stale_feeds: sql.STALE_FEEDS_SQL,
     queries.refresh_gaps: sql.REFRESH_GAPS_SQL,
 }

@@ -84,7 +84,7 @@ def test_latest_refreshes_end_equal_to_the_batch_result(spark, store, run_with_s
 def test_partials_end_equal_to_the_batch_result(spark, store, run_with_stops):
     run_with_stops(intake.keep_partials, "requests_logs", LOG)
     for name, summary in SUMMARIES.items():
-        assert_rows(store.read(name), summary.of(log_frame(spark, LOG)))
+        assert_rows(summary.merge(store.read(name)), summary.of(log_frame(spark, LOG)))
 
 
 def test_each_new_city_gets_one_place_and_a_stored_one_keeps_its_own(spark, store, run_with_stops):
