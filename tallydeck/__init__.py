@@ -1,3 +1 @@
 """Operational rollups, place enrichment and traffic analytics for an API service, on PySpark."""
-
-__version__ = "0.1.0"

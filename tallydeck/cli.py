@@ -55,13 +55,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(args: Namespace) -> None:
     """Refresh the due rollups, then add places for new visitor cities."""
+    run_at = args.run_at or _current_minute()
     spark = _spark()
     report = scheduled.run_once(
         spark,
         args.input,
         args.output,
-        # Cutting the clock to the minute keeps start-up jitter from making a due rollup look a few seconds too young.
-        args.run_at or datetime.now(UTC).replace(tzinfo=None, second=0, microsecond=0),
+        run_at,
         args.website_ids,
         refresh.read_intervals(spark, args.catalogue) if args.catalogue else DEFAULT_INTERVALS,
         Geocoder(args.geocoder_url) if args.geocoder_url else None,
@@ -79,14 +79,17 @@ def _list(_args: Namespace) -> None:
 def _report(args: Namespace) -> None:
     """Compute one report, and show its first rows or save it as Parquet."""
     function = REPORTS[args.name]
-    options = {name: value for name in _REPORT_OPTIONS if (value := getattr(args, name)) is not None}
-    if unused := options.keys() - inspect.signature(function).parameters.keys():
+    accepted = inspect.signature(function).parameters
+    given = {name: value for name in _REPORT_OPTIONS if (value := getattr(args, name)) is not None}
+    if unused := given.keys() - accepted.keys():
         raise SystemExit(f"{args.name} takes no --{min(unused).replace('_', '-')}")
-    rows = function(_spark(), args.input, **options)
+    now = _current_minute()
+    options = {"now": now, "first_day": now.date(), "run_times": [now], **given}
+    rows = function(_spark(), args.input, **{name: value for name, value in options.items() if name in accepted})
     if args.save:
         rows.write.parquet(args.save)
     else:
-        _show(rows)
+        _show(rows.orderBy(*rows.columns))
 
 
 def _sql(args: Namespace) -> None:
@@ -186,8 +189,8 @@ def _parser() -> ArgumentParser:
     option = command(_report, input=data_folder)
     option("name", choices=REPORTS, metavar="NAME", help="a name that the list command shows")
     option("--save", metavar="PATH", help="a new folder for the whole result")
-    option("--now", type=_utc_time, help="the moment that a report of recent or overdue things looks back from")
-    option("--first-day", type=date.fromisoformat, help="the first day that a model predicts")
+    option("--now", type=_utc_time, help="the moment that a report looks back from (default: the current minute)")
+    option("--first-day", type=date.fromisoformat, help="the first day that a model predicts (default: today)")
     option("--website-ids", help=websites["help"])
     option("--strict", action="store_true", default=None, help="fail on params that are no JSON object")
     option("--output-dir", metavar="PATH", help="where a job keeps its tables (default: shared scratch space)")
@@ -213,6 +216,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _current_minute() -> datetime:
+    """Cutting the clock to the minute keeps start-up jitter from making a due rollup look a few seconds too young."""
+    return datetime.now(UTC).replace(tzinfo=None, second=0, microsecond=0)
+
+
 def _utc_time(text: str) -> datetime:
     value = datetime.fromisoformat(text)
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value

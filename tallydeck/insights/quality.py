@@ -38,8 +38,8 @@ def log_quality_daily(log: DataFrame) -> DataFrame:
 def log_settling(log: DataFrame, waits: Sequence[int] = WAIT_MINUTES) -> DataFrame:
     """How complete the hourly rollups are when read each of some ``waits``, in minutes, after an hour has ended.
 
-    ``rows_pct`` is the share of rows loaded by then, and ``hours_pct`` the share of hours that had all their rows and so
-    never moved again. Rows that lack either time are left out.
+    ``rows_pct`` is the share of rows loaded by then, and ``hours_pct`` the share of hours that had all their rows and
+    so never moved again. Rows that lack either time are left out.
     """
     is_loaded = "loaded_at <= hour + INTERVAL 1 HOUR + INTERVAL {} MINUTES"
     loaded_by = ", ".join(f"{wait}, count_if({is_loaded.format(wait)})" for wait in waits)

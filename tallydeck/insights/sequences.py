@@ -82,7 +82,7 @@ def visitor_peak_rate(log: DataFrame) -> DataFrame:
 
 
 def ratelimit_what_if(log: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
-    """The metered requests and the visitors that each of some limits per visitor and clock minute would have refused."""
+    """The metered requests and visitors that each of some limits per visitor and clock minute would have refused."""
     excess = ", ".join(f"{limit}, sum(greatest(requests - {limit}, 0))" for limit in limits)
     return (
         _requests(log.where(IS_METERED))

@@ -1,4 +1,4 @@
-"""The drill-down reports stated in plain DuckDB SQL, with no regard for scale. The tests hold the Spark code to these."""
+"""The drill-down reports in plain DuckDB SQL, with no regard for scale. The tests hold the Spark code to these."""
 
 from tallydeck.dashboard.sql import HOURLY_SERVICE_BOARD_SQL, METERED_REQUESTS_SQL, PARAM_NAMES_SQL
 from tallydeck.sources.schemas import ENTITIES

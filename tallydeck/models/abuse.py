@@ -29,7 +29,7 @@ _SIGNALS = {
     "sharing": ("ln(1 + addresses)", 0.5),
 }
 
-# Each pattern with the signal that defines it and one that backs it up. The second counts only as far as the first does:
+# Each pattern with the signal that defines it and one that backs it up. The second counts no more than the first:
 # a key whose limit is zero is refused all the time without being a scraper.
 _PATTERNS = {"scraper": ("burst", "refusals"), "scanner": ("probing", "misses"), "leaked_key": ("sharing", "sharing")}
 
@@ -97,7 +97,7 @@ def abusive_client_scores(log: DataFrame) -> DataFrame:
     at_or_above = F.sum("count").over(Window.partitionBy("kind").orderBy(F.desc("score")))
     ranks = scored.groupBy("kind", "score").count().withColumn("rank", at_or_above - F.col("count") + 1)
     return look_up(scored, ranks, "kind", "score").select(
-        "kind", "client", "rank", "score", "pattern", *behaviour.drop("kind", "client").columns
+        "kind", "rank", "client", "score", "pattern", *behaviour.drop("kind", "client").columns
     )
 
 

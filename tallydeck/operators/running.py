@@ -9,7 +9,7 @@ from tallydeck.functions.clock import day_of, slot_start
 
 
 def running_totals(events: DataFrame, amounts: Sequence[str], restart_daily: bool = False) -> DataFrame:
-    """One row per distinct time ``at``, with each amount at that time and its ``total_<amount>`` up to and including it.
+    """One row per distinct time ``at``, with each amount then and its ``total_<amount>`` up to and including it.
 
     A total is put together from three parts: the earlier days, the earlier minutes of the day, and the minute so far.
     Only the last part grows with the data, and it is spread over as many groups as there are minutes.
@@ -40,13 +40,15 @@ def running_totals(events: DataFrame, amounts: Sequence[str], restart_daily: boo
     )
 
 
-def trailing_parts(presence: DataFrame, entity: str, period: str, unit: str, span: int, sums: Sequence[str]) -> DataFrame:
+def trailing_parts(
+    presence: DataFrame, entity: str, period: str, unit: str, span: int, sums: Sequence[str]
+) -> DataFrame:
     """What each period adds to the trailing windows that cover it, for exact distinct counts over sliding windows.
 
     ``presence`` has one row per entity and period, a date or time whose step is ``unit`` (DAY or HOUR). In the result,
-    ``period`` is the end of a window of ``span`` steps and ``age`` says how many steps earlier the part lies. Summed per
-    window, ``sums`` are the window's totals and ``entities`` its distinct non-null entities: each one counts only for
-    the last period of the window in which it was seen.
+    ``period`` is the end of a window of ``span`` steps and ``age`` says how many steps earlier the part lies. Summed
+    per window, ``sums`` are the window's totals and ``entities`` its distinct non-null entities: each one counts only
+    for the last period of the window in which it was seen.
 
     The rows are condensed by period and time to the next sighting first, so copying them to ``span`` windows costs
     nothing that grows with the data.

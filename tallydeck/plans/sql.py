@@ -57,7 +57,8 @@ FROM judged GROUP BY ALL
 """
 
 NEW_PLACES_SQL = f"""
-SELECT * EXCLUDE (response_id) FROM ({places.EXTRACT_PLACES_SQL}) SEMI JOIN ({places.CITIES_TO_GEOCODE_SQL}) USING (city)
+SELECT * EXCLUDE (response_id) FROM ({places.EXTRACT_PLACES_SQL})
+SEMI JOIN ({places.CITIES_TO_GEOCODE_SQL}) USING (city)
 QUALIFY response_id = min(response_id) OVER (PARTITION BY city)
 """
 

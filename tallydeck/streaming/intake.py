@@ -1,14 +1,15 @@
 """Streams that feed the batch jobs' own tables. They keep no state in Spark: the tables say what has been seen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydeck.functions.clock import day_of
 from tallydeck.operators.calendar import distinct_days
-from tallydeck.places.cities import tracked_sessions
 from tallydeck.plans.enrichment import AnswerSource, enrich
-from tallydeck.plans.partials import take_in
+from tallydeck.plans.partials import add_rows
 from tallydeck.storage.request_table import RequestTable
 from tallydeck.storage.store import TableStore
 from tallydeck.streaming.sinks import into_store, start
@@ -25,17 +26,12 @@ def land_requests(log: DataFrame, table: RequestTable, every: str | None = None)
 
 
 def keep_partials(log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Take in each batch as one delivery of the daily partial results, from which the rollups can be refreshed."""
-
-    def take(batch: DataFrame, number: int) -> None:
-        take_in(store, number + 1, batch)
-
-    return start(log.writeStream.foreachBatch(take), store.folder.path("checkpoint"), every)
+    """Add each batch to the daily partial results, which may already hold a backfill of earlier deliveries."""
+    return into_store(log, store, "partials", add_rows, every)
 
 
 def keep_places(
     sessions: DataFrame, store: TableStore, answers: AnswerSource, website_ids: str, every: str | None = None
 ) -> StreamingQuery:
     """Add a place to the place store for each new French city, as its sessions arrive."""
-    visits = tracked_sessions(sessions, website_ids).select("website_id", "city", "country")
-    return into_store(visits, store, lambda version, batch: enrich(version, batch, answers, website_ids), every)
+    return into_store(sessions, store, "places", partial(enrich, answers=answers, website_ids=website_ids), every)

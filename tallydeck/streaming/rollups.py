@@ -82,7 +82,7 @@ def keep_headline(log: DataFrame, store: TableStore, every: str | None = None) -
     with store.updating() as version:
         if HEADLINE not in version:
             _publish_headline(version, version.read_or_empty(HEADLINE, state))
-    return into_store(state, store, _publish_changed_headline, every)
+    return into_store(state, store, HEADLINE, _publish_changed_headline, every, is_aggregate=True)
 
 
 def _keep_series(

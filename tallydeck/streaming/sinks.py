@@ -17,22 +17,37 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 def into_store(
-    rows: DataFrame, store: TableStore, apply: Callable[[Version, DataFrame], object], every: str | None
+    rows: DataFrame,
+    store: TableStore,
+    job: str,
+    apply: Callable[[Version, DataFrame], object],
+    every: str | None,
+    is_aggregate: bool = False,
 ) -> StreamingQuery:
-    """Apply the new or changed rows of each batch to a store.
+    """Apply each batch of a stream, or the changed rows of a streaming aggregate, to a store.
 
-    The batch number is published with its effects, so a batch that is replayed after a stop is recognised.
+    The batch number is published with its effects, so a batch that is replayed after a stop is recognised. Numbers mean
+    something only within one checkpoint, so a job whose checkpoint was lost is refused instead of skipping new batches.
     """
 
     def take(batch: DataFrame, number: int) -> None:
-        with cached(batch), store.updating() as version:
-            # Spark commits its own state only when the whole batch is computed, so even a replayed one is.
-            batch.count()
-            if number > version.notes.get("last_batch", -1):
+        checkpoint_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with store.updating() as version:
+            progress = version.notes.setdefault(f"stream:{job}", {"checkpoint_id": checkpoint_id, "last_batch": -1})
+            if progress["checkpoint_id"] != checkpoint_id:
+                raise RuntimeError(f"{store.folder.root} was fed from a checkpoint of {job} that is gone")
+            if number > progress["last_batch"]:
                 apply(version, batch)
-                version.notes["last_batch"] = number
+                progress["last_batch"] = number
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(take), store.folder.path("checkpoint"), every)
+    def take_changes(changed: DataFrame, number: int) -> None:
+        # Spark commits the state of an aggregate by computing the batch: once and wholly, even if it is a replayed one.
+        with cached(changed):
+            changed.count()
+            take(changed, number)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(take_changes if is_aggregate else take)
+    return start(writer, store.folder.path(f"checkpoint/{job}"), every)
 
 
 def upsert_into(
@@ -45,4 +60,4 @@ def upsert_into(
 
     with store.updating() as version:
         version.declare(name, totals)
-    return into_store(totals, store, apply, every)
+    return into_store(totals, store, name, apply, every, is_aggregate=True)

@@ -67,7 +67,8 @@ def test_json_is_valid_exactly_when_a_strict_parser_accepts_it(spark):
 
 
 def test_only_whole_segments_of_ascii_digits_become_ids(spark):
-    expected = {"/v1/tiles/3/17": "/v1/tiles/:id/:id", "7/": ":id/", "/-1/2a/１２": "/-1/2a/１２", "/5\n": "/5\n", None: None}
+    unchanged = {path: path for path in ("/-1/2a/１２", "/5\n", "", None)}
+    expected = {"/v1/tiles/3/17": "/v1/tiles/:id/:id", "7/": ":id/", **unchanged}
     assert mapped(spark, expected, route_of) == expected
 
 

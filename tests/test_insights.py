@@ -60,8 +60,8 @@ def test_a_throttle_episode_lasts_until_a_request_gets_through_however_late(spar
 
 def test_a_run_sees_the_requests_at_its_start_but_not_at_its_end(spark):
     runs = [run("2025-03-01 23:00", "2025-03-03 01:00"), run("2025-03-03 01:00", "2025-03-01 23:00")]
-    log = log_frame(spark, [request("2025-03-01 23:00", status=500), request("2025-03-02"), request("2025-03-03 01:00")])
-    traffic = crawler.run_traffic(frame(spark, "tache", runs), log)
+    log = [request("2025-03-01 23:00", status=500), request("2025-03-02"), request("2025-03-03 01:00")]
+    traffic = crawler.run_traffic(frame(spark, "tache", runs), log_frame(spark, log))
     assert_rows(traffic, [(runs[0]["id"], 2, 1, 0), (runs[1]["id"], 0, 0, 0)])
 
 

@@ -71,7 +71,12 @@ def test_expected_durations_equal_a_direct_least_squares_fit(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("calls", "menus", "expected"),
-    [([7], [1], [10]), ([7, 7, 7], [1, 1, 1], [30] * 3), ([7, 7, 7], [1, -2, 3], [5, 30, 55]), ([2, 4, 6], [1, 2, 3], [5, 30, 55])],
+    [
+        ([7], [1], [10]),
+        ([7, 7, 7], [1, 1, 1], [30, 30, 30]),
+        ([7, 7, 7], [1, -2, 3], [5, 30, 55]),
+        ([2, 4, 6], [1, 2, 3], [5, 30, 55]),
+    ],
 )
 def test_the_fit_is_defined_for_one_run_and_for_constant_or_collinear_inputs(spark, calls, menus, expected):
     ends = ["12:00:10", "12:00:20", "12:01:00"]

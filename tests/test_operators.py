@@ -99,7 +99,8 @@ def test_exact_percentiles_equal_sorting(spark):
 @pytest.mark.parametrize("restart_daily", [False, True])
 def test_running_totals_equal_summing_all_earlier_events(spark, restart_daily):
     rng = random.Random(9)
-    times = [at("2025-03-01 23:58") + timedelta(days=rng.choice([0, 1, 5]), seconds=rng.randrange(240)) for _ in range(400)]
+    start = at("2025-03-01 23:58")
+    times = [start + timedelta(days=rng.choice([0, 1, 5]), seconds=rng.randrange(240)) for _ in range(400)]
     events = [(time, rng.randint(-3, 9)) for time in times]
 
     def total(until):
@@ -114,7 +115,8 @@ def test_applying_a_diff_gives_the_new_table_and_null_is_a_key(spark):
     old = table(spark, "k int, v int", [(None, 1), (1, None), (2, 2), (3, None), (5, None)])
     new = table(spark, "k int, v int", [(None, 9), (1, None), (2, None), (4, None), (5, 5)])
     changes = keyed.diff_by_key(old, new, ["k"])
-    assert_rows(changes.select("k", "change"), [(None, "update"), (2, "update"), (3, "delete"), (4, "insert"), (5, "update")])
+    expected = {None: "update", 2: "update", 3: "delete", 4: "insert", 5: "update"}
+    assert_rows(changes.select("k", "change"), list(expected.items()))
     assert_rows(keyed.apply_changes(old, changes, ["k"]), new)
     assert_rows(keyed.upsert(old, new, ["k"]), [*new.collect(), (3, None)])
 

@@ -1,3 +1,6 @@
+import shutil
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -5,7 +8,7 @@ from tallydeck.dashboard import headline, series
 from tallydeck.dashboard.tallies import request_tallies
 from tallydeck.insights import feeds
 from tallydeck.plans import enrichment
-from tallydeck.plans.partials import SUMMARIES
+from tallydeck.plans.partials import SUMMARIES, take_in
 from tallydeck.sources.tables import stream_files
 from tallydeck.storage.request_table import RequestTable
 from tallydeck.storage.store import TableStore
@@ -87,12 +90,33 @@ def test_partials_end_equal_to_the_batch_result(spark, store, run_with_stops):
         assert_rows(summary.merge(store.read(name)), summary.of(log_frame(spark, LOG)))
 
 
+def test_a_stream_carries_on_from_a_backfill_of_the_partials(spark, store, arrive):
+    take_in(store, 1, log_frame(spark, [request()]))
+    intake.keep_partials(arrive("requests_logs", [request(hashed_ip="b")]), store).awaitTermination()
+    assert_rows(headline.headline_figures(store.read("clients")).select("total_requests", "unique_ips"), [(2, 2)])
+
+
+def test_jobs_that_share_a_store_do_not_share_their_progress(store, arrive):
+    stream = arrive("requests_logs", [request()])
+    for keep in (rollups.keep_hourly_service, rollups.keep_daily_status):
+        keep(stream, store).awaitTermination()
+    assert store.read(rollups.HOURLY_SERVICE).count() == store.read(rollups.DAILY_STATUS).count() == 1
+
+
+def test_a_store_restored_without_its_checkpoint_is_refused(spark, store, arrive, tmp_path):
+    stream = arrive("requests_logs", [request()])
+    rollups.keep_hourly_service(stream, store).awaitTermination()
+    restored = shutil.copytree(store.folder.root, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="checkpoint of hourly_service that is gone"):
+        rollups.keep_hourly_service(stream, TableStore(spark, str(restored))).awaitTermination()
+
+
 def test_each_new_city_gets_one_place_and_a_stored_one_keeps_its_own(spark, store, run_with_stops):
     enrichment.open_place_store(spark, store.folder.root, frame(spark, "geo_data", [place("Known")]))
     recorded = [response(city, hit()) for city in ("Known", "A", "B", "C", "Unvisited")]
     answers = enrichment.recorded_answers(frame(spark, "geocoder_responses", recorded))
     sessions = [session(city) for city in ("A", "B", "C", "Known", "A", "B", "No hit")]
-    run_with_stops(lambda rows, target: intake.keep_places(rows, target, answers, "site-main"), "web_sessions", sessions)
+    run_with_stops(partial(intake.keep_places, answers=answers, website_ids="site-main"), "web_sessions", sessions)
     found = store.read(enrichment.PLACES).select("city", "latitude")
     assert_rows(found, [("Known", 45.0), ("A", 48.5), ("B", 48.5), ("C", 48.5)])
 
