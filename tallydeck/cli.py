@@ -20,7 +20,7 @@ from tallydeck.plans import queries as job_queries
 from tallydeck.plans.catalogue import DEFAULT_INTERVALS
 from tallydeck.sources.geocoder import Geocoder
 from tallydeck.sources.jdbc import Database
-from tallydeck.sources.tables import read_export, read_tables, stream_files
+from tallydeck.sources.tables import read_export, read_table, stream_files
 from tallydeck.storage.request_table import RequestTable
 from tallydeck.storage.store import TableStore
 from tallydeck.streaming import closed_hours, intake, rollups
@@ -146,8 +146,11 @@ def _stream(args: Namespace) -> None:
     elif args.job == "places":
         if not args.input:
             raise SystemExit("the places stream needs --input")
-        known, recorded = read_tables(spark, args.input, "geo_data", "geocoder_responses")
-        store, answers = enrichment.open_place_store(spark, args.output, known), enrichment.recorded_answers(recorded)
+        store = enrichment.open_place_store(spark, args.output, read_table(spark, args.input, "geo_data"))
+        if args.geocoder_url:
+            answers = enrichment.live_answers(TableStore(spark, f"{args.output}/answers"), Geocoder(args.geocoder_url))
+        else:
+            answers = enrichment.recorded_answers(read_table(spark, args.input, "geocoder_responses"))
         queries = [intake.keep_places(arriving("web_sessions"), store, answers, args.website_ids, args.every)]
     else:
         table, keep = _STORE_STREAMS[args.job]
@@ -177,12 +180,13 @@ def _parser() -> ArgumentParser:
 
     data_folder, store = "the folder with one NAME.parquet per input table", "the folder of the table store"
     websites = {"default": DEFAULT_WEBSITE_IDS, "help": "the tracked websites, comma-separated and not trimmed"}
+    geocoder = "ask this service about new cities instead of reading recorded responses"
 
     option = command(_run, input=data_folder, output="the folder that keeps the rollups and places between runs")
     option("--run-at", type=_utc_time, help="the time of this run (default: the current minute, in UTC)")
     option("--website-ids", **websites)
     option("--catalogue", metavar="PATH", help="a JSON object from rollup names to refresh intervals in minutes")
-    option("--geocoder-url", help="ask this service about new cities instead of reading recorded responses")
+    option("--geocoder-url", help=geocoder)
     option("--partials", metavar="PATH", help="refresh from the daily partial results here instead of the log")
 
     command(_list)
@@ -210,6 +214,7 @@ def _parser() -> ArgumentParser:
     option("--files-per-batch", type=int, help="the most files that one batch takes")
     option("--input", metavar="PATH", help="for places: the data folder with geo_data and geocoder_responses")
     option("--website-ids", **websites)
+    option("--geocoder-url", help=f"for places: {geocoder}")
 
     option = command(_expired, store=store)
     option("--keep-versions", type=int, default=12, help="how many of the latest versions readers may still be using")

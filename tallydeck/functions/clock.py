@@ -73,5 +73,5 @@ def from_instant(instant: str) -> Column:
 def is_one_of_days(day: Column, days: Iterable[date | None]) -> Column:
     """Whether a date is in a list, in which ``None`` stands for the undated rows."""
     days = list(days)
-    listed = day.isin([value for value in days if value is not None])
+    listed = day.isin([F.expr(f"DATE '{value}'") for value in days if value is not None])
     return listed | day.isNull() if None in days else listed

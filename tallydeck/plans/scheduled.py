@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tallydeck.plans.catalogue import DEFAULT_INTERVALS, RollupSources
-from tallydeck.plans.enrichment import EnrichmentReport, enrich, fetch_answers, open_place_store, recorded_answers
+from tallydeck.plans.enrichment import EnrichmentReport, enrich, live_answers, open_place_store, recorded_answers
 from tallydeck.plans.refresh import RefreshReport, open_rollup_store, refresh_due
 from tallydeck.session import run_together
 from tallydeck.sources.geocoder import Geocoder
@@ -67,7 +67,7 @@ def run_once(
     if geocoder is None:
         answers = recorded_answers(tables["geocoder_responses"])
     else:
-        answers = partial(fetch_answers, TableStore(spark, f"{output_dir}/answers"), geocoder)
+        answers = live_answers(TableStore(spark, f"{output_dir}/answers"), geocoder)
     with open_place_store(spark, f"{output_dir}/places", tables["geo_data"]).updating() as version:
         enrichment = enrich(version, tables["web_sessions"], answers, website_ids)
     return RunReport(run_at, refresh, enrichment)

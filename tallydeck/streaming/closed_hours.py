@@ -10,7 +10,8 @@ from tallydeck.streaming.sinks import start
 
 TIMELY_HOURS = 1
 
-_IS_TIMELY = f"(abs(loaded_at - created_at) <= INTERVAL {TIMELY_HOURS} HOUR) IS TRUE"
+# A watermark starts at 1970 and would drop earlier rows unseen, so placeholder times from before then are set aside.
+_IS_TIMELY = f"(abs(loaded_at - created_at) <= INTERVAL {TIMELY_HOURS} HOUR AND year(created_at) >= 1970) IS TRUE"
 
 
 def close_hours(log: DataFrame, output_dir: str, every: str | None = None) -> list[StreamingQuery]:

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = local_session(settings=settings)

@@ -44,6 +44,11 @@ def test_requests_are_stored_once_unchanged_by_day_and_rejects_say_why(spark, ta
     )
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_are_days_like_any_other(table, tmp_path):
+    rows = [request("0001-01-01"), request("9999-12-31 23:59:59"), request("0001-01-01", params="[]")]
+    assert_rows(load(table, tmp_path / "export", rows), [(date.min, 2, 0, 1, 1), (date.max, 1, 0, 0, 1)])
+
+
 def test_an_overlapping_export_adds_and_accounts_for_its_own_requests_only(table, tmp_path):
     rows = [request() for _ in range(3)]
     load(table, tmp_path / "first", rows[:2])

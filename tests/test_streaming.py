@@ -146,7 +146,8 @@ def test_an_hour_is_emitted_once_it_closes_and_untimely_rows_are_set_aside(spark
     first = request("2025-03-30 02:00")
     assert_rows(closed_after(first, first, request("2025-03-30 02:10", hashed_ip=None)), [])
     assert_rows(closed_after(request("2025-03-30 04:59:59.999999", loaded_at=at("2025-03-30 03:59:59.999999"))), [])
-    untimely = [request(None), request("2025-03-30 02:30", hashed_ip="late", loaded_at=at("2025-03-30 04:00"))]
+    late = request("2025-03-30 02:30", hashed_ip="late", loaded_at=at("2025-03-30 04:00"))
+    untimely = [late, request(None), request("0001-01-01")]
     just_in_time = request("2025-03-30 02:59:59.999999", hashed_ip="b", loaded_at=at("2025-03-30 03:59:59.999999"))
     assert_rows(closed_after(just_in_time, *untimely, request("2025-03-30 05:00")), [(at("2025-03-30 02:00"), 2)])
     assert_rows(closed_hours.read_untimely(spark, output), log_frame(spark, untimely))
