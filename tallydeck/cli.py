@@ -161,9 +161,9 @@ def _stream(args: Namespace) -> None:
 
 
 def _expired(args: Namespace) -> None:
-    """List the folders of a store that recent versions no longer use."""
-    for folder in TableStore(_spark(), args.store).expired_folders(args.keep_versions):
-        print(folder)
+    """List the manifests and folders of a store that recent versions no longer need."""
+    for path in TableStore(_spark(), args.store).expired_paths(args.keep_versions):
+        print(path)
 
 
 def _parser() -> ArgumentParser:

@@ -145,7 +145,7 @@ class TableStore:
     def latest(self) -> Version:
         """The last published version; an empty one if there is none."""
         name = self.folder.last_name("manifests/*.json")
-        newest = int(name.removesuffix(".json")) if name else 0
+        newest = _manifest_number(name) if name else 0
         for number in range(newest, 0, -1):
             try:
                 tables, notes = self._read_manifest(number)
@@ -185,27 +185,34 @@ class TableStore:
             version.read(name).createOrReplaceTempView(name)
         return list(version.tables)
 
-    def expired_folders(self, keep_versions: int) -> list[str]:
-        """The writes that none of the last ``keep_versions`` versions uses, for a retention job to remove.
+    def expired_paths(self, keep_versions: int) -> list[str]:
+        """The manifests and folders that none of the last ``keep_versions`` versions needs, for a retention job.
 
         Writes for a version that is not published yet are never listed, as their job may still be running.
         """
         if keep_versions < 1:
             raise ValueError("the latest version must be kept")
-        newest = self.latest().number
-        used = {
-            folder.partition("/dt=")[0]
-            for number in range(max(newest - keep_versions, 0) + 1, newest + 1)
-            for table in self._read_manifest(number)[0].values()
-            for folder in table["folders"]
-        }
-        writes = [
+        numbers = [_manifest_number(name) for name in self.folder.names("manifests/*.json")]
+        kept = [table for number in numbers[-keep_versions:] for table in self._read_manifest(number)[0].values()]
+        used = {folder for table in kept for folder in table["folders"]}
+        partly_used = {folder.partition("/dt=")[0] for folder in used}
+
+        expired = [_manifest_name(number) for number in numbers[:-keep_versions]]
+        for write in self._writes(up_to_version=max(numbers, default=0)):
+            if write in partly_used:
+                days = [f"{write}/{day}" for day in self.folder.names(f"{write}/dt=*")]
+                expired += [day for day in days if day not in used]
+            else:
+                expired.append(write)
+        return [self.folder.path(name) for name in expired]
+
+    def _writes(self, up_to_version: int) -> list[str]:
+        return [
             f"tables/{name}/{write}"
             for name in self.folder.names("tables/*")
             for write in self.folder.names(f"tables/{name}/*")
-            if int(write.partition("-")[0]) <= newest
+            if int(write.partition("-")[0]) <= up_to_version
         ]
-        return [self.folder.path(write) for write in writes if write not in used]
 
     def _read_manifest(self, number: int) -> tuple[dict, dict]:
         match json.loads(self.folder.read_text(_manifest_name(number))):
@@ -218,6 +225,10 @@ def _manifest_name(number: int) -> str:
     return f"manifests/{number:010d}.json"
 
 
+def _manifest_number(name: str) -> int:
+    return int(name.removesuffix(".json"))
+
+
 def _day_in(folder: str) -> date | None:
     label = folder.rpartition("/dt=")[2]
     return None if label == _UNDATED else date.fromisoformat(label)

@@ -46,7 +46,9 @@ def test_runs_remember_their_refreshes_and_can_work_from_partials(cli, data, tmp
     cli("take-in", "--delivery", 1, "--export", tmp_path / "delivery", "--store", partials)
     cli(*job, "2025-03-03T06:05", "--partials", partials)
     assert "total=3" in cli(*total)
-    assert len(cli("expired", "--store", output / "rollups", "--keep-versions", 1).splitlines()) == 1
+    manifest, folder = cli("expired", "--store", output / "rollups", "--keep-versions", 1).splitlines()
+    assert manifest.endswith("0000000001.json")
+    assert "v_gf_total_requests/0000000001-" in folder
 
 
 def test_a_report_takes_its_own_options_only(spark, cli, data, tmp_path):

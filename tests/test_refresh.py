@@ -22,11 +22,15 @@ def store(spark, tmp_path):
     return refresh.open_rollup_store(spark, str(tmp_path / "rollups"))
 
 
-def sources(spark, requests):
-    log = log_frame(spark, [request() for _ in range(requests)])
+def sources_of(log):
+    spark = log.sparkSession
     return RollupSources.from_log(log, frame(spark, "tache", []), frame(spark, "rate_buckets", []))
 
 
+def sources(spark, requests):
+    return sources_of(log_frame(spark, [request() for _ in range(requests)]))
+
+
 def run_pass(store, time, requests, intervals=INTERVALS):
     return refresh.refresh_due(store, sources(store.spark, requests), at(f"2025-03-01 {time}"), intervals)
 
@@ -42,6 +46,43 @@ def test_every_stored_rollup_is_readable_by_name_and_matches_its_sql(spark, data
     assert_matches_sql(spark.table(FINISHED_RUNS_VIEW), FINISHED_TASKS_SQL, data_dir)
 
 
+def test_stored_rollups_hold_figures_worked_out_by_hand(spark, store):
+    columns = ("hashed_ip", "status", "path", "api_version", "key", "ratelimit_limit", "ratelimit_used", "params")
+    values = {
+        "2024-03-01 05:10": ("a", 200, "/v1/status", "v1", "k1", 100, 10, '{"page": "1", "lang": "fr"}'),
+        "2024-03-01 05:59:59.999999": ("a", 404, "/v1/x", "v1", None, 100, 11, "{}"),
+        "2024-03-01 06:00": ("b", 500, "/v1/status", None, "k1", -1, -1, None),
+        "2024-03-01 06:30": (None, None, "/v1/y", "v2", "k2", None, 5, '{"page": null}'),
+        "2024-03-02 05:00": ("c", 302, "/v1/y", "v2", "k2", 0, 0, '{"page": {"n": 1}}'),
+        "2024-03-02 23:00": ("b", 400, "/v1/status", None, None, 50, None, '{"lang": "en"}'),
+    }
+    log = log_frame(spark, [request(time, **dict(zip(columns, row, strict=True))) for time, row in values.items()])
+    refresh.create_missing(store, sources_of(log))
+    hours = [at(f"2024-03-{hour}:00") for hour in ("01 05", "01 06", "02 05", "02 23")]
+    expected = {
+        "total_requests": [(1, 6)],
+        "status_requests": [(1, 2)],
+        "unique_ips": [(1, 3)],
+        "requests_with_key": [(1, 2)],
+        "distinct_keys": [(1, 2)],
+        "max_ratelimit_used": [(1, 11)],
+        "avg_ratelimit_used": [(1, 6.5)],
+        "max_ratelimit_limit": [(1, 100)],
+        "status_breakdown": [(1, 1, 1, 1, 1, 0, 0, 0, 0)],
+        "requests_by_api_version": [("v1", 2), ("v2", 1), (None, 1)],
+        "hourly_error_rate": list(zip(hours, [50.0, 50.0, 0.0, 100.0], strict=True)),
+        "hourly_unique_visitors": [(hour, 1) for hour in hours],
+        "hourly_ratelimit_used": [(hours[0], 10.5), (hours[2], 0.0), (hours[3], None)],
+        "hourly_total_24h": [(5, 3), (23, 1)],
+        "hourly_unique_ips_24h": [(5, 2), (23, 1)],
+        "daily_status_404": [(at("2024-03-01"), 1)],
+        "daily_status_500": [],
+        "top_params": [("page", 3), ("lang", 2)],
+    }
+    for name, rows in expected.items():
+        assert_rows(store.read(f"v_gf_{name}"), rows)
+
+
 def test_the_default_intervals():
     assert Counter(DEFAULT_INTERVALS.values()) == {5: 16, 15: 8, 30: 13}
     assert all((minutes == 15) == ("hourly" in name) for name, minutes in DEFAULT_INTERVALS.items())

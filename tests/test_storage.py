@@ -12,6 +12,7 @@ from tests.compare import assert_rows
 from tests.stops import Stopped
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
+FIRST_MANIFEST = "manifests/0000000001.json"
 
 
 @pytest.fixture
@@ -96,8 +97,16 @@ def test_only_folders_that_no_kept_or_coming_version_uses_have_expired(spark, st
     (first,) = store.latest().folders("a")
     replace(store, a=2)
     store.latest().replace("a", spark.range(3))
-    assert store.expired_folders(keep_versions=2) == []
-    assert store.expired_folders(keep_versions=1) == [store.folder.path(first)]
+    assert store.expired_paths(keep_versions=2) == []
+    assert store.expired_paths(keep_versions=1) == [store.folder.path(name) for name in (FIRST_MANIFEST, first)]
+
+
+def test_a_replaced_day_expires_while_the_rest_of_its_write_stays(spark, store):
+    for days in ([FIRST, SECOND], [FIRST]):
+        before = store.latest().folders("t")
+        with store.updating() as version:
+            version.replace_days("t", by_day(spark, *[(day, 1) for day in days]), days)
+    assert store.expired_paths(keep_versions=1) == [store.folder.path(name) for name in (FIRST_MANIFEST, before[0])]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
