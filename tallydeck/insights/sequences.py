@@ -1,7 +1,8 @@
 """Patterns in the order of each visitor's requests. Copies of a request count once.
 
 One visitor may hold a large share of the log, so no window here spans a visitor's requests. Each report works on short
-blocks of time first and then stitches the blocks together from a row or two per block.
+blocks of time first and then stitches the blocks together from a row or two per block. ``block_minutes`` changes no
+result: shorter blocks spread a flood over more tasks and leave more to stitch.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,6 @@ from tallydeck.functions.requests import IS_ERROR, IS_METERED, IS_THROTTLED
 VISIT_GAP_MINUTES = 30
 CANDIDATE_LIMITS = (5, 10, 20, 30, 60, 100, 200, 500, 1000)
 
-_BLOCK_MINUTES = 10
-
 
 def visitor_visits(log: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
     """Cut each visitor's requests into visits at every pause of ``gap_minutes`` or more.
@@ -51,16 +50,16 @@ def visitor_visits(log: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Data
     )
 
 
-def visitor_peak_rate(log: DataFrame) -> DataFrame:
+def visitor_peak_rate(log: DataFrame, block_minutes: int = 10) -> DataFrame:
     """Each visitor's most requests within any 60 seconds, and the first moment at which it had that many.
 
     A request raises the rate when it is made and lowers it when it expires, so the rate is a running sum; a sliding
     frame would recount a burst for each of its requests. A request that expires in the next block goes there too.
     """
-    expiry, next_block = "created_at + INTERVAL 60 SECONDS", f"block + INTERVAL {_BLOCK_MINUTES} MINUTES"
+    expiry, next_block = "created_at + INTERVAL 60 SECONDS", f"block + INTERVAL {block_minutes} MINUTES"
     steps = (
         _requests(log)
-        .withColumn("block", slot_start("created_at", _BLOCK_MINUTES))
+        .withColumn("block", slot_start("created_at", block_minutes))
         .withColumn("block", F.expr(f"explode(array(block, {next_block}))"))
         .where(f"{expiry} >= block")
         .repartition("block", "hashed_ip")
@@ -100,7 +99,7 @@ def ratelimit_what_if(log: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS)
     )
 
 
-def throttle_episodes(log: DataFrame) -> DataFrame:
+def throttle_episodes(log: DataFrame, block_minutes: int = 1) -> DataFrame:
     """Each unbroken run of a visitor's metered requests that the rate limiter refused, and when the next got through.
 
     An episode is the refused requests that share a ``recovery``, the next request that was let through. Those at the
@@ -111,7 +110,7 @@ def throttle_episodes(log: DataFrame) -> DataFrame:
     let_through = F.min(F.expr("IF(is_refused, NULL, struct(created_at, id))"))
     pieces = (
         _requests(log.where(IS_METERED), f"({IS_THROTTLED}) IS TRUE AS is_refused")
-        .withColumn("block", slot_start("created_at", _BLOCK_MINUTES))
+        .withColumn("block", slot_start("created_at", block_minutes))
         .withColumns(
             {
                 "recovery": let_through.over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),

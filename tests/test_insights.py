@@ -1,6 +1,7 @@
 import pytest
 
 from tallydeck.insights import api_keys, crawler, queries, sequences, sql
+from tallydeck.sources.tables import read_log
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import at, frame, log_frame, request, run
 
@@ -36,6 +37,13 @@ def test_report_matches_its_sql(spark, data_dir, report):
     assert_matches_sql(report(spark, data_dir), REPORTS[report], data_dir)
 
 
+@pytest.mark.parametrize("block_minutes", [1, 7, 1440])
+def test_the_length_of_the_blocks_changes_no_result(spark, awkward_dir, block_minutes):
+    log = read_log(spark, awkward_dir)
+    assert_matches_sql(sequences.visitor_peak_rate(log, block_minutes), sql.VISITOR_PEAK_RATE_SQL, awkward_dir)
+    assert_matches_sql(sequences.throttle_episodes(log, block_minutes), sql.THROTTLE_EPISODES_SQL, awkward_dir)
+
+
 def test_a_pause_of_exactly_the_gap_starts_a_visit(spark):
     times = ["2025-03-01 23:45", "2025-03-02 00:14:59.999999", "2025-03-02 00:44:59.999999"]
     log = log_frame(spark, [request(times[0], path=None), request(times[1], status=404), request(times[2], path="/b")])
