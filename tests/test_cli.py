@@ -76,3 +76,17 @@ def test_a_stream_takes_what_has_arrived_and_ends(cli, tmp_path):
     drop_file(tmp_path / "inbox", "requests_logs", LOG)
     cli("stream", "headline", "--inbox", tmp_path / "inbox", "--output", tmp_path / "live")
     assert "total=2" in cli("sql", "--store", tmp_path / "live", "SELECT 'total=' || total_requests FROM headline")
+
+
+def test_the_streams_that_keep_plain_parquet(spark, cli, tmp_path):
+    drop_file(tmp_path / "inbox", "requests_logs", LOG + LOG)
+    for job in ("requests", "closed-hours"):
+        cli("stream", job, "--inbox", tmp_path / "inbox", "--output", tmp_path / job)
+    assert spark.read.parquet(str(tmp_path / "requests" / "requests")).count() == 2
+    assert_rows(spark.read.parquet(str(tmp_path / "closed-hours" / "hours")), [(LOG[0]["created_at"], 1)])
+
+
+def test_the_place_stream_starts_from_a_data_folder(cli, data, tmp_path):
+    drop_file(tmp_path / "inbox", "web_sessions", [session("A")])
+    cli("stream", "places", "--inbox", tmp_path / "inbox", "--output", tmp_path / "places", "--input", data)
+    assert "A=48.5" in cli("sql", "--store", tmp_path / "places", "SELECT city || '=' || latitude FROM places")

@@ -1,7 +1,9 @@
 """The geocoder's answers are made up, and the databases live inside the session's JVM. No port is opened."""
 
 import io
+import json
 from contextlib import closing
+from dataclasses import asdict
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
@@ -9,6 +11,7 @@ from uuid import uuid4
 
 import pytest
 
+from tallydeck.cli import main
 from tallydeck.places.cities import tracked_sessions
 from tallydeck.plans import enrichment, extract, scheduled
 from tallydeck.sources.geocoder import Geocoder
@@ -110,6 +113,14 @@ def test_extraction_copies_every_row_exactly_and_only_the_tracked_sessions(spark
         assert counts[table] == rows.count()
 
 
+def test_the_extract_command_takes_its_connections_from_a_file(database, tmp_path, capsys):
+    settings = tmp_path / "databases.json"
+    settings.write_text(json.dumps(dict.fromkeys(["service", "analytics"], asdict(database))))
+    main(["extract", "--databases", str(settings), "--output", str(tmp_path / "copy")])
+    assert "web_sessions" in capsys.readouterr().out
+    assert len(list((tmp_path / "copy").glob("*.parquet"))) == 5
+
+
 def test_reads_are_split_and_filters_reach_the_database(spark, database, capsys):
     sessions = tracked_sessions(database.read(spark, "web_sessions", "session_id"), WEBSITES)
     sessions.explain("formatted")
