@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydeck.functions.unusual_json import SHORTEST_OVER_LIMIT, may_split_a_pair, parse_unusual
+
 
 def with_parsed_json(frame: DataFrame, text: str, parsed: str) -> DataFrame:
     """Add the variant column ``parsed``: the value of column ``text``, or null unless that is exactly one JSON value.
@@ -10,13 +12,17 @@ def with_parsed_json(frame: DataFrame, text: str, parsed: str) -> DataFrame:
     Of repeated member names the last one counts. Spark offers that only as a session setting, which is turned on here.
 
     Spark's JSON functions stop after the first value and ignore whatever follows it. The text is therefore parsed as
-    ``[text, hash of text]``: it is complete only if the parser finds the hash as the second element.
+    ``[text, hash of text]``: it is complete only if the parser finds the hash as the second element. The few texts that
+    this parser may have refused for their size, or would garble, are read by :func:`parse_unusual` instead.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    bracketed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    unsafe = may_split_a_pair(F.col(text))
+    bracketed = F.when(~unsafe, F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"))
     value = F.expr(
         f"IF(try_variant_get(_bracketed, '$[1]', 'bigint') = xxhash64({text}), variant_get(_bracketed, '$[0]'), NULL)"
     )
+    unusual = F.isnull("_bracketed") & (unsafe | (F.octet_length(text) >= SHORTEST_OVER_LIMIT))
+    value = F.coalesce(value, parse_unusual(F.when(unusual, F.make_valid_utf8(text))))
     return with_value_once(frame, "_bracketed", bracketed).withColumn(parsed, value).drop("_bracketed")
 
 

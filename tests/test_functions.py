@@ -66,6 +66,22 @@ def test_json_is_valid_exactly_when_a_strict_parser_accepts_it(spark):
     assert_rows(found, [strictly(text) for text in values])
 
 
+def test_the_parser_for_unusual_texts_is_as_strict(spark):
+    def is_valid(text):
+        try:
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    # Made-up texts, each also inside so many brackets that it goes the slower way.
+    values = {text[:end] for text in filter(None, PARAMS) for end in range(len(text) + 1)}
+    values |= {"NaN", "-Infinity", "01", "0" + "1" * 50, "1" * 50 + ".", "1e", "[1,]", "{[]: 1}", "[}", '"\\x"', "tru"}
+    wrapped = {"[" * depth + text + "]" * depth: is_valid(f"[[{text}]]") for text in values for depth in (1099, 1100)}
+    found = with_parsed_json(texts(spark, wrapped), "text", "parsed").select("text", ~is_absent("parsed"))
+    assert dict(found.collect()) == wrapped
+
+
 def test_only_whole_segments_of_ascii_digits_become_ids(spark):
     unchanged = {path: path for path in ("/-1/2a/１２", "/5\n", "", None)}
     expected = {"/v1/tiles/3/17": "/v1/tiles/:id/:id", "7/": ":id/", **unchanged}
