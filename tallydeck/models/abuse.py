@@ -26,12 +26,18 @@ _SIGNALS = {
     "refusals": (f"throttled / (requests + {_BENEFIT_OF_DOUBT})", 0.05),
     "misses": (f"not_found / (requests + {_BENEFIT_OF_DOUBT})", 0.05),
     "probing": ("ln(1 + missed_routes)", 0.5),
+    "guessing": (f"ln(1 + missed_paths) * not_found / (requests + {_BENEFIT_OF_DOUBT})", 0.5),
     "sharing": ("ln(1 + addresses)", 0.5),
 }
 
 # Each pattern with the signal that defines it and one that backs it up. The second counts no more than the first:
 # a key whose limit is zero is refused all the time without being a scraper.
-_PATTERNS = {"scraper": ("burst", "refusals"), "scanner": ("probing", "misses"), "leaked_key": ("sharing", "sharing")}
+_PATTERNS = (
+    ("scraper", "burst", "refusals"),
+    ("scanner", "probing", "misses"),
+    ("scanner", "guessing", "misses"),
+    ("leaked_key", "sharing", "sharing"),
+)
 
 
 def client_behaviour(log: DataFrame) -> DataFrame:
@@ -46,7 +52,8 @@ def client_behaviour(log: DataFrame) -> DataFrame:
             F.expr("count_if(is_miss) AS not_found"),
         )
     )
-    routes = _per_client(log.where(_IS_MISS)).select("kind", "client", route_of("path").alias("route")).distinct()
+    paths = _per_client(log.where(_IS_MISS)).select("kind", "client", "path").distinct()
+    routes = paths.groupBy("kind", "client", route_of("path").alias("route")).agg(F.expr("count(path) AS paths"))
     addresses = log.where("key <> ''").selectExpr("'key' AS kind", "key AS client", "hashed_ip").distinct()
     return (
         volume.unionByName(routes, allowMissingColumns=True)
@@ -56,6 +63,7 @@ def client_behaviour(log: DataFrame) -> DataFrame:
             *[F.expr(f"sum({count}) AS {count}") for count in ("requests", "throttled", "not_found")],
             F.expr("max(IF(minute IS NULL, 1, requests)) AS peak_per_minute"),
             F.expr("count(route) AS missed_routes"),
+            F.expr("coalesce(sum(paths), 0) AS missed_paths"),
             F.expr("IF(kind = 'key', count(hashed_ip), 1) AS addresses"),
         )
     )
@@ -75,7 +83,7 @@ def with_scores(behaviour: DataFrame, normal: DataFrame, suspect_score: float =
         for name, (value, least_spread) in _SIGNALS.items()
     }
     candidates = []
-    for pattern, (defining, backing) in _PATTERNS.items():
+    for pattern, defining, backing in _PATTERNS:
         score = (excess[defining] + F.least(excess[defining], excess[backing])) / 2
         candidates.append(F.struct(score.alias("score"), F.lit(pattern).alias("pattern")))
     # ``normal`` has two rows at most.

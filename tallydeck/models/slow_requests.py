@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from tallydeck.storage.scratch import materialized
 
 _TRAITS = ("route", "method", "api_version", "has_key", "time_slot")
 
-# The model weighs this many of the most widespread trait values. Any other, seen before or not, leaves the risk alone.
-_VOCABULARY_SIZE = 4096
+# Every trait value is hashed to one of this many weights. Where two meet, the one with more requests decides it.
+_WEIGHTS = 1 << 16
 
 # The L2 penalty, in examples. A trait needs a few requests before it moves the risk, and more data outweighs it.
 _PRIOR_EXAMPLES = 1.0
@@ -54,7 +54,7 @@ def fit(requests: DataFrame) -> PipelineModel | None:
     (total,) = examples.selectExpr("sum(weight)").first()
     if total is None:
         return None
-    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_WEIGHTS, binary=True)
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -62,7 +62,7 @@ def fit(requests: DataFrame) -> PipelineModel | None:
         standardization=False,
         maxIter=_MAX_ITERATIONS,
     )
-    return Pipeline(stages=[vocabulary, regression]).fit(examples)
+    return Pipeline(stages=[hashing, regression]).fit(examples)
 
 
 def score(model: PipelineModel | None, requests: DataFrame) -> DataFrame:

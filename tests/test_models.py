@@ -3,6 +3,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallydeck.dashboard.series import hourly_requests
 from tallydeck.dashboard.sql import HOURLY_SERVICE_BOARD_SQL
@@ -61,6 +62,18 @@ def test_risk_ignores_the_outcome_and_copes_with_one_class_and_unseen_inputs(spa
     assert 0 <= first.risk == second.risk <= 1
 
 
+def test_a_flood_of_junk_paths_does_not_crowd_out_the_busy_routes(spark):
+    log = log_frame(spark, [request(path="/slow", process_time=900.0), request(path="/fast")])
+    copies = log.withColumn("id", F.explode(F.expr("sequence(id * 3000, id * 3000 + 2999)")))
+    junk = log.withColumn("id", F.explode(F.expr("sequence(-id * 50000, -id * 50000 + 49999)")))
+    junk = junk.withColumn("path", F.expr("'/x' || pmod(id, 50000) || '.php'"))
+    later = log_frame(spark, [request("2025-03-25", id=0, path="/slow"), request("2025-03-25", id=1, path="/fast")])
+    scored = slow_requests.score_later_requests(copies.union(junk).union(later), at("2025-03-24"))
+    slow, fast = scored.orderBy("id").collect()
+    assert slow.risk > 0.9
+    assert fast.risk < 0.1
+
+
 def test_expected_durations_equal_a_direct_least_squares_fit(spark, data_dir):
     work = np.array(run_sql(sql.RUN_WORK_SQL, data_dir)[1], dtype=float).reshape(-1, 4)
     design = np.column_stack([np.ones(len(work)), work[:, 2:]])
@@ -126,9 +139,10 @@ def test_planted_abusers_stand_out_from_ordinary_traffic(spark, sample_dir):
         *[request(created_at=t, hashed_ip="scanner", status=404, path=f"/{t:%H%M}.php") for t in times(60, 60)],
         *[request(created_at=t, hashed_ip=f"thief {t}", key="leaked") for t in times(80, 3000)],
         *[request(created_at=t, hashed_ip="monitor") for t in times(2000, 300)],
+        *[request(created_at=t, hashed_ip="ids", status=404, path=f"/v1/venues/{t:%d%H%M}") for t in times(3000, 60)],
         request(hashed_ip="typo", status=404),
     ]
     scores = to_pandas(abuse.abusive_client_scores(read_log(spark, sample_dir).union(log_frame(spark, planted))))
-    patterns = scores.set_index("client").pattern[["scraper", "scanner", "leaked", "monitor", "typo"]]
-    assert patterns.tolist() == ["scraper", "scanner", "leaked_key", "normal", "normal"]
+    patterns = scores.set_index("client").pattern[["scraper", "scanner", "ids", "leaked", "monitor", "typo"]]
+    assert patterns.tolist() == ["scraper", "scanner", "scanner", "leaked_key", "normal", "normal"]
     assert (scores.pattern == "normal").mean() >= 0.97
