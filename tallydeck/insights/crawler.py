@@ -7,7 +7,7 @@ from tallydeck.dashboard.tasks import finished_runs
 from tallydeck.functions.clock import day_of, day_start, seconds_between
 from tallydeck.functions.requests import IS_ERROR, IS_SLOW
 from tallydeck.operators.keyed import look_up
-from tallydeck.operators.running import running_totals
+from tallydeck.operators.running import running_totals, totals_before
 from tallydeck.sources.schemas import ENTITIES
 
 _SECONDS_PER_DAY = 86_400
@@ -22,14 +22,9 @@ def run_traffic(runs: DataFrame, log: DataFrame) -> DataFrame:
     counted = {"requests": "true", "errors": IS_ERROR, "slow": IS_SLOW}
     bounds = finished_runs(runs).selectExpr("id", "stack(2, debut, -1, greatest(debut, fin), 1) (at, sign)")
     served = log.where("created_at IS NOT NULL").selectExpr(
-        "created_at AS at", "0 AS bounds", *[f"IF({condition}, 1, 0) AS {name}" for name, condition in counted.items()]
-    )
-    events = served.union(bounds.selectExpr("at", "1", *["0"] * len(counted)))
-    served_before = (
-        running_totals(events, ["bounds", *counted])
-        .where("bounds > 0")
-        .selectExpr("at", *[f"total_{name} - {name} AS {name}" for name in counted])
+        "created_at AS at", *[f"IF({condition}, 1, 0) AS {name}" for name, condition in counted.items()]
     )
+    served_before = totals_before(served, bounds, list(counted))
     differences = [F.expr(f"sum(sign * {name}) AS {name}") for name in counted]
     return look_up(bounds, served_before, "at").groupBy("id").agg(*differences)
 

@@ -24,6 +24,9 @@ HEAVY_SHARE = 0.002
 # counters per heavy item, that is a fourteenth of the heavy share.
 _COUNTERS_PER_HEAVY_ITEM = 48
 
+# A row may hold many parameter names, so these are spread over several sketches by their hash.
+NAME_SKETCHES = 64
+
 # Such sketches are large, so those of this many input partitions are merged first instead of all in one task.
 _MERGE_FAN_IN = 512
 
@@ -92,32 +95,32 @@ def hourly_latency_percentiles(log: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+def heavy_hitters(log: DataFrame, share: float = HEAVY_SHARE, name_sketches: int = NAME_SKETCHES) -> DataFrame:
     """The visitors, paths and parameter names that occur in at least ``share`` of all log rows.
 
     Every such item is reported and none below half that share; a count is off by less than half the share of all rows.
-    A row may hold any number of names, so these are spread over as many sketches as a row has colons on average.
+    For names, the last two hold up to an average of 3.5 times ``name_sketches`` names in a row. The log is read once.
     """
-    rows, colons = log.selectExpr("count(*)", "sum(octet_length(params) - octet_length(replace(params, ':')))").first()
-    name_sketches = math.ceil(colons / rows) if colons else 1
     counters = math.ceil(_COUNTERS_PER_HEAVY_ITEM / share)
-
-    columns = log.selectExpr("stack(2, 'hashed_ip', hashed_ip, 'path', path) (dimension, item)", "0 AS sketch")
-    names = (
-        with_param_map(log.where("contains(params, ':')"))
-        .selectExpr("'param' AS dimension", "explode(map_keys(param_map)) AS item")
-        .withColumn("sketch", F.expr(f"pmod(hash(item), {name_sketches})"))
-    )
+    # The first item of every row is a constant, whose count is the number of rows.
+    items = "concat(array('', hashed_ip, path), coalesce(map_keys(param_map), array()))"
     return (
-        columns.union(names)
+        with_param_map(log)
+        .selectExpr(f"posexplode({items}) AS (position, item)")
         .where("item IS NOT NULL")
-        .withColumn("batch", F.expr(f"spark_partition_id() DIV {_MERGE_FAN_IN}"))
-        .groupBy("dimension", "sketch", "batch")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS frequent"))
+        .groupBy(
+            F.expr("elt(least(position, 3) + 1, 'row', 'hashed_ip', 'path', 'param') AS dimension"),
+            F.expr(f"IF(position < 3, 0, pmod(hash(item), {name_sketches})) AS sketch"),
+            F.expr(f"spark_partition_id() DIV {_MERGE_FAN_IN} AS batch"),
+        )
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS frequent"), F.expr("count_if(position = 0) AS n"))
         .groupBy("dimension", "sketch")
-        .agg(F.expr(f"approx_top_k_combine(frequent, {counters}) AS frequent"))
-        .selectExpr("dimension", f"inline(approx_top_k_estimate(frequent, {counters})) (item, requests_estimate)")
-        .where(F.col("requests_estimate") >= 0.75 * share * rows)
+        .agg(F.expr(f"approx_top_k_combine(frequent, {counters}) AS frequent"), F.expr("sum(n) AS n"))
+        .selectExpr("dimension", "frequent", "sum(n) OVER () AS n")
+        .selectExpr("dimension", "n", f"inline(approx_top_k_estimate(frequent, {counters})) (item, requests_estimate)")
+        .where(F.col("requests_estimate") >= 0.75 * share * F.col("n"))
+        .where("dimension <> 'row'")
+        .drop("n")
     )
 
 
