@@ -1,6 +1,7 @@
 import pytest
 
-from tallydeck.insights import api_keys, crawler, queries, sequences, sql
+from tallydeck.insights import api_keys, crawler, quality, queries, sequences, sql
+from tallydeck.sources.schemas import ENTITIES
 from tallydeck.sources.tables import read_log
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import at, frame, log_frame, request, run
@@ -86,3 +87,30 @@ def test_a_long_chain_of_shared_keys_is_one_client(spark):
     rows = [request(hashed_ip=f"ip{link:03d}", key=f"key{link + side}") for link in range(200) for side in (0, 1)]
     groups = api_keys.client_identity_groups(log_frame(spark, rows))
     assert_rows(groups, [(f"ip{link:03d}", "ip000", 200, 201) for link in range(200)])
+
+
+def test_log_settling_worked_out_by_hand(spark):
+    loads = [("10:10", "10:11"), ("10:50", "11:00"), ("10:55", "11:20"), ("12:00", "13:04")]
+    rows = [request(f"2025-03-01 {created}", loaded_at=at(f"2025-03-01 {loaded}")) for created, loaded in loads]
+    settling = quality.log_settling(log_frame(spark, [*rows, request(loaded_at=None)]), [0, 5, 20])
+    assert_rows(settling, [(0, 2, 50.0, 0.0), (5, 1, 75.0, 50.0), (20, 0, 100.0, 100.0)])
+
+
+def test_ratelimit_what_if_worked_out_by_hand(spark):
+    times = {"a": ["12:00:00", "12:00:20", "12:00:59", "12:01:00", "12:01:01"], "b": ["12:00:01", "12:00:02", "12:05"]}
+    rows = [request(f"2025-03-01 {time}", hashed_ip=visitor) for visitor in times for time in times[visitor]]
+    refusals = sequences.ratelimit_what_if(log_frame(spark, [*rows, request(ratelimit_limit=-1)]), [1, 2, 3])
+    assert_rows(refusals, [(1, 4, 50.0, 2), (2, 1, 12.5, 1), (3, 0, 0.0, 0)])
+
+
+def test_run_faults_worked_out_by_hand(spark):
+    counters = {f"{side}_{entity}": 5 for side in ("debut", "fin") for entity in ENTITIES}
+    runs = [
+        run("2025-03-01 10:00", "2025-03-01 10:05", **counters),
+        run("2025-03-01 23:00", "2025-03-02 01:00", **counters | {"fin_menus": 4}),
+        run("2025-03-01 11:00", "2025-03-01 11:00", **counters | {"debut_plats": None}),
+        run("2025-03-01 12:00", None),
+        run(None, "2025-03-02 09:00"),
+    ]
+    faults = crawler.run_faults_daily(frame(spark, "tache", runs))
+    assert_rows(faults, [(at("2025-03-01").date(), 4, 0, 1, 1, 1, 1), (at("2025-03-02").date(), 1, 1, 0, 0, 0, 0)])
