@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many keys take about 100 MB when their hashes are broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several frames that have the same columns."""
@@ -39,20 +42,32 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return join_on_keys(rows, table, keys, "left")
 
 
+def narrowed_to(stored: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """At least those rows of a large table that match one of ``n_keys`` keys, so that a join with them shuffles little.
+
+    If the keys are few enough, their hashes are broadcast and filter the scan. Otherwise every row passes.
+    """
+    if n_keys > MAX_BROADCAST_KEYS:
+        return stored
+    digest = F.xxhash64(*keys.columns)
+    return stored.join(F.broadcast(keys.select(digest.alias("_digest"))), digest == F.col("_digest"), "semi")
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Every non-null value of ``key`` that several rows hold, with the number of ``copies``."""
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.expr("count(*) AS copies")).where("copies > 1")
 
 
-def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
-    """The same rows, but any action on them fails if two share a key, a null key included.
+def require_unique(rows: DataFrame, keys: Sequence[str], table: str, nulls_differ: bool = False) -> DataFrame:
+    """The same rows, but any action on them fails if two share a key, a null key included unless ``nulls_differ``.
 
     The check rides along with the write that it protects instead of costing a pass of its own.
     """
     key = ", ".join(f"`{name}`" for name in keys)
+    exempt = "".join(f" OR `{name}` IS NULL" for name in keys if nulls_differ)
     return (
         rows.selectExpr("*", f"count(*) OVER (PARTITION BY {key}) AS _copies")
-        .where(f"assert_true(_copies = 1, 'duplicate key in {table}: ' || to_json(struct({key}))) IS NULL")
+        .where(f"assert_true(_copies = 1{exempt}, 'duplicate key in {table}: ' || to_json(struct({key}))) IS NULL")
         .drop("_copies")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydeck.dashboard import tasks
 from tallydeck.dashboard.tallies import figures, request_tallies
-from tallydeck.functions.clock import day_of, is_one_of_days
+from tallydeck.functions.clock import day_of, is_one_of_days, seconds_between
 from tallydeck.operators.calendar import distinct_days
 from tallydeck.operators.keyed import apply_changes, diff_by_key, require_unique
 from tallydeck.session import cached
@@ -18,18 +18,23 @@ from tallydeck.storage.store import TableStore, Version
 
 HOURLY_ROLLUP = "hourly_rollup"
 RUNS = "runs"
+RUN_TOTALS = "run_totals"
 DAILY_RUNS = "daily_runs"
 
 
-def refresh_touched_days(store: TableStore, log: DataFrame) -> list[date | None]:
-    """Bring the hourly rollup up to date with a log that rows are appended to, and return the days rewritten.
+def refresh_touched_days(store: TableStore, log: DataFrame, by_file_names: bool = False) -> list[date | None]:
+    """Bring the hourly rollup up to date with a log that gains and loses rows, and return the days rewritten.
 
-    How far the log has been taken in is recorded as a row count per day. Unlike a high-water mark on ``loaded_at``,
-    that also notices rows whose load time is missing or out of order, and days that were purged. If the log is
-    partitioned by ``day``, the counts come from file footers and only the touched days are read.
+    How far the log has been taken in is recorded as a checksum of each day's ids. Unlike a high-water mark on
+    ``loaded_at``, that also notices purged rows and those whose load time is missing or out of order.
+
+    If the log is partitioned by ``day`` and a changed file always gets a new name, pass ``by_file_names``. The
+    checksums then come from the names and footers of the files, and only the touched days are read.
     """
     day = F.col("day") if "day" in log.columns else day_of("created_at")
-    arrived = {_label(value): rows for value, rows in log.groupBy(day).count().collect()}
+    marks = log.select(day.alias("day"), F.xxhash64(F.input_file_name() if by_file_names else "id").alias("mark"))
+    checksums = marks.groupBy("day").agg(F.expr("concat_ws(' ', count(*), bit_xor(mark), sum(mark >> 40))"))
+    arrived = {_label(value): checksum for value, checksum in checksums.collect()}
     with store.updating() as version:
         taken_in = version.notes.get("rows_taken_in", {})
         labels = sorted(label for label in arrived | taken_in if arrived.get(label) != taken_in.get(label))
@@ -50,10 +55,15 @@ def upsert_runs(store: TableStore, runs: DataFrame) -> list[date]:
 
     The run table is laid out by start day. Rows equal to the stored ones are no changes, and a corrected run also
     affects the days on which it used to start and end. The table and its rollup are published together.
+
+    A small table of totals for each start and end day serves the rollup. It also has each day's range of ids, so stored
+    runs are read only from the days that can hold one of the incoming ids.
     """
     incoming = require_unique(runs, ["id"], RUNS).withColumn("day", day_of("debut"))
     with store.updating() as version:
-        stored = version.read_or_empty(RUNS, incoming).join(runs, "id", "left_semi")
+        totals = version.read_or_empty(RUN_TOTALS, _run_totals(incoming))
+        candidates = _days_that_may_hold(totals, runs) if RUNS in version else []
+        stored = version.read_or_empty(RUNS, incoming, candidates).join(runs, "id", "left_semi")
         with cached(diff_by_key(stored, incoming, ["id"])) as changes:
             states = changes.selectExpr("inline(array_compact(array(old, new)))")
             start_days = distinct_days(states, F.col("day"))
@@ -62,17 +72,38 @@ def upsert_runs(store: TableStore, runs: DataFrame) -> list[date]:
             affected = distinct_days(tasks.finished_runs(states), F.explode(F.array("day", day_of("fin"))))
             merged = apply_changes(version.read_or_empty(RUNS, incoming, start_days), changes, ["id"])
             version.replace_days(RUNS, merged, start_days)
-        rollup = daily_runs(version.read(RUNS), affected).select("*", _written_in(version))
+        others = totals.where(~is_one_of_days(F.col("day"), start_days).eqNullSafe(True))
+        version.replace(RUN_TOTALS, others.union(_run_totals(version.read(RUNS, start_days))).hint("rebalance"))
+        rollup = _daily_runs(version.read(RUN_TOTALS), affected).select("*", _written_in(version))
         version.replace_days(DAILY_RUNS, rollup, affected)
     return affected
 
 
-def daily_runs(runs: DataFrame, days: list[date]) -> DataFrame:
+def _run_totals(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(day_of("debut").alias("day"), day_of("fin").alias("end_day")).agg(
+        F.expr("count(*) AS runs"),
+        F.sum(seconds_between("debut", "fin")).alias("seconds"),
+        F.expr("min(id) AS lowest_id"),
+        F.expr("max(id) AS highest_id"),
+    )
+
+
+def _days_that_may_hold(totals: DataFrame, runs: DataFrame) -> list[date | None]:
+    """The stored start days whose range of ids meets that of some start day of ``runs``."""
+    stored = totals.groupBy("day").agg(F.min("lowest_id"), F.max("highest_id")).collect()
+    wanted = runs.groupBy(day_of("debut")).agg(F.min("id"), F.max("id")).collect()
+    return [day for day, low, high in stored if any(low <= last and first <= high for _, first, last in wanted)]
+
+
+def _daily_runs(totals: DataFrame, days: list[date]) -> DataFrame:
     """For the given days, the mean duration of the finished runs that started and the number that ended."""
-    wanted = is_one_of_days(F.col("day"), days)
-    started = tasks.by_start_day(runs).select(day_of("Jour").alias("day"), "mean_seconds").where(wanted)
-    ended = tasks.by_end_day(runs).selectExpr("Date AS day", "runs AS runs_ended").where(wanted)
-    return started.join(ended, "day", "full").fillna(0, ["runs_ended"])
+    return (
+        totals.dropna(subset=["day", "end_day"])
+        .selectExpr("stack(2, day, runs, seconds, 0L, end_day, NULL, NULL, runs) (day, started, seconds, ended)")
+        .where(is_one_of_days(F.col("day"), days))
+        .groupBy("day")
+        .agg(F.expr("double(sum(seconds)) / sum(started) AS mean_seconds"), F.expr("sum(ended) AS runs_ended"))
+    )
 
 
 def _written_in(version: Version) -> Column:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallydeck.dashboard.params import with_param_map
 from tallydeck.functions.clock import day_of
-from tallydeck.operators.calendar import distinct_days
 from tallydeck.operators.keyed import union_all
 from tallydeck.sources.tables import read_export
-from tallydeck.storage.request_table import RequestTable
+from tallydeck.storage.request_table import RequestTable, extent_of
 from tallydeck.storage.scratch import materialized
 
 
@@ -19,7 +18,7 @@ def load_export(table: RequestTable, export_path: str) -> DataFrame:
     The quarantine is written first, so the main write need only avoid its ids and parses no JSON again.
     """
     rows = read_export(table.spark, export_path, "requests_logs").withColumn("day", day_of("created_at"))
-    days = distinct_days(rows, F.col("day"))
+    days = extent_of(rows)
     table.quarantine(rejected_requests(rows), days)
     table.insert(rows, days)
     return _account(rows_read=rows, rejected=table.read_quarantine(days), stored=table.read(days))

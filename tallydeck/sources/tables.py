@@ -1,17 +1,28 @@
 """Readers for the Parquet inputs. All of them apply the declared schema instead of inferring one."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallydeck.session import run_together
 from tallydeck.sources.schemas import SCHEMAS, SchemaError, require_columns
 
+# For each type, a value that a column is very unlikely to hold in every row of a file.
+_STAND_INS = {
+    "string": "'no such column'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.5E300D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '2999-01-02 03:04:05.678901'",
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """The file or folder that holds a table inside a data folder."""
@@ -42,11 +53,15 @@ def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def read_checked_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables of a data folder by :func:`read_checked`, in the order given."""
+    return run_together(spark, [partial(read_checked, spark, table_path(data_dir, table), table) for table in tables])
+
+
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read exported files, failing if any single one of them lacks a declared column or mistypes it.
 
-    Merging the footers finds a mistyped column. One that only some files lack shows as a column without values, so the
-    files that have such a column are checked one by one.
+    Merging the footers finds a mistyped column. One that only some files lack is found by :func:`require_whole_files`.
     """
     rows = read_checked(spark, path, table)
     if len(rows.inputFiles()) > 1:
@@ -57,16 +72,34 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
             if "CANNOT_MERGE_SCHEMAS" not in reason:
                 raise
             raise SchemaError(f"the files of {path} disagree on a column's type: {reason}") from error
-        doubtful = (
-            rows.groupBy(F.col("_metadata.file_path").alias("uri"))
-            .agg(F.least(*[F.count(column) for column in rows.columns]).alias("fewest_values"))
-            .where("fewest_values = 0")
-            .selectExpr("url_decode(replace(uri, '+', '%2B')) AS file")
-        )
-        run_together(spark, [partial(read_checked, spark, row.file, table) for row in doubtful.collect()])
+        require_whole_files(spark, [path], table)
     return rows
 
 
+def require_whole_files(spark: SparkSession, paths: Sequence[str], table: str) -> None:
+    """Raise :class:`SchemaError` if a file with rows lacks a declared column, which would read as nulls.
+
+    The executors scan the files with a default for every column. Spark fills that in only where a column is missing.
+    """
+    stand_ins = {field.name: _STAND_INS[field.dataType.simpleString()] for field in SCHEMAS[table]}
+    defaults = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": stand_ins[f.name]}) for f in SCHEMAS[table]]
+    lacked = [f"IF(every(`{name}` <=> {value}), '{name}', NULL)" for name, value in stand_ins.items()]
+    faults = (
+        spark.read.schema(StructType(defaults))
+        .parquet(*paths)
+        .groupBy("_metadata.file_path")
+        .agg(F.expr(f"concat_ws(', ', {', '.join(lacked)}) AS lacked"))
+        .where("lacked <> ''")
+    )
+    if fault := faults.first():
+        raise SchemaError(f"{unquote(fault.file_path)} is not a {table} table: {fault.lacked} is missing")
+
+
+def literal_paths(uris: Iterable[str]) -> list[str]:
+    """Files as Spark reports them, spelled so that its readers take no character of their names for a pattern."""
+    return sorted(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris)
+
+
 def stream_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream in order of arrival."""
     reader = spark.readStream.schema(SCHEMAS[table])

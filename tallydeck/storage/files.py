@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme and from the top, so that it means the same to any process."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toString()
+
     def path(self, name: str) -> str:
         """The full path of a name."""
         return f"{self.root}/{name}"

@@ -1,14 +1,16 @@
 """The request log at rest: plain Parquet with one folder per day, which any engine can read."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 from datetime import date
 from secrets import randbits
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallydeck.functions.clock import is_one_of_days
+from tallydeck.operators.keyed import narrowed_to
 from tallydeck.sources.schemas import SCHEMAS
 from tallydeck.sources.tables import read_folders
 from tallydeck.storage.files import Folder
@@ -18,18 +20,38 @@ _QUARANTINED = StructType([*_STORED, StructField("reason", StringType())])
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+class IdRange(NamedTuple):
+    """The ids of some requests of one day."""
+
+    lowest: int
+    highest: int
+    rows: int
+
+
+Extent = Mapping[date | None, IdRange]
+
+
+def extent_of(requests: DataFrame) -> Extent:
+    """The days that some requests lie in, by their column ``day``, with the range of their ids on each."""
+    ranges = requests.groupBy("day").agg(F.min("id"), F.max("id"), F.count("*"))
+    return {day: IdRange(*ids) for day, *ids in ranges.collect()}
+
+
 class RequestTable:
     """Requests under ``requests/day=...`` and rejected ones under ``quarantine``, with one writer at a time.
 
     Every id is kept once. Copies of a request share its day, so a write compares ids with the days that it touches and
     no others. That makes any write safe to repeat, even after a stop that left only some of its files.
+
+    Files are sorted by id, so of those days only the pages within the ranges of the new ids are read. The stored ids
+    that are left are filtered by the new ones before any shuffle, unless those are too many to broadcast.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def read(self, days: Sequence[date | None] | None = None) -> DataFrame:
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The stored requests with their ``day``; only the folders of the given days are opened."""
         names = self.folder.names("requests/day=*")
         if days is not None:
@@ -37,22 +59,29 @@ class RequestTable:
         base = self.folder.path("requests")
         return read_folders(self.spark, _STORED, [f"{base}/{name}" for name in names], basePath=base)
 
-    def read_quarantine(self, days: Sequence[date | None] | None = None) -> DataFrame:
+    def read_quarantine(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The rejected requests with their ``day`` and ``reason``."""
         rows = read_folders(self.spark, _QUARANTINED, list(map(self.folder.path, self.folder.names("quarantine"))))
         return rows if days is None else rows.where(is_one_of_days(F.col("day"), days))
 
-    def insert(self, requests: DataFrame, days: Sequence[date | None]) -> None:
-        """Store the requests that are neither stored nor quarantined yet. ``days`` must cover their ``day``."""
-        self._append(self._unseen(requests, days).hint("rebalance", "day"), "requests", ["day"])
+    def insert(self, requests: DataFrame, extent: Extent | None = None) -> None:
+        """Store the requests that are neither stored nor quarantined yet. A known ``extent`` must cover them."""
+        unseen = self._unseen(requests, extent or extent_of(requests))
+        self._append(unseen.hint("rebalance", "day").sortWithinPartitions("day", "id"), "requests", ["day"])
+
+    def quarantine(self, rejected: DataFrame, extent: Extent | None = None) -> None:
+        """Set aside the requests that are neither stored nor quarantined yet. A known ``extent`` must cover them."""
+        self._append(self._unseen(rejected, extent or extent_of(rejected)), "quarantine", None)
 
-    def quarantine(self, rejected: DataFrame, days: Sequence[date | None]) -> None:
-        """Set aside the requests that are neither stored nor quarantined yet. ``days`` must cover their ``day``."""
-        self._append(self._unseen(rejected, days), "quarantine", None)
+    def rival_ids(self, requests: DataFrame, extent: Extent) -> DataFrame:
+        """The stored and quarantined ids that some requests have to be compared with."""
+        ids = self.read(extent).select("id").union(self.read_quarantine(extent).select("id"))
+        in_range = " OR ".join(f"id BETWEEN {day.lowest}L AND {day.highest}L" for day in extent.values())
+        n_requests = sum(day.rows for day in extent.values())
+        return narrowed_to(ids.where(in_range or "false"), requests.select("id"), n_requests)
 
-    def _unseen(self, requests: DataFrame, days: Sequence[date | None]) -> DataFrame:
-        seen = self.read(days).select("id").union(self.read_quarantine(days).select("id"))
-        return requests.dropDuplicates(["id"]).join(seen, "id", "left_anti")
+    def _unseen(self, requests: DataFrame, extent: Extent) -> DataFrame:
+        return requests.dropDuplicates(["id"]).join(self.rival_ids(requests, extent), "id", "left_anti")
 
     def _append(self, rows: DataFrame, name: str, partition_by: list[str] | None) -> None:
         # A killed write leaves finished task output behind, which a later write with the same attempt number would

@@ -6,6 +6,7 @@ is renamed into place::
     root/manifests/0000000002.json
     root/tables/<name>/<write>/                    a whole table, or rows appended to it
     root/tables/<name>/<write>/dt=2025-03-01/      one day of a table that is laid out by day
+    root/tables/<name>/<write>/bucket=7/           one bucket of a table that is laid out by the hash of its key
 
 The manifest also carries the notes of the job (refresh times, the last batch taken in), so progress is recorded in the
 same step as the rows it describes. A job that stops halfway leaves folders that no manifest lists and needs no
@@ -15,14 +16,14 @@ clean-up. Nothing is overwritten or removed, which keeps a reader's DataFrame va
 import json
 import logging
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,12 +75,15 @@ class Version:
         """A table, or only some days of one that is laid out by day."""
         if name not in self:
             raise KeyError(f"{self.folder.root} has no table {name!r}")
-        schema = StructType.fromJson(self.tables[name]["schema"])
         folders = self.folders(name)
         if days is not None:
             wanted = set(days)
             folders = [folder for folder in folders if _day_in(folder) in wanted]
-        return read_folders(self.spark, schema, [self.folder.path(folder) for folder in folders])
+        return self._read(name, folders)
+
+    def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
+        """Some buckets of a table that is laid out by bucket."""
+        return self._read(name, [folder for folder in self.folders(name) if _bucket_in(folder) in buckets])
 
     def read_or_empty(self, name: str, like: DataFrame, days: Iterable[date | None] | None = None) -> DataFrame:
         """As :meth:`read`, but a table that was never written has no rows and the columns of ``like``."""
@@ -90,36 +94,55 @@ class Version:
         if name not in self:
             self._point(name, like, [])
 
+    def drop(self, *names: str) -> None:
+        """Leave tables out of this version. Their files stay until they expire."""
+        for name in names:
+            self.tables.pop(name, None)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._point(name, rows, [self._write(name, rows)])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
-        earlier = self.folders(name)
-        if len(earlier) >= MAX_APPENDED_FOLDERS:
-            self.replace(name, self.read(name).unionByName(rows).hint("rebalance"))
-        else:
-            self._point(name, rows, [*earlier, self._write(name, rows)])
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return them as stored."""
+        written = self._write(name, rows)
+        self._point(name, rows, [*self.folders(name), written])
+        if len(self.folders(name)) > MAX_APPENDED_FOLDERS:
+            self.replace(name, self.read(name).hint("rebalance"))
+        return self._read(name, [written])
+
+    def replace_buckets(self, name: str, rows: DataFrame, bucket: Column, buckets: Collection[int]) -> None:
+        """Make ``rows`` the content of ``buckets``, by their ``bucket``. The other buckets keep their files."""
+        kept = [folder for folder in self.folders(name) if _bucket_in(folder) not in buckets]
+        self._point(name, rows, kept + self._write_parts(name, rows, "bucket", bucket, rebalance=True))
 
-    def replace_days(self, name: str, rows: DataFrame, days: Iterable[date | None]) -> None:
+    def replace_days(self, name: str, rows: DataFrame, days: Iterable[date | None], rebalance: bool = True) -> None:
         """Make ``rows`` the content of the given days, by their column ``day``. The other days keep their files.
 
-        A listed day without rows is left empty.
+        A listed day without rows is left empty. Without ``rebalance``, each partition of the rows writes its own files.
         """
-        replaced, written = set(days), self._write_days(name, rows)
+        replaced, written = set(days), self._write_days(name, rows, rebalance)
         if stray := [folder for folder in written if _day_in(folder) not in replaced]:
             raise ValueError(f"rows of {name} lie outside the days to replace: {stray}")
         self._point(name, rows, [folder for folder in self.folders(name) if _day_in(folder) not in replaced] + written)
 
-    def append_days(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the days that their column ``day`` names, creating the table if need be."""
-        self._point(name, rows, self.folders(name) + self._write_days(name, rows))
+    def append_days(self, name: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Add rows to the days in their column ``day``, creating the table if need be, and return them as stored."""
+        written = self._write_days(name, rows, rebalance)
+        self._point(name, rows, self.folders(name) + written)
+        return self._read(name, written)
 
-    def _write_days(self, name: str, rows: DataFrame) -> list[str]:
-        by_day = rows.withColumn("dt", F.expr(f"coalesce(string(day), '{_UNDATED}')")).hint("rebalance", "dt")
-        target = self._write(name, by_day, "dt")
-        return [f"{target}/{day}" for day in self.folder.names(f"{target}/dt=*")]
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        return read_folders(self.spark, schema, [self.folder.path(folder) for folder in folders])
+
+    def _write_days(self, name: str, rows: DataFrame, rebalance: bool) -> list[str]:
+        return self._write_parts(name, rows, "dt", F.expr(f"coalesce(string(day), '{_UNDATED}')"), rebalance)
+
+    def _write_parts(self, name: str, rows: DataFrame, part: str, label: Column, rebalance: bool) -> list[str]:
+        labelled = rows.withColumn(part, label)
+        target = self._write(name, labelled.hint("rebalance", part) if rebalance else labelled, part)
+        return [f"{target}/{folder}" for folder in self.folder.names(f"{target}/{part}=*")]
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         target = f"tables/{name}/{self.number + 1:010d}-{uuid4().hex[:12]}"
@@ -179,7 +202,7 @@ class TableStore:
         version.number += 1
 
     def create_views(self) -> list[str]:
-        """Make every table of the latest version readable from SQL under its name, and return the names."""
+        """Make every table, as it is now, readable from this session's SQL under its name, and return the names."""
         version = self.latest()
         for name in version.tables:
             version.read(name).createOrReplaceTempView(name)
@@ -195,13 +218,13 @@ class TableStore:
         numbers = [_manifest_number(name) for name in self.folder.names("manifests/*.json")]
         kept = [table for number in numbers[-keep_versions:] for table in self._read_manifest(number)[0].values()]
         used = {folder for table in kept for folder in table["folders"]}
-        partly_used = {folder.partition("/dt=")[0] for folder in used}
+        partly_used = {"/".join(folder.split("/")[:3]) for folder in used}
 
         expired = [_manifest_name(number) for number in numbers[:-keep_versions]]
         for write in self._writes(up_to_version=max(numbers, default=0)):
             if write in partly_used:
-                days = [f"{write}/{day}" for day in self.folder.names(f"{write}/dt=*")]
-                expired += [day for day in days if day not in used]
+                parts = [f"{write}/{part}" for part in self.folder.names(f"{write}/*=*")]
+                expired += [part for part in parts if part not in used]
             else:
                 expired.append(write)
         return [self.folder.path(name) for name in expired]
@@ -229,6 +252,10 @@ def _manifest_number(name: str) -> int:
     return int(name.removesuffix(".json"))
 
 
+def _bucket_in(folder: str) -> int:
+    return int(folder.rpartition("/bucket=")[2])
+
+
 def _day_in(folder: str) -> date | None:
     label = folder.rpartition("/dt=")[2]
     return None if label == _UNDATED else date.fromisoformat(label)

@@ -10,8 +10,10 @@ from tallydeck.streaming.sinks import start
 
 TIMELY_HOURS = 1
 
-# A watermark starts at 1970 and would drop earlier rows unseen, so placeholder times from before then are set aside.
-_IS_TIMELY = f"(abs(loaded_at - created_at) <= INTERVAL {TIMELY_HOURS} HOUR AND year(created_at) >= 1970) IS TRUE"
+_IS_TIMELY = f"(abs(loaded_at - created_at) <= INTERVAL {TIMELY_HOURS} HOUR) IS TRUE"
+
+# A watermark starts at 1970 and would drop earlier rows unseen, so event times are moved until year 1 lies after that.
+_SHIFT = "INTERVAL 800000 DAYS"
 
 
 def close_hours(log: DataFrame, output_dir: str, every: str | None = None) -> list[StreamingQuery]:
@@ -24,13 +26,13 @@ def close_hours(log: DataFrame, output_dir: str, every: str | None = None) -> li
     # Two aggregates stand in for ``dropDuplicates``, which would send all rows of a visitor's hour to one task.
     hours = (
         log.where(f"{_IS_TIMELY} AND hashed_ip IS NOT NULL")
-        .select(to_instant("created_at").alias("created"), "hashed_ip")
+        .select(to_instant(f"created_at + {_SHIFT}").alias("created"), "hashed_ip")
         .withWatermark("created", f"{2 * TIMELY_HOURS} hours")
         .groupBy(F.window("created", "1 hour"), "hashed_ip")
         .count()
         .groupBy("window")
         .agg(F.expr("count(*) AS visitors"))
-        .select(from_instant("window.start").alias("hour"), "visitors")
+        .select((from_instant("window.start") - F.expr(_SHIFT)).alias("hour"), "visitors")
     )
     outputs = {"hours": hours, "untimely": log.where(f"NOT {_IS_TIMELY}")}
     return [

@@ -3,13 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydeck.functions.clock import day_of
-from tallydeck.operators.calendar import distinct_days
 from tallydeck.plans.enrichment import AnswerSource, enrich
 from tallydeck.plans.partials import add_rows
+from tallydeck.session import cached
 from tallydeck.storage.request_table import RequestTable
 from tallydeck.storage.store import TableStore
 from tallydeck.streaming.sinks import into_store, start
@@ -19,7 +18,8 @@ def land_requests(log: DataFrame, table: RequestTable, every: str | None = None)
     """Store every request exactly once, however late it or a copy of it comes, undated ones included."""
 
     def take(batch: DataFrame, _number: int) -> None:
-        table.insert(batch, distinct_days(batch, F.col("day")))
+        with cached(batch):
+            table.insert(batch)
 
     writer = log.withColumn("day", day_of("created_at")).writeStream.foreachBatch(take)
     return start(writer, table.folder.path("checkpoint"), every)

@@ -23,6 +23,8 @@ ERROR_ALERTS = "error_alerts"
 LATEST_REFRESHES = "latest_refreshes"
 HEADLINE = "headline"
 
+FEED_BUCKETS = 32
+
 # Every state partition writes files in every batch, and the state of a series is a few rows per hour at any volume.
 _SERIES_STATE_PARTITIONS = 4
 
@@ -59,9 +61,11 @@ def keep_error_alerts(
     return _keep_series(periods, store, ERROR_ALERTS, ["period_start"], every, keep=alerting)
 
 
-def keep_latest_refreshes(times: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def keep_latest_refreshes(
+    times: DataFrame, store: TableStore, every: str | None = None, buckets: int = FEED_BUCKETS
+) -> StreamingQuery:
     """Keep each feed's latest refresh time. An older record that comes late never moves it back."""
-    return upsert_into(latest_refreshes(times), store, LATEST_REFRESHES, ["feed_name"], every)
+    return upsert_into(latest_refreshes(times), store, LATEST_REFRESHES, ["feed_name"], every, buckets=buckets)
 
 
 def keep_headline(log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydeck.operators.keyed import upsert
@@ -51,13 +52,27 @@ def into_store(
 
 
 def upsert_into(
-    totals: DataFrame, store: TableStore, name: str, keys: Sequence[str], every: str | None, keep: str = "true"
+    totals: DataFrame,
+    store: TableStore,
+    name: str,
+    keys: Sequence[str],
+    every: str | None,
+    keep: str = "true",
+    buckets: int = 1,
 ) -> StreamingQuery:
-    """Keep a stored table equal to the rows of a streaming aggregate that meet the SQL condition ``keep``."""
+    """Keep a stored table equal to the rows of a streaming aggregate that meet the SQL condition ``keep``.
+
+    The table is laid out by the hash of its keys, in as many ``buckets`` as it was created with. A batch rewrites only
+    the buckets of the keys that it changes.
+    """
 
     def apply(version: Version, changed: DataFrame) -> None:
-        version.replace(name, upsert(version.read(name), changed, keys).where(keep).hint("rebalance"))
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(version.notes[f"buckets:{name}"]))
+        if touched := {number for (number,) in changed.select(bucket).distinct().collect()}:
+            rows = upsert(version.read_buckets(name, touched), changed, keys).where(keep)
+            version.replace_buckets(name, rows, bucket, touched)
 
     with store.updating() as version:
         version.declare(name, totals)
+        version.notes.setdefault(f"buckets:{name}", buckets)
     return into_store(totals, store, name, apply, every, is_aggregate=True)

@@ -1,4 +1,9 @@
-"""Table stores whose jobs die at the worst moments."""
+"""Table stores whose jobs die at the worst moments, and files that a job must not touch."""
+
+import os
+from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 from tallydeck.storage.store import TableStore
 
@@ -16,3 +21,22 @@ class StopsAfterPublishing(TableStore):
     def publish(self, version):
         super().publish(version)
         raise Stopped
+
+
+@contextmanager
+def unreadable(*frames):
+    """Spoil the files behind some frames for a block, keeping their sizes and times, so that reading one fails."""
+    files = [Path(unquote(urlsplit(uri).path)) for frame in frames for uri in frame.inputFiles()]
+    assert files
+    originals = {file: (file.read_bytes(), file.stat()) for file in files}
+
+    def fill(spoil):
+        for file, (content, stat) in originals.items():
+            file.write_bytes(bytes(len(content)) if spoil else content)
+            os.utime(file, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+
+    fill(spoil=True)
+    try:
+        yield
+    finally:
+        fill(spoil=False)

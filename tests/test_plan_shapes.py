@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallydeck.cli import REPORTS
 from tallydeck.dashboard import series
 from tallydeck.functions.clock import day_of
+from tallydeck.insights import crawler
 from tallydeck.operators.keyed import look_up
 from tallydeck.plans import refresh
 from tallydeck.plans.catalogue import DEFAULT_INTERVALS, RollupSources
 from tallydeck.session import cached, temporary_settings
 from tallydeck.sources.tables import read_tables
-from tallydeck.storage.request_table import RequestTable
+from tallydeck.storage.request_table import RequestTable, extent_of
 from tests.samples import at, log_frame, request
 
 READ_ONLY_REPORTS = [name for name, report in REPORTS.items() if ".plans." not in report.__module__]
@@ -28,6 +29,17 @@ def plan_of(capsys):
     return explain
 
 
+def counting_reads(rows):
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
 @pytest.mark.parametrize("name", READ_ONLY_REPORTS)
 def test_no_report_pairs_all_rows_or_calls_python_row_by_row(spark, awkward_dir, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(REPORTS[name](spark, awkward_dir)))
@@ -41,6 +53,7 @@ def test_no_report_pairs_all_rows_or_calls_python_row_by_row(spark, awkward_dir,
         ("requests_by_method", "method:string,ratelimit_limit:int"),
         ("traffic_kpis", "hashed_ip:string,path:string,key:string,ratelimit_limit:int"),
         ("top_params", "params:string"),
+        ("approx_heavy_hitters", "hashed_ip:string,path:string,params:string"),
         ("forecast_hourly_requests", "created_at:timestamp_ntz"),
     ],
 )
@@ -66,7 +79,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, plan_of, name)
 
 def test_the_last_day_of_the_request_table_is_read_from_two_folders(spark, plan_of, tmp_path):
     table = RequestTable(spark, str(tmp_path))
-    table.insert(log_frame(spark, [request()]).withColumn("day", day_of("created_at")), [at("2025-03-01").date()])
+    table.insert(log_frame(spark, [request()]).withColumn("day", day_of("created_at")))
     recent = series.last_24_hours(table.read(), at("2025-03-02 08:00"))
     assert re.search("PartitionFilters: .*>= 2025-03-01.*<= 2025-03-02", plan_of(recent))
     assert recent.count() == 1
@@ -88,20 +101,31 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, plan_of):
 
 @pytest.mark.parametrize(("longest_interval", "scans"), [(5, 2), (30, 5)])
 def test_a_refresh_scans_the_log_a_few_times_for_all_its_rollups(spark, awkward_dir, tmp_path, longest_interval, scans):
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
     log, runs, buckets = read_tables(spark, awkward_dir, "requests_logs", "tache", "rate_buckets")
-    sources = RollupSources.from_log(log.mapInArrow(counted, log.schema), runs, buckets)
+    watched, rows_read = counting_reads(log)
+    sources = RollupSources.from_log(watched, runs, buckets)
     intervals = {name: minutes for name, minutes in DEFAULT_INTERVALS.items() if minutes <= longest_interval}
     refresh.refresh_due(refresh.open_rollup_store(spark, str(tmp_path)), sources, at("2025-03-31"), intervals)
     assert rows_read.value == scans * log.count()
 
 
+def test_the_traffic_of_runs_takes_two_scans_of_the_log(spark, awkward_dir):
+    log, runs = read_tables(spark, awkward_dir, "requests_logs", "tache")
+    watched, rows_read = counting_reads(log)
+    crawler.run_traffic(runs, watched).collect()
+    assert rows_read.value == 2 * log.count()
+
+
+def test_a_small_batch_meets_only_its_own_ids_in_the_request_table(spark, plan_of, tmp_path):
+    table, rows = RequestTable(spark, str(tmp_path)), [request() for _ in range(50)]
+    table.insert(log_frame(spark, rows).withColumn("day", day_of("created_at")))
+    batch = log_frame(spark, [rows[10], request()]).withColumn("day", day_of("created_at"))
+    rivals = table.rival_ids(batch, extent_of(batch))
+    assert rivals.collect() == [(rows[10]["id"],)]
+    assert f"GreaterThanOrEqual(id,{rows[10]['id']})" in (plan := plan_of(rivals))
+    assert "hashpartitioning" not in plan
+
+
 def test_a_small_cached_aggregate_is_one_partition_and_the_session_is_left_as_it_was(spark):
     setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
     before = spark.conf.get(setting)

@@ -84,6 +84,17 @@ def test_latest_refreshes_end_equal_to_the_batch_result(spark, store, run_with_s
     assert_rows(store.read(rollups.LATEST_REFRESHES), expected)
 
 
+def test_one_refresh_record_rewrites_only_the_bucket_of_its_feed(store, arrive):
+    records = [{"feed_name": f"feed_{number}", "refreshed_at": at("2025-03-30 06:00")} for number in range(40)]
+    rollups.keep_latest_refreshes(arrive("feed_times", records), store, buckets=4).awaitTermination()
+    before = set(store.read(rollups.LATEST_REFRESHES).inputFiles())
+    later = records[0] | {"refreshed_at": at("2025-03-30 06:05")}
+    rollups.keep_latest_refreshes(arrive("feed_times", [later]), store, buckets=9).awaitTermination()
+    table = store.read(rollups.LATEST_REFRESHES)
+    assert (len(before), len(before & set(table.inputFiles()))) == (4, 3)
+    assert_rows(table, [tuple(record.values()) for record in (later, *records[1:])])
+
+
 def test_partials_end_equal_to_the_batch_result(spark, store, run_with_stops):
     run_with_stops(intake.keep_partials, "requests_logs", LOG)
     for name, summary in SUMMARIES.items():
@@ -147,16 +158,25 @@ def test_an_hour_is_emitted_once_it_closes_and_untimely_rows_are_set_aside(spark
     assert_rows(closed_after(first, first, request("2025-03-30 02:10", hashed_ip=None)), [])
     assert_rows(closed_after(request("2025-03-30 04:59:59.999999", loaded_at=at("2025-03-30 03:59:59.999999"))), [])
     late = request("2025-03-30 02:30", hashed_ip="late", loaded_at=at("2025-03-30 04:00"))
-    untimely = [late, request(None), request("0001-01-01")]
+    untimely = [late, request(None), request("0001-01-01", loaded_at=at("2025-03-30 04:00"))]
     just_in_time = request("2025-03-30 02:59:59.999999", hashed_ip="b", loaded_at=at("2025-03-30 03:59:59.999999"))
     assert_rows(closed_after(just_in_time, *untimely, request("2025-03-30 05:00")), [(at("2025-03-30 02:00"), 2)])
     assert_rows(closed_hours.read_untimely(spark, output), log_frame(spark, untimely))
 
 
+def test_hours_before_1970_close_like_any_other(spark, arrive, tmp_path):
+    times = ["0001-01-01 00:00", "1969-12-31 23:59", "2025-03-30 02:30", "9999-12-31 23:00"]
+    for query in closed_hours.close_hours(arrive("requests_logs", *[[request(time)] for time in times]), str(tmp_path)):
+        query.awaitTermination()
+    hours = closed_hours.read_closed_hours(spark, str(tmp_path)).selectExpr("string(hour)", "visitors")
+    assert_rows(hours, [(f"{time[:13]}:00:00", 1) for time in times[:3]])
+    assert closed_hours.read_untimely(spark, str(tmp_path)).isEmpty()
+
+
 def test_requests_land_once_though_copies_come_later_and_a_batch_is_replayed(spark, arrive, tmp_path):
     class StopsAfterInserting(RequestTable):
-        def insert(self, requests, days):
-            super().insert(requests, days)
+        def insert(self, requests):
+            super().insert(requests)
             raise Stopped
 
     root, stream = str(tmp_path / "table"), arrive("requests_logs", LOG[:900], LOG[600:])
