@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http import HTTPStatus
-from http.client import HTTPException
 from time import sleep
 from urllib import request
 from urllib.error import HTTPError
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 
 logger = logging.getLogger(__name__)
 
-# This is the only module that tasks need, so it travels with them and executors need not install the package.
+# Tasks need this module, so it travels with them and executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -49,7 +48,7 @@ class Geocoder:
     def ask(self, city: str) -> str | None:
         """The raw answer about the best match for a city, or ``None`` if no call got one.
 
-        Network failures, throttling and server errors are tried again after growing pauses.
+        Whatever the transport raises, throttling and server errors are tried again after growing pauses.
         """
         url = f"{self.url}{'&' if '?' in self.url else '?'}{urlencode({'q': city, 'limit': 1})}"
         text = None
@@ -58,10 +57,10 @@ class Geocoder:
                 sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
                 status, body = self.transport(url, self.timeout_seconds)
-            except (OSError, HTTPException) as error:
+                text = body.decode(errors="replace")
+            except Exception as error:
                 logger.warning("Call %d about %r failed: %s", attempt + 1, city, error)
                 continue
-            text = body.decode(errors="replace")
             if status != HTTPStatus.TOO_MANY_REQUESTS and status < HTTPStatus.INTERNAL_SERVER_ERROR:
                 break
         return text
