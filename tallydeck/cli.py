@@ -15,12 +15,23 @@ from tallydeck.insights import queries as insight_queries
 from tallydeck.models import queries as model_queries
 from tallydeck.places import queries as place_queries
 from tallydeck.places.cities import DEFAULT_WEBSITE_IDS
-from tallydeck.plans import enrichment, extract, incremental, ingest, partials, refresh, scheduled
+from tallydeck.plans import (
+    enrichment,
+    extract,
+    incremental,
+    ingest,
+    partials,
+    publish,
+    refresh,
+    scheduled,
+    serving,
+    stored_log,
+)
 from tallydeck.plans import queries as job_queries
-from tallydeck.plans.catalogue import DEFAULT_INTERVALS
+from tallydeck.plans.catalogue import DEFAULT_INTERVALS, read_catalogue
 from tallydeck.sources.geocoder import Geocoder
 from tallydeck.sources.jdbc import Database
-from tallydeck.sources.tables import read_export, read_table, stream_files
+from tallydeck.sources.tables import read_checked_tables, read_export, stream_files
 from tallydeck.storage.request_table import RequestTable
 from tallydeck.storage.store import TableStore
 from tallydeck.streaming import closed_hours, intake, rollups
@@ -57,13 +68,15 @@ def _run(args: Namespace) -> None:
     """Refresh the due rollups, then add places for new visitor cities."""
     run_at = args.run_at or _current_minute()
     spark = _spark()
+    if args.database:
+        serving.serve(refresh.open_rollup_store(spark, f"{args.output}/rollups"), args.database)
     report = scheduled.run_once(
         spark,
         args.input,
         args.output,
         run_at,
         args.website_ids,
-        refresh.read_intervals(spark, args.catalogue) if args.catalogue else DEFAULT_INTERVALS,
+        read_catalogue(spark, args.catalogue) if args.catalogue else DEFAULT_INTERVALS,
         Geocoder(args.geocoder_url) if args.geocoder_url else None,
         args.partials,
     )
@@ -94,18 +107,24 @@ def _report(args: Namespace) -> None:
 
 def _sql(args: Namespace) -> None:
     """Run a SQL query on the published tables of a store."""
-    spark = _spark()
+    spark = _spark().newSession()
     TableStore(spark, args.store).create_views()
     _show(spark.sql(args.query))
 
 
 def _extract(args: Namespace) -> None:
     """Copy the source tables from their two databases into a new data folder."""
-    settings = json.loads(Path(args.databases).read_text(encoding="utf-8"))
-    service, analytics = Database(**settings["service"]), Database(**settings["analytics"])
+    service, analytics = _database(args.databases, "service"), _database(args.databases, "analytics")
     _show(extract.extract_sources(_spark(), service, analytics, args.website_ids, args.output))
 
 
+def _publish(args: Namespace) -> None:
+    """Deliver the stored rollups and the new places to the service database."""
+    spark = _spark()
+    stored = refresh.open_rollup_store(spark, f"{args.output}/rollups"), TableStore(spark, f"{args.output}/places")
+    _show(publish.publish(_database(args.databases, "service"), *[store.latest() for store in stored]))
+
+
 def _load(args: Namespace) -> None:
     """Load exported log files into the request table, each request once."""
     _show(ingest.load_export(RequestTable(_spark(), args.table), args.export).orderBy("day"))
@@ -115,13 +134,29 @@ def _take_in(args: Namespace) -> None:
     """Merge a numbered delivery of log files into the daily partial results."""
     spark = _spark()
     log = read_export(spark, args.export, "requests_logs")
-    print(json.dumps({"is_new": partials.take_in(TableStore(spark, args.store), args.delivery, log)}))
+    take = stored_log.deliver if args.keep_rows else partials.take_in
+    print(json.dumps({"is_new": take(TableStore(spark, args.store), args.delivery, log)}))
+
+
+def _compact(args: Namespace) -> None:
+    """Merge the small files of the stored log, day by day."""
+    days = stored_log.compact(TableStore(_spark(), args.store), args.rows_per_file)
+    print(json.dumps({"days_rewritten": days}, default=str))
+
+
+def _erase(args: Namespace) -> None:
+    """Erase visitors from the stored log, its partial results and the rollups, and list the paths left to remove."""
+    spark = _spark()
+    visitors = spark.read.parquet(args.visitors)
+    report = stored_log.erase(TableStore(spark, args.store), refresh.open_rollup_store(spark, args.rollups), visitors)
+    print(json.dumps({"days_rewritten": report.days, "obsolete": report.obsolete}, default=str))
 
 
 def _refresh_days(args: Namespace) -> None:
     """Rewrite the days of the hourly rollup for which the request table has new rows."""
     spark = _spark()
-    days = incremental.refresh_touched_days(TableStore(spark, args.store), RequestTable(spark, args.table).read())
+    log = RequestTable(spark, args.table).read()
+    days = incremental.refresh_touched_days(TableStore(spark, args.store), log, by_file_names=True)
     print(json.dumps({"days_rewritten": days}, default=str))
 
 
@@ -146,11 +181,11 @@ def _stream(args: Namespace) -> None:
     elif args.job == "places":
         if not args.input:
             raise SystemExit("the places stream needs --input")
-        store = enrichment.open_place_store(spark, args.output, read_table(spark, args.input, "geo_data"))
+        store = enrichment.open_place_store(spark, args.output, *read_checked_tables(spark, args.input, "geo_data"))
         if args.geocoder_url:
             answers = enrichment.live_answers(TableStore(spark, f"{args.output}/answers"), Geocoder(args.geocoder_url))
         else:
-            answers = enrichment.recorded_answers(read_table(spark, args.input, "geocoder_responses"))
+            answers = enrichment.recorded_answers(*read_checked_tables(spark, args.input, "geocoder_responses"))
         queries = [intake.keep_places(arriving("web_sessions"), store, answers, args.website_ids, args.every)]
     else:
         table, keep = _STORE_STREAMS[args.job]
@@ -185,9 +220,10 @@ def _parser() -> ArgumentParser:
     option = command(_run, input=data_folder, output="the folder that keeps the rollups and places between runs")
     option("--run-at", type=_utc_time, help="the time of this run (default: the current minute, in UTC)")
     option("--website-ids", **websites)
-    option("--catalogue", metavar="PATH", help="a JSON object from rollup names to refresh intervals in minutes")
+    option("--catalogue", metavar="PATH", help="a JSON file with the intervals of rollups and any of your own")
+    option("--database", help="show the rollups as views in this database of the catalog, from now on")
     option("--geocoder-url", help=geocoder)
-    option("--partials", metavar="PATH", help="refresh from the daily partial results here instead of the log")
+    option("--partials", metavar="PATH", help="refresh from daily partial results that another job keeps here")
 
     command(_list)
     option = command(_report, input=data_folder)
@@ -202,9 +238,14 @@ def _parser() -> ArgumentParser:
     command(_sql, store=store)("query")
     option = command(_extract, databases="a JSON file with the settings of both databases", output="a new data folder")
     option("--website-ids", **websites)
+    command(_publish, databases="a JSON file with the service database's settings", output="the output folder of run")
     command(_load, export="the Parquet files to load", table="the folder of the request table")
     option = command(_take_in, export="the Parquet files of the delivery", store=store)
     option("--delivery", type=int, required=True, help="the number of the delivery, counted from 1")
+    option("--keep-rows", action="store_true", help="also store the rows themselves, for compact and erase")
+    option = command(_compact, store=store)
+    option("--rows-per-file", type=int, default=stored_log.ROWS_PER_FILE, help="a day gets one file for so many rows")
+    command(_erase, store=store, rollups="the folder of the rollups", visitors="Parquet files with a column hashed_ip")
     command(_refresh_days, table="the folder of the request table", store=store)
     command(_upsert_runs, export="Parquet files with new and changed runs", store=store)
 
@@ -231,6 +272,10 @@ def _utc_time(text: str) -> datetime:
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
 
 
+def _database(path: str, name: str) -> Database:
+    return Database(**json.loads(Path(path).read_text(encoding="utf-8"))[name])
+
+
 def _spark() -> SparkSession:
     return SparkSession.builder.appName("tallydeck").getOrCreate()
 

@@ -44,17 +44,14 @@ def hourly_service_board(tallies: DataFrame) -> DataFrame:
 
 
 def hour_of_day_profile(tallies: DataFrame) -> DataFrame:
-    """Metered requests and unique visitors per hour of day.
+    """Metered requests and unique visitors per hour of day."""
+    by_hour = tallies.where("is_metered").groupBy(F.expr("bigint(hour(hour)) AS hour"))
+    return first_hours_of_day(by_hour.agg(*figures("requests", unique_ips="visitors")))
 
-    The panel has 24 slots, so the undated requests show only while some hour of the day has no traffic.
-    """
-    return (
-        tallies.where("is_metered")
-        .groupBy(F.expr("bigint(hour(hour)) AS hour"))
-        .agg(*figures("requests", unique_ips="visitors"))
-        .orderBy(F.asc_nulls_last("hour"))
-        .limit(HOURS_PER_DAY)
-    )
+
+def first_hours_of_day(profile: DataFrame) -> DataFrame:
+    """The panel has 24 slots, so the undated requests show only while some hour of the day has no traffic."""
+    return profile.orderBy(F.asc_nulls_last("hour")).limit(HOURS_PER_DAY)
 
 
 def last_24_hours(log: DataFrame, now: datetime) -> DataFrame:

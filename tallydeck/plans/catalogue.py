@@ -1,20 +1,26 @@
 """The stored rollups that dashboards read: their names, columns and refresh intervals, and what they are cut from.
 
-Related rollups are projections of one panel, and most panels come from one small summary of the log. Refreshing all 37
-takes five scans of a few log columns each; refreshing the five-minute ones takes two.
+Related rollups are projections of one panel, and most panels come from one small summary of the log. Building all 37
+from the log takes five scans of a few columns each. From the daily partial results it reads only small tables.
+
+A catalogue names the rollups to keep fresh. Besides the built-in ones, it can define any number of its own in SQL.
 """
 
+import json
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallydeck.dashboard import headline, params, series, tasks
 from tallydeck.dashboard.tallies import request_tallies
 from tallydeck.functions.clock import day_start
 from tallydeck.functions.requests import WATCHED_STATUSES
-from tallydeck.plans.partials import SUMMARIES
+from tallydeck.plans import distinct_counts
+from tallydeck.plans.partials import SERVICE_SUMMARY
+from tallydeck.storage.files import Folder
 from tallydeck.storage.store import Version
 
 NAME_PREFIX = "v_gf_"
@@ -23,40 +29,55 @@ FINISHED_RUNS_VIEW = f"{NAME_PREFIX}tache_base"
 
 @dataclass(frozen=True)
 class RollupSources:
-    """What the panels read: four views of the request log, the crawler runs and the rate-limit buckets."""
+    """What rollups are made from: a summary of the log, four more views of it on demand, and the source ``tables``."""
 
     traffic: DataFrame
-    clients: DataFrame
-    visitors: DataFrame
-    params: DataFrame
-    runs: DataFrame
-    buckets: DataFrame
+    headline: Callable[[], DataFrame]
+    hourly_visitors: Callable[[], DataFrame]
+    profile: Callable[[], DataFrame]
+    params: Callable[[], DataFrame]
+    tables: Mapping[str, DataFrame]
 
     @classmethod
-    def from_log(cls, log: DataFrame, runs: DataFrame, buckets: DataFrame) -> Self:
+    def from_log(cls, log: DataFrame, tache: DataFrame, rate_buckets: DataFrame, **others: DataFrame) -> Self:
         """Sources that scan the whole log."""
         tallies = request_tallies(log)
-        return cls(SUMMARIES["traffic"].merge(tallies), tallies, tallies, params.param_counts(log), runs, buckets)
+        return cls(
+            SERVICE_SUMMARY.merge(tallies),
+            lambda: headline.traffic_kpis(tallies),
+            lambda: series.hourly_traffic(tallies),
+            lambda: series.hour_of_day_profile(tallies),
+            lambda: params.param_counts(log),
+            {"requests_logs": log, "tache": tache, "rate_buckets": rate_buckets, **others},
+        )
 
     @classmethod
-    def from_partials(cls, partials: Version, runs: DataFrame, buckets: DataFrame) -> Self:
-        """Sources that read stored daily partial results and no log row."""
-        return cls(**{name: partials.read(name) for name in SUMMARIES}, runs=runs, buckets=buckets)
+    def from_partials(cls, partials: Version, **tables: DataFrame) -> Self:
+        """Sources for which the built-in rollups read stored partial results, but no log row and no row per visitor."""
+        traffic, seen_counts = partials.read("traffic"), partials.read(distinct_counts.SEEN_COUNTS)
+        return cls(
+            traffic,
+            lambda: distinct_counts.traffic_kpis(traffic, seen_counts),
+            lambda: partials.read(distinct_counts.HOURLY_VISITORS),
+            lambda: distinct_counts.hour_of_day_profile(traffic, seen_counts),
+            lambda: partials.read("params"),
+            tables,
+        )
 
 
 PANELS: dict[str, Callable[[RollupSources], DataFrame]] = {
-    "traffic": lambda sources: headline.traffic_kpis(sources.clients),
-    "ratelimit": lambda sources: headline.ratelimit_kpis(sources.traffic, sources.buckets),
+    "traffic": lambda sources: sources.headline(),
+    "ratelimit": lambda sources: headline.ratelimit_kpis(sources.traffic, sources.tables["rate_buckets"]),
     "statuses": lambda sources: headline.status_breakdown(sources.traffic),
     "versions": lambda sources: headline.requests_by_api_version(sources.traffic),
     "methods": lambda sources: headline.requests_by_method(sources.traffic),
     "hours": lambda sources: series.hourly_service(sources.traffic),
-    "visitors": lambda sources: series.hourly_traffic(sources.visitors),
-    "profile": lambda sources: series.hour_of_day_profile(sources.visitors),
+    "visitors": lambda sources: sources.hourly_visitors(),
+    "profile": lambda sources: sources.profile(),
     "days": lambda sources: series.daily_status_counts(sources.traffic).withColumn("day", day_start("day")),
-    "params": lambda sources: params.top_params(sources.params),
-    "run_starts": lambda sources: tasks.by_start_day(sources.runs),
-    "run_ends": lambda sources: tasks.by_end_day(sources.runs),
+    "params": lambda sources: params.top_params(sources.params()),
+    "run_starts": lambda sources: tasks.by_start_day(sources.tables["tache"]),
+    "run_ends": lambda sources: tasks.by_end_day(sources.tables["tache"]),
 }
 
 
@@ -80,6 +101,50 @@ class Rollup:
         return rows.selectExpr(*[f"`{source}` AS `{name}`" for name, source in self.columns.items()])
 
 
+@dataclass(frozen=True)
+class UserRollup:
+    """A rollup that a catalogue defines: any Spark SQL query over the source tables, and its unique ``key`` column."""
+
+    sql: str
+    key: str
+    interval_minutes: int
+
+    def reads(self, table: str) -> bool:
+        """Whether the query mentions a table."""
+        return re.search(rf"\b{table}\b", self.sql, re.IGNORECASE) is not None
+
+    def rows(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The result of the query. The tables are bound inside it, so the session's own names are left alone."""
+        used = {name: rows for name, rows in tables.items() if self.reads(name)}
+        query = f"SELECT * FROM ({self.sql.strip().removesuffix(';')}\n)"
+        if not used:
+            return spark.sql(query)
+        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+        return spark.sql(f"WITH {bindings} {query.replace('{', '{{').replace('}', '}}')}", **used)
+
+
+# For each name, the interval in minutes of a built-in rollup, or a definition of one's own.
+Catalogue = Mapping[str, int | UserRollup]
+
+
+def read_catalogue(spark: SparkSession, path: str) -> Catalogue:
+    """A JSON object from rollup names to minutes, or to objects with ``sql``, ``key`` and ``interval_minutes``."""
+    folder, slash, file = str(path).rpartition("/")
+    entries = json.loads(Folder(spark, folder + slash or ".").read_text(file))
+    if not isinstance(entries, dict):
+        raise ValueError(f"{path} must hold a JSON object")
+    catalogue = {}
+    for name, entry in entries.items():
+        match entry:
+            case int(minutes):
+                catalogue[name] = minutes
+            case {"sql": str(sql), "key": str(key), "interval_minutes": int(minutes)}:
+                catalogue[name] = UserRollup(sql, key, minutes)
+            case _:
+                raise ValueError(f"{name!r} in {path} needs whole minutes, or sql, key and interval_minutes")
+    return catalogue
+
+
 def _figure(panel: str, source: str, label: str = "Total") -> Rollup:
     return Rollup(panel, 5, {"id": "id", label: source})
 
@@ -123,4 +188,5 @@ _ROLLUPS = {
 }
 
 ROLLUPS = {NAME_PREFIX + name: rollup for name, rollup in _ROLLUPS.items()}
+LOG_ROLLUPS = tuple(name for name in ROLLUPS if not name.startswith((f"{NAME_PREFIX}tache", f"{NAME_PREFIX}bucket")))
 DEFAULT_INTERVALS = {name: rollup.interval_minutes for name, rollup in ROLLUPS.items()}

@@ -1,0 +1,69 @@
+"""Keeping the daily partial results equal to a folder of log files, by reading only the files that are new.
+
+The store lists each file that it has taken in, with its size, its modification time and the days that it has rows of.
+If one is purged or rewritten, those days are summed up again from the files that have rows of them now.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallydeck.functions.clock import day_of, is_one_of_days
+from tallydeck.operators.calendar import distinct_days
+from tallydeck.plans import partials
+from tallydeck.session import run_together
+from tallydeck.sources.tables import literal_paths, read_folders, require_whole_files
+from tallydeck.storage.store import TableStore, Version
+
+FILES = "log_files"
+
+_IDENTITY = ["path", "size", "modified"]
+
+
+def follow_log(store: TableStore, log: DataFrame) -> Version:
+    """Bring the partial results up to date with a plain scan of log files, and return them as published."""
+    with store.updating() as version:
+        if FILES in version:
+            _take_changes(version, log)
+        else:
+            _take_in(version, log)
+    return version
+
+
+def _take_in(version: Version, log: DataFrame) -> None:
+    files = log.select(*_identity(), day_of("created_at").alias("day")).distinct()
+    run_together(version.spark, [lambda: partials.add_rows(version, log), lambda: version.append(FILES, files)])
+
+
+def _take_changes(version: Version, log: DataFrame) -> None:
+    spark, known = version.spark, version.read(FILES)
+    present = known.select(_IDENTITY).limit(0)
+    if files := literal_paths(log.inputFiles()):
+        present = spark.read.load(files, "binaryFile").select(*_identity())
+    changes = (
+        present.withColumn("is_present", F.lit(True))
+        .join(known.select(_IDENTITY).withColumn("is_known", F.lit(True)), _IDENTITY, "full")
+        .where("is_present IS NULL OR is_known IS NULL")
+        .selectExpr("IF(is_present, path, NULL) AS path")
+    )
+    # A null among the changed paths stands for all the files that are gone.
+    changed = {row.path for row in changes.distinct().collect()}
+    if None in changed:
+        remaining = known.join(present, _IDENTITY, "semi")
+        _sum_up_again(version, log, remaining, distinct_days(known.join(present, _IDENTITY, "anti"), F.col("day")))
+        version.replace(FILES, remaining)
+    if new := literal_paths(changed - {None}):
+        require_whole_files(spark, new, "requests_logs")
+        _take_in(version, read_folders(spark, log.schema, new))
+
+
+def _sum_up_again(version: Version, log: DataFrame, files: DataFrame, days: list[date | None]) -> None:
+    paths = files.where(is_one_of_days(F.col("day"), days)).select("path").distinct()
+    rows = read_folders(version.spark, log.schema, literal_paths(row.path for row in paths.collect()))
+    partials.replace_days(version, rows.where(is_one_of_days(day_of("created_at"), days)), days)
+
+
+def _identity() -> list[Column]:
+    fields = ("file_path", "file_size", "file_modification_time")
+    return [F.col(f"_metadata.{field}").alias(name) for field, name in zip(fields, _IDENTITY, strict=True)]

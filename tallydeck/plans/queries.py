@@ -8,15 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydeck.dashboard.tallies import read_tallies
+from tallydeck.dashboard.tallies import request_tallies
 from tallydeck.insights.sketches import daily_sketches, period_estimates
 from tallydeck.operators.keyed import row_counts
 from tallydeck.places import responses
 from tallydeck.places.cities import DEFAULT_WEBSITE_IDS
-from tallydeck.places.queries import extract_places
-from tallydeck.plans import enrichment, ingest, refresh, scheduled
+from tallydeck.plans import enrichment, ingest, refresh, scheduled, serving
 from tallydeck.plans.catalogue import ROLLUPS, RollupSources
-from tallydeck.sources.tables import read_table, read_tables, records_frame, table_path
+from tallydeck.sources.tables import read_checked_tables, records_frame, table_path
 from tallydeck.storage.request_table import RequestTable
 from tallydeck.storage.scratch import materialized, scratch_folder
 from tallydeck.storage.store import TableStore
@@ -40,11 +39,13 @@ def scheduled_run(
 
 def build_all_rollups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the stored rollups that do not exist yet, make all 37 readable by name, and count the rows of each."""
-    log, runs, buckets = read_tables(spark, data_dir, "requests_logs", "tache", "rate_buckets")
+    log, runs, buckets = read_checked_tables(spark, data_dir, "requests_logs", "tache", "rate_buckets")
     store = refresh.open_rollup_store(spark, output_dir or scratch_folder(spark, "rollups"))
     refresh.create_missing(store, RollupSources.from_log(log, runs, buckets))
-    refresh.create_views(store, runs)
-    return row_counts({name: spark.table(name) for name in ROLLUPS}, "rollup_name")
+    serving.serve(store)
+    serving.serve_finished_runs(spark, table_path(data_dir, "tache"))
+    version = store.latest()
+    return row_counts({name: version.read(name) for name in ROLLUPS}, "rollup_name")
 
 
 def load_request_log_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def enrich_new_places(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, website_ids: str = DEFAULT_WEBSITE_IDS
 ) -> DataFrame:
     """Store a place for each visitor city that has none, and return the place table with the additions marked."""
-    sessions, known, recorded = read_tables(spark, data_dir, "web_sessions", "geo_data", "geocoder_responses")
+    sessions, known, recorded = read_checked_tables(spark, data_dir, "web_sessions", "geo_data", "geocoder_responses")
     store = enrichment.open_place_store(spark, output_dir or scratch_folder(spark, "places"), known)
     with store.updating() as version:
         enrichment.enrich(version, sessions, enrichment.recorded_answers(recorded), website_ids)
@@ -67,15 +68,15 @@ def enrich_new_places(
 
 def insert_absent_places(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all recorded geocoder hits into the place table, and report what became of each."""
-    known = read_table(spark, data_dir, "geo_data")
+    known, recorded = read_checked_tables(spark, data_dir, "geo_data", "geocoder_responses")
     store = enrichment.open_place_store(spark, output_dir or scratch_folder(spark, "places"), known)
-    return enrichment.merge_hits(store, materialized(extract_places(spark, data_dir), "hits"))
+    return enrichment.merge_hits(store, materialized(responses.hits(responses.classify(recorded)), "hits"))
 
 
 def rejected_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the broken geocoder answers with their raw bodies, and list them with their reasons."""
     store = TableStore(spark, output_dir or scratch_folder(spark, "places"))
-    classified = responses.classify(read_table(spark, data_dir, "geocoder_responses"))
+    classified = responses.classify(*read_checked_tables(spark, data_dir, "geocoder_responses"))
     with store.updating() as version:
         enrichment.set_aside(version, responses.broken(classified))
     return store.read(enrichment.REJECTED).select("response_id", "city", "reason")
@@ -84,6 +85,7 @@ def rejected_responses(spark: SparkSession, data_dir: str, output_dir: str | Non
 def approx_distinct_from_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store small daily sketches, and estimate from them the visitors and API keys of days, weeks and all time."""
     store = TableStore(spark, output_dir or scratch_folder(spark, "sketches"))
+    tallies = request_tallies(*read_checked_tables(spark, data_dir, "requests_logs"))
     with store.updating() as version:
-        version.replace("daily_sketches", daily_sketches(read_tallies(spark, data_dir)))
+        version.replace("daily_sketches", daily_sketches(tallies))
     return period_estimates(store.read("daily_sketches"))

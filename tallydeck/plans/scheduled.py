@@ -1,18 +1,17 @@
 """The job that a scheduler starts every few minutes: refresh the due rollups, then add places for new cities."""
 
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tallydeck.plans.catalogue import DEFAULT_INTERVALS, RollupSources
+from tallydeck.plans.catalogue import DEFAULT_INTERVALS, Catalogue, RollupSources, UserRollup
 from tallydeck.plans.enrichment import EnrichmentReport, enrich, live_answers, open_place_store, recorded_answers
+from tallydeck.plans.log_files import follow_log
 from tallydeck.plans.refresh import RefreshReport, open_rollup_store, refresh_due
-from tallydeck.session import run_together
 from tallydeck.sources.geocoder import Geocoder
-from tallydeck.sources.tables import read_checked, table_path
+from tallydeck.sources.schemas import SCHEMAS
+from tallydeck.sources.tables import read_checked_tables
 from tallydeck.storage.store import TableStore
 
 SUMMARY_SCHEMA = (
@@ -41,28 +40,31 @@ def run_once(
     output_dir: str,
     run_at: datetime,
     website_ids: str,
-    intervals: Mapping[str, int] = DEFAULT_INTERVALS,
+    catalogue: Catalogue = DEFAULT_INTERVALS,
     geocoder: Geocoder | None = None,
     partials_dir: str | None = None,
 ) -> RunReport:
     """Refresh ``output_dir/rollups`` and then enrich ``output_dir/places`` from the tables of ``input_dir``.
 
     A failed refresh fails the run before enrichment starts. With a ``geocoder``, new cities are looked up over HTTP and
-    the answers kept in ``output_dir/answers``; without one they are taken from the table of recorded responses. With
-    ``partials_dir``, the rollups come from the daily partial results there and the log is not read at all.
+    the answers kept in ``output_dir/answers``; without one they are taken from the table of recorded responses.
+
+    A run reads only the log files that are new since the last one. It adds them to the daily partial results in
+    ``output_dir/partials`` and refreshes from those. With ``partials_dir``, another job keeps them there.
     """
     needed = ["tache", "rate_buckets", "web_sessions", "geo_data"]
     needed += ["requests_logs"] if partials_dir is None else []
     needed += ["geocoder_responses"] if geocoder is None else []
-    reads = [partial(read_checked, spark, table_path(input_dir, table), table) for table in needed]
-    tables = dict(zip(needed, run_together(spark, reads), strict=True))
+    own = [rollup for rollup in catalogue.values() if isinstance(rollup, UserRollup)]
+    needed += [table for table in SCHEMAS if table not in needed and any(rollup.reads(table) for rollup in own)]
+    tables = dict(zip(needed, read_checked_tables(spark, input_dir, *needed), strict=True))
 
     if partials_dir is None:
-        sources = RollupSources.from_log(tables["requests_logs"], tables["tache"], tables["rate_buckets"])
+        partials = follow_log(TableStore(spark, f"{output_dir}/partials"), tables["requests_logs"])
     else:
         partials = TableStore(spark, partials_dir).latest()
-        sources = RollupSources.from_partials(partials, tables["tache"], tables["rate_buckets"])
-    refresh = refresh_due(open_rollup_store(spark, f"{output_dir}/rollups"), sources, run_at, intervals)
+    sources = RollupSources.from_partials(partials, **tables)
+    refresh = refresh_due(open_rollup_store(spark, f"{output_dir}/rollups"), sources, run_at, catalogue)
 
     if geocoder is None:
         answers = recorded_answers(tables["geocoder_responses"])

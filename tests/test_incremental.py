@@ -12,7 +12,7 @@ from tallydeck.storage.request_table import RequestTable
 from tallydeck.storage.store import TableStore
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import at, frame, log_frame, request, run
-from tests.stops import Stopped, StopsBeforePublishing
+from tests.stops import Stopped, StopsBeforePublishing, unreadable
 
 FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
 
@@ -53,11 +53,17 @@ def test_a_purged_day_leaves_the_rollup(store):
     assert_rows(store.read(incremental.HOURLY_ROLLUP).select("day"), [(SECOND,)])
 
 
+def test_a_day_that_lost_one_row_and_gained_another_is_rewritten(store):
+    kept = request("2025-03-02 10:00")
+    refresh_days(store, [request("2025-03-01 10:00"), kept])
+    assert refresh_days(store, [request("2025-03-01 11:00"), kept]) == [FIRST]
+
+
 def test_the_rollup_follows_the_request_table(spark, store, tmp_path):
     table = RequestTable(spark, str(tmp_path / "table"))
     for day in (FIRST, SECOND):
-        table.insert(log_frame(spark, [request(f"{day} 10:00")]).withColumn("day", day_of("created_at")), [day])
-        assert incremental.refresh_touched_days(store, table.read()) == [day]
+        table.insert(log_frame(spark, [request(f"{day} 10:00")]).withColumn("day", day_of("created_at")))
+        assert incremental.refresh_touched_days(store, table.read(), by_file_names=True) == [day]
     assert store.read(incremental.HOURLY_ROLLUP).count() == 2
 
 
@@ -77,6 +83,14 @@ def test_a_corrected_run_leaves_its_old_days_and_an_unfinished_one_affects_none(
     assert_rows(store.read(incremental.DAILY_RUNS), [(SECOND, 90.0, 1, 2), (THIRD, None, 1, 2)])
 
 
+def test_an_upsert_reads_no_run_of_the_days_that_it_leaves_alone(store):
+    overnight, unfinished = run("2025-03-01 23:00", "2025-03-03 01:00"), run("2025-03-03 10:00", None)
+    upsert(store, [overnight, unfinished])
+    with unreadable(store.latest().read(incremental.RUNS, [FIRST])):
+        assert upsert(store, [unfinished | {"fin": at("2025-03-03 10:01")}]) == [THIRD]
+    assert_rows(store.read(incremental.DAILY_RUNS), [(FIRST, 93_600.0, 0, 1), (THIRD, 60.0, 2, 2)])
+
+
 def test_changes_that_hold_an_id_twice_are_refused(store):
     first = run("2025-03-01 10:00", None)
     with pytest.raises(PySparkException, match="duplicate key"):
@@ -89,7 +103,7 @@ def test_every_rollup_from_partials_equals_that_of_the_whole_log(spark, awkward_
     for number, rows in enumerate(deliveries, start=1):
         assert partials.take_in(store, number, rows)
     rollups = refresh.open_rollup_store(spark, str(tmp_path / "rollups"))
-    refresh.create_missing(rollups, RollupSources.from_partials(store.latest(), runs, buckets))
+    refresh.create_missing(rollups, RollupSources.from_partials(store.latest(), tache=runs, rate_buckets=buckets))
     for name in ROLLUPS:
         assert_matches_sql(rollups.read(name), sql.STORED_ROLLUPS_SQL[name], awkward_dir)
 

@@ -1,0 +1,85 @@
+"""The scheduled run follows a folder of log files, and its rollups always equal a build from all of them."""
+
+from datetime import timedelta
+from itertools import count
+
+import pyarrow.parquet as pq
+import pytest
+
+from tallydeck.plans import refresh, scheduled, sql
+from tallydeck.plans.catalogue import ROLLUPS
+from tallydeck.sources.schemas import SchemaError
+from tallydeck.storage.store import TableStore
+from tests.compare import assert_matches_sql
+from tests.samples import arrow_table, at, awkward_tables, request, write_tables
+from tests.stops import unreadable
+
+LOG = awkward_tables(seed=3)["requests_logs"]
+
+
+class Service:
+    """A data folder whose log is a folder of named files, and the scheduled job on it."""
+
+    def __init__(self, spark, root):
+        self.spark, self.root, self.files, self.hours = spark, root, {}, count()
+        self.log = root / "input" / "requests_logs.parquet"
+        write_tables(root / "input")
+        self.log.unlink()
+        self.log.mkdir()
+        self.add("0 first", [])
+
+    def add(self, name, rows):
+        pq.write_table(arrow_table("requests_logs", rows), self.log / f"{name}.parquet")
+        self.files[name] = rows
+
+    def purge(self, name):
+        (self.log / f"{name}.parquet").unlink()
+        del self.files[name]
+
+    def run(self):
+        now = at("2025-04-01") + timedelta(hours=next(self.hours))
+        scheduled.run_once(self.spark, str(self.root / "input"), str(self.root / "output"), now, "site-main")
+
+    def assert_equals_a_full_build(self):
+        whole = write_tables(self.root / "whole", requests_logs=[row for rows in self.files.values() for row in rows])
+        version = refresh.open_rollup_store(self.spark, str(self.root / "output" / "rollups")).latest()
+        for name in ROLLUPS:
+            assert_matches_sql(version.read(name), sql.STORED_ROLLUPS_SQL[name], whole)
+
+
+@pytest.fixture
+def service(spark, tmp_path):
+    return Service(spark, tmp_path)
+
+
+def test_a_small_delivery_reads_no_old_log_file_and_no_visitors_of_other_days(spark, service):
+    service.add("history", LOG)
+    service.run()
+    old = next(row for row in LOG if row["created_at"] and row["hashed_ip"])
+    service.add("late [1]*{a,b}%20+", [old, request(created_at=old["created_at"], hashed_ip="new", key="made-up key")])
+
+    partials = TableStore(spark, str(service.root / "output" / "partials")).latest()
+    other_days = set(partials.folders_per_day("visitors")) - {old["created_at"].date()}
+    history = spark.read.parquet(str(service.log / "history.parquet"))
+    with unreadable(history, partials.read("clients"), partials.read("visitors", other_days)):
+        service.run()
+        service.run()
+    service.assert_equals_a_full_build()
+
+
+def test_purged_and_rewritten_files_leave_the_rollups(service):
+    for name, rows in (("a", LOG[0::3]), ("b", LOG[1::3]), ("c", [request("2020-01-01", hashed_ip="gone")])):
+        service.add(name, rows)
+    service.run()
+    service.purge("c")
+    service.add("b", LOG[1::6])
+    service.add("d", LOG[2::3])
+    service.run()
+    service.assert_equals_a_full_build()
+
+
+def test_a_new_file_that_lacks_a_column_fails_the_run(service):
+    service.run()
+    pq.write_table(arrow_table("requests_logs", [request()]).drop_columns("status"), service.log / "new.parquet")
+    with pytest.raises(SchemaError, match="status is missing"):
+        service.run()

@@ -1,17 +1,27 @@
+import json
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tallydeck.dashboard.sql import FINISHED_TASKS_SQL
-from tallydeck.plans import queries, refresh, scheduled, sql
-from tallydeck.plans.catalogue import DEFAULT_INTERVALS, FINISHED_RUNS_VIEW, PANELS, ROLLUPS, RollupSources
+from tallydeck.plans import queries, refresh, scheduled, serving, sql
+from tallydeck.plans.catalogue import (
+    DEFAULT_INTERVALS,
+    FINISHED_RUNS_VIEW,
+    PANELS,
+    ROLLUPS,
+    RollupSources,
+    UserRollup,
+    read_catalogue,
+)
 from tallydeck.sources.schemas import SchemaError
 from tallydeck.sources.tables import table_path
 from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import at, frame, log_frame, request, write_tables
-from tests.stops import Stopped, StopsBeforePublishing
+from tests.samples import arrow_table, at, frame, log_frame, place, request, write_tables
+from tests.stops import Stopped, StopsAfterPublishing, StopsBeforePublishing
 
 TOTAL, HOURLY = "v_gf_total_requests", "v_gf_hourly_requests"
 INTERVALS = {TOTAL: 5, HOURLY: 15}
@@ -130,7 +140,7 @@ def test_an_unreadable_record_makes_every_rollup_due(store):
 def test_a_catalogue_file_may_hold_bad_names_but_no_unknown_ones(spark, store, tmp_path):
     path = tmp_path / "catalogue.json"
     path.write_text(f'{{"{TOTAL}": 5, "a; b": 5, "{HOURLY}\\n": 5}}')
-    report = run_pass(store, "12:00", 1, refresh.read_intervals(spark, str(path)))
+    report = run_pass(store, "12:00", 1, read_catalogue(spark, str(path)))
     assert report == refresh.RefreshReport([TOTAL], [], ["a; b", f"{HOURLY}\n"])
     with pytest.raises(ValueError, match="no_such_rollup"):
         run_pass(store, "12:00", 1, {"no_such_rollup": 5})
@@ -166,3 +176,70 @@ def test_a_run_refuses_an_input_that_lacks_a_column(spark, tmp_path):
     Path(table_path(folder, "tache")).write_bytes(Path(table_path(folder, "requests_logs")).read_bytes())
     with pytest.raises(SchemaError, match="debut is missing"):
         scheduled.run_once(spark, folder, str(tmp_path / "output"), at("2025-03-01"), "site-main")
+
+
+def test_no_rollup_is_built_from_a_log_that_lacks_a_column(spark, tmp_path):
+    folder = write_tables(tmp_path / "input")
+    log = arrow_table("requests_logs", [request()]).drop_columns("ratelimit_limit")
+    pq.write_table(log, table_path(folder, "requests_logs"))
+    with pytest.raises(SchemaError, match="ratelimit_limit is missing"):
+        queries.build_all_rollups(spark, folder, str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
+def test_another_session_gets_each_finished_refresh_by_name_and_no_stopped_one(spark, store):
+    reader = spark.newSession()
+
+    def total():
+        return reader.sql(f"SELECT Total FROM served.{TOTAL}").first().Total
+
+    run_pass(store, "12:00", 1)
+    serving.serve(store, "served")
+    assert total() == 1
+    run_pass(refresh.open_rollup_store(spark, store.folder.root), "12:05", 2)
+    assert total() == 2
+    for dying in (StopsBeforePublishing, StopsAfterPublishing):
+        with pytest.raises(Stopped):
+            run_pass(dying(spark, store.folder.root), "12:10", 3)
+        assert total() == 2
+    assert run_pass(store, "12:10", 4).refreshed == []
+    assert total() == 3
+
+
+def test_names_belong_to_the_store_that_was_served_last(spark, store, tmp_path):
+    other = refresh.open_rollup_store(spark, str(tmp_path / "other `store`"))
+    for target, requests in ((store, 1), (other, 2)):
+        run_pass(target, "12:00", requests)
+        serving.serve(target, "contested")
+    run_pass(store, "13:00", 3)
+    assert spark.table(f"contested.{TOTAL}").first().Total == 2
+    with pytest.raises(ValueError, match="plain identifier"):
+        serving.serve(store, "a; b")
+
+
+def test_a_catalogue_defines_rollups_of_its_own_beside_the_built_in_ones(spark, tmp_path):
+    query = """WITH coded AS (SELECT * FROM geo_data WHERE country_code RLIKE '^[A-Z]{2}$')
+               SELECT region, count(*) + (SELECT count(*) FROM feed_times) AS n FROM coded GROUP BY region -- all
+            ;"""
+    own = {"sql": query, "key": "region", "interval_minutes": 10}
+    (tmp_path / "catalogue.json").write_text(json.dumps({TOTAL: 5, "regions": own, "not plain": own}))
+    catalogue = read_catalogue(spark, str(tmp_path / "catalogue.json"))
+    data = write_tables(tmp_path / "input", geo_data=[place("A"), place("B"), place("C", country_code="")])
+
+    def run(time):
+        return scheduled.run_once(spark, data, str(tmp_path), at(f"2025-03-01 {time}"), "site-main", catalogue).refresh
+
+    assert run("12:00") == refresh.RefreshReport([TOTAL, "regions"], [], ["not plain"])
+    assert run("12:05") == refresh.RefreshReport([TOTAL], ["regions"], ["not plain"])
+    assert_rows(refresh.open_rollup_store(spark, str(tmp_path / "rollups")).read("regions"), [("R", 2)])
+    assert not spark.catalog.tableExists("geo_data")
+
+
+def test_a_users_rollup_may_repeat_a_null_key_but_no_other(store, tmp_path):
+    run_pass(store, "12:00", 2, {"keys": UserRollup("SELECT key, id FROM requests_logs", "key", 5)})
+    assert store.read("keys").count() == 2
+    with pytest.raises(PySparkException, match="duplicate key in visitors"):
+        run_pass(store, "12:00", 2, {"visitors": UserRollup("SELECT hashed_ip FROM requests_logs", "hashed_ip", 5)})
+    (tmp_path / "catalogue.json").write_text('{"keys": {"sql": "SELECT 1"}}')
+    with pytest.raises(ValueError, match="needs whole minutes"):
+        read_catalogue(store.spark, str(tmp_path / "catalogue.json"))
