@@ -3,24 +3,26 @@
 import io
 import json
 from contextlib import closing
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tallydeck.cli import main
 from tallydeck.places.cities import tracked_sessions
-from tallydeck.plans import enrichment, extract, scheduled
+from tallydeck.plans import enrichment, extract, publish, scheduled
 from tallydeck.sources.geocoder import Geocoder
 from tallydeck.sources.jdbc import Database
 from tallydeck.sources.schemas import SchemaError
 from tallydeck.sources.tables import read_checked, read_table, table_path
 from tallydeck.storage.store import TableStore
 from tests.compare import assert_rows
-from tests.samples import at, hit, session, write_tables
+from tests.samples import at, frame, hit, place, request, response, session, write_tables
+from tests.stops import Stopped, StopsAfterPublishing
 
 URL = "https://geocoder.invalid/api"
 WEBSITES = "site-main,site-app"
@@ -70,6 +72,7 @@ def database(spark, awkward_dir):
         ([TimeoutError(), 429, 200], "body 200"),
         ([500, 503, ConnectionError()], "body 503"),
         ([TimeoutError()] * 3, None),
+        ([KeyError("token"), ValueError(), 200], "body 200"),
     ],
 )
 def test_only_passing_failures_are_tried_again_after_growing_pauses(network, outcomes, answer):
@@ -94,7 +97,7 @@ def test_a_run_asks_once_per_new_city_stores_the_answers_and_goes_on_past_failur
     geocoder = Geocoder(URL, connections=2, attempts=1, transport=transport)
     data = write_tables(tmp_path / "input", web_sessions=[session("Up"), session("Up"), session("Down")])
     for _ in range(2):
-        scheduled.run_once(spark, data, str(tmp_path), at("2025-03-01"), WEBSITES, intervals={}, geocoder=geocoder)
+        scheduled.run_once(spark, data, str(tmp_path), at("2025-03-01"), WEBSITES, catalogue={}, geocoder=geocoder)
 
     assert sorted(journal.read_text().split()) == ["Down", "Down", "Up"]
     answers = TableStore(spark, str(tmp_path / "answers")).read(enrichment.ANSWERS)
@@ -103,6 +106,23 @@ def test_a_run_asks_once_per_new_city_stores_the_answers_and_goes_on_past_failur
     assert_rows(TableStore(spark, str(tmp_path / "places")).read(enrichment.PLACES), [("Up", "FR", "R", 48.5, 2.5)])
 
 
+def test_a_stopped_fetch_asks_only_the_remaining_cities(spark, tmp_path):
+    journal, root = tmp_path / "calls.txt", str(tmp_path / "answers")
+
+    def transport(url, _timeout_seconds):
+        with journal.open("a") as calls:
+            calls.write(f"{url}\n")
+        return 200, b"{}"
+
+    geocoder, cities = Geocoder(URL, connections=1, transport=transport), spark.range(12).selectExpr("string(id) city")
+    with pytest.raises(Stopped):
+        enrichment.fetch_answers(StopsAfterPublishing(spark, root), geocoder, cities, cities_per_slice=4)
+    assert 0 < len(journal.read_text().split()) < 12
+    answers = enrichment.fetch_answers(TableStore(spark, root), geocoder, cities, cities_per_slice=4)
+    assert_rows(answers.select("city"), cities)
+    assert len(journal.read_text().split()) == 12
+
+
 def test_extraction_copies_every_row_exactly_and_only_the_tracked_sessions(spark, awkward_dir, database, tmp_path):
     counts = dict(extract.extract_sources(spark, database, database, WEBSITES, str(tmp_path)).collect())
     expected = {table: read_table(spark, awkward_dir, table) for table in counts}
@@ -132,3 +152,38 @@ def test_reads_are_split_and_filters_reach_the_database(spark, database, capsys)
 def test_a_database_table_without_a_declared_column_is_refused(spark, database):
     with pytest.raises(SchemaError, match="lacks bucket_id"):
         Database(database.url, table_names={"rate_buckets": "requests_logs"}).read(spark, "rate_buckets", "bucket_id")
+
+
+def test_extreme_values_in_the_split_column_do_not_undo_the_split(spark, database):
+    places = frame(spark, "geo_data", [place(str(value), longitude=value) for value in (-1.7e308, -4.0, 8.0, 1.7e308)])
+    places.write.jdbc(database.url, "extreme_places")
+    found = replace(database, table_names={"geo_data": "extreme_places"}).read(spark, "geo_data", "longitude")
+    assert found.rdd.getNumPartitions() == 3
+    assert_rows(found, places)
+
+
+def test_publishing_replaces_rollups_and_inserts_only_absent_places(spark, database, tmp_path):
+    service = Database(database.url, table_names={"geo_data": "served_places"})
+    theirs = frame(spark, "geo_data", [place("Theirs", latitude=1.0)])
+    theirs.write.option("createTableColumnTypes", "city VARCHAR(100)").jdbc(service.url, "served_places")
+    settings = tmp_path / "databases.json"
+    settings.write_text(json.dumps({"service": asdict(service)}))
+    cities = {"web_sessions": [session("New")], "geocoder_responses": [response("New", hit())]}
+    for day, status in (("2025-03-01", 200), ("2025-03-02", 500)):
+        log = [request(day, status=status)]
+        data = write_tables(tmp_path / day, requests_logs=log, geo_data=[place("Theirs", latitude=2.0)], **cities)
+        scheduled.run_once(spark, data, str(tmp_path), at(day), WEBSITES, {"v_gf_hourly_error_rate": 15})
+        main(["publish", "--databases", str(settings), "--output", str(tmp_path)])
+        served = spark.read.jdbc(database.url, "v_gf_hourly_error_rate", properties={"preferTimestampNTZ": "true"})
+        assert served.columns == ["Hour", "Taux d'erreurs en %"]
+        assert_rows(served, [(at(day), 100.0 * (status == 500))])
+    stored = service.read(spark, "geo_data", "longitude")
+    assert_rows(stored.select("city", "latitude"), [("Theirs", 1.0), ("New", 48.5)])
+
+
+def test_a_replacement_that_the_database_refuses_leaves_the_old_rows(spark, database):
+    database.transact(spark, ["CREATE TABLE guarded (ID BIGINT CHECK (ID < 5))"])
+    assert publish.replace_table(database, "guarded", spark.range(2).union(spark.range(1))) == 3
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        publish.replace_table(database, "guarded", spark.range(9))
+    assert_rows(spark.read.jdbc(database.url, "guarded"), [(0,), (0,), (1,)])
