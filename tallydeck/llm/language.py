@@ -114,11 +114,13 @@ def _balanced_sample(rows: DataFrame, sample_bytes: int) -> tuple[list[str], Dat
 
 
 def _features(tokens: Tokens, words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of one order in some words, each with its index into ``words``. N-grams see the spaces around."""
+    """The features of one order in some words, each with its index into ``words``."""
     if order == _WHOLE_WORD:
         return tokens.hashes[words].view(np.int64), np.arange(len(words))
-    counts = np.maximum(tokens.ends[words] - tokens.starts[words] + 3 - order, 0)
-    starts = ranges(tokens.starts[words] - 1, counts)
+    # N-grams take in the space at either end of a word, but a space alone says nothing.
+    margin = int(order > 1)
+    counts = np.maximum(tokens.ends[words] - tokens.starts[words] + 2 * margin - order + 1, 0)
+    starts = ranges(tokens.starts[words] - margin, counts)
     return tokens.hasher(starts, starts + order).view(np.int64), np.repeat(np.arange(len(words)), counts)
 
 

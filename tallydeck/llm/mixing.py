@@ -66,9 +66,10 @@ def plan_mix(
     There is one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, the
     tokens ``taken``, and ``copies``, which lists for each epoch the ``pieces`` that go to each shard and block.
 
-    A null source is a source like any other, and one without a weight gives nothing. A null or blank text has size 0
-    and is never taken. Repeated rows and rows without an id each count as a document. Equal quotients favour the first
-    source by name. The result depends on the seed, and not on the order or partitioning of the rows.
+    A null source is a source like any other, and one without a weight gives nothing. Each source comes within about a
+    block of its target. A null or blank text has size 0 and is never taken. Repeated rows and rows without an id each
+    count as a document. Equal quotients favour the first source by name. The result depends on the seed, and not on the
+    order or partitioning of the rows.
     """
     sized = materialized(_with_size(docs).select("doc_id", "source", "size"), "sizes")
     sources = _per_source(sized.groupBy("source").agg(F.expr("sum(size) AS size"), F.expr("count(*) AS docs")))
