@@ -8,6 +8,7 @@ The filter has a fixed largest size and only saves work. A benchmark of any size
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,9 +24,6 @@ from tallydeck.llm.tokens import Tokens
 from tallydeck.operators.keyed import join_on_keys, look_up
 from tallydeck.storage.scratch import materialized
 
-MIN_MATCH = 4
-MIN_COVERAGE = 0.5
-
 # A seed in more items than this is a stock phrase, such as the wording that introduces every question.
 _STOCK_PHRASE_ITEMS = 16
 _FILTER_PROBES = 3
@@ -34,17 +32,34 @@ _MAX_FILTER_BITS = 1 << 28
 _TILE_FIELDS = ("item_start", "doc_start", "length")
 
 
-def tile_benchmark(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
-) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` whose ``tiles`` cover at least ``min_coverage`` of the item's tokens.
+@dataclass(frozen=True)
+class LeakRule:
+    """When an item counts as leaked: tiles of at least ``min_match`` tokens cover ``min_coverage`` of it.
+
+    One tile of ``long_tile`` tokens is too long for chance, and is enough however long the item is.
+    """
+
+    min_match: int = 4
+    min_coverage: float = 0.5
+    long_tile: int = 13
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_match <= self.long_tile or not 0 < self.min_coverage <= 1:
+            raise ValueError("tiles need 1 <= min_match <= long_tile, and the coverage must be above 0 and at most 1")
+
+    def is_met(self, covered: str, longest: str) -> Column:
+        """The rule for an item of ``n_tokens``, given SQL for its covered tokens and for its longest tile."""
+        return (F.expr(f"({covered}) / n_tokens") >= self.min_coverage) | (F.expr(longest) >= self.long_tile)
+
+
+def tile_benchmark(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """Each ``doc_id`` and ``item_id`` whose ``tiles`` meet the rule, with their ``coverage`` of the item's tokens.
 
     Tokens are runs of letters and digits, without case. A tile has an ``item_start``, a ``doc_start`` and a ``length``
     of at least ``min_match`` tokens, so a null, empty or shorter text on either side matches nothing. Repeated rows
     count once. Documents without an id are not searched; an item without one is.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("a tile has at least one token, and the coverage is above 0 and at most 1")
+    min_match = rule.min_match
     items = _items(benchmark, min_match)
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
     excerpts = (
@@ -56,34 +71,34 @@ def tile_benchmark(
         )
     )
     excerpts = materialized(excerpts, "excerpts")
+    at_most = f"unjoined_tokens + count * {min_match}"
     candidates = (
         join_on_keys(
             excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed")),
-            _telling_seeds(items, min_match, min_coverage),
+            _telling_seeds(items, rule),
             ["seed"],
         )
         .groupBy("doc_id", "item", "n_tokens", "unjoined_tokens")
         .count()
-        .where(F.expr(f"(unjoined_tokens + count * {min_match}) / n_tokens") >= min_coverage)
+        .where(rule.is_met(at_most, at_most))
     )
     tiled = (
         candidates.join(excerpts.drop("seeds"), "doc_id")
         .join(items.select("item", "item_id", "tokens"), "item")
         .select("doc_id", "item_id", "n_tokens", _tiles(min_match).alias("tiles"))
     )
-    coverage = F.expr("aggregate(tiles, 0L, (covered, tile) -> covered + tile.length) / n_tokens AS coverage")
-    return tiled.select("doc_id", "item_id", coverage, "tiles").where(F.col("coverage") >= min_coverage).distinct()
+    covered = "aggregate(tiles.length, 0L, (total, length) -> total + length)"
+    leaks = tiled.where(rule.is_met(covered, "array_max(tiles.length)"))
+    return leaks.selectExpr("doc_id", "item_id", f"{covered} / n_tokens AS coverage", "tiles").distinct()
 
 
-def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
-) -> DataFrame:
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add whether each document is ``contaminated``, and by how many items, as :func:`tile_benchmark` finds them.
 
     ``item_id`` and ``coverage`` are those of the best covered item, the smallest id among equals, or null and 0.
     """
     leaks = (
-        tile_benchmark(docs, benchmark, min_match, min_coverage)
+        tile_benchmark(docs, benchmark, rule)
         .groupBy("doc_id")
         .agg(
             F.expr("true AS contaminated"),
@@ -101,11 +116,9 @@ def flag_contaminated(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows in whose document :func:`tile_benchmark` finds no item."""
-    leaking = tile_benchmark(docs, benchmark, min_match, min_coverage).select("doc_id")
+    leaking = tile_benchmark(docs, benchmark, rule).select("doc_id")
     return docs.join(materialized(leaking, "contaminated"), "doc_id", "anti")
 
 
@@ -132,21 +145,21 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return materialized(items.mapInArrow(tokenized, schema), "items")
 
 
-def _telling_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _telling_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
     """The seeds to join on, one row for each place in an item.
 
     Joining on stock phrases would pair all items that have one with all documents that do. They are left out wherever
-    they alone cannot cover enough of the item, and the tokens under them are credited as ``unjoined_tokens``.
+    they alone cannot meet the rule, and the tokens under them are credited as ``unjoined_tokens``.
     """
     seeds = items.selectExpr("item", "size(tokens) AS n_tokens", "posexplode(seeds) AS (start, seed)")
     stock = seeds.groupBy("seed").agg((F.count_distinct("item") > _STOCK_PHRASE_ITEMS).alias("stock")).where("stock")
-    under_seed = f"IF(stock, sequence(start, start + {min_match} - 1), NULL)"
+    under_seed = f"IF(stock, sequence(start, start + {rule.min_match} - 1), NULL)"
     under_stock = f"size(array_distinct(flatten(collect_list({under_seed}))))"
     return (
         look_up(seeds, stock, "seed")
         .groupBy("item", "n_tokens")
         .agg(F.expr(f"{under_stock} AS stock_tokens"), F.expr("collect_list(struct(seed, stock)) AS seeds"))
-        .withColumn("dispensable", F.expr("stock_tokens / n_tokens") < min_coverage)
+        .withColumn("dispensable", ~rule.is_met("stock_tokens", "stock_tokens"))
         .selectExpr("item", "n_tokens", "IF(dispensable, stock_tokens, 0) AS unjoined_tokens", "inline(seeds)")
         .where("stock IS NULL OR unjoined_tokens = 0")
         .drop("stock")

@@ -36,7 +36,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds half or more of a benchmark item, in any order, and which item most fully."""
+    """Whether each document holds half of a benchmark item in any order, or 13 of its words in a row, and which."""
     flagged = flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage")
 
