@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import count, cycle
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallydeck.llm.tables import words
@@ -63,22 +63,23 @@ def plan_mix(
     The sources share ``budget`` times the corpus by weight, none above ``max_epochs`` times its own size. In a corpus
     too small for ``BLOCKS_PER_SOURCE`` blocks a source on average, blocks are shorter than ``block_tokens``.
 
-    There is one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, the
-    tokens ``taken``, and ``copies``, which lists for each epoch the ``pieces`` that go to each shard and block.
+    There is one row per input row: ``doc_id``, a ``checksum`` of the row, ``source``, ``size``, ``source_size``, the
+    source's ``target``, the tokens ``taken``, and ``copies``: for each epoch, the ``pieces`` by shard and block.
 
     A null source is a source like any other, and one without a weight gives nothing. Each source comes within about a
     block of its target. A null or blank text has size 0 and is never taken. Repeated rows and rows without an id each
     count as a document. Equal quotients favour the first source by name. The result depends on the seed, and not on the
     order or partitioning of the rows.
     """
-    sized = materialized(_with_size(docs).select("doc_id", "source", "size"), "sizes")
+    size = F.size(words(F.col("text"))).cast("long").alias("size")
+    sized = materialized(docs.select("doc_id", _checksum(), "source", size), "sizes")
     sources = _per_source(sized.groupBy("source").agg(F.expr("sum(size) AS size"), F.expr("count(*) AS docs")))
     plan = _source_plans(sources, weights, budget, max_epochs, block_tokens, shards, seed)
     plan = F.broadcast(records_frame(docs.sparkSession, plan, _PLAN))
     return (
         _with_offset(join_on_keys(sized, plan.select("source", "source_no", "lanes"), ["source"]), seed)
         .join(plan.drop("source"), "source_no")
-        .selectExpr("doc_id", "source", "size", "source_size", "target", f"{_COPIES} AS copies")
+        .selectExpr("doc_id", "checksum", "source", "size", "source_size", "target", f"{_COPIES} AS copies")
         .withColumn("taken", F.expr(_TOKENS_OF.format("flatten(copies.pieces)")))
     )
 
@@ -87,18 +88,15 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Each document once for every ``epoch`` in which :func:`plan_mix` takes it, with ``pieces`` and ``taken``.
 
     A source's stream can end inside a document. The text of that copy is the words taken, joined by spaces. Rows that
-    agree in id, source and size are taken for copies of one row.
+    agree in id, source and text are taken for copies of one row.
     """
-    keys = ["doc_id", "source", "size"]
-    packed = _with_size(docs.select("doc_id", "source", "text", F.struct("*").alias("document")))
-    copies = mix.select(*keys, F.inline("copies"))
-    same_copy = Window.partitionBy("identity", "epoch", "pieces").orderBy("document.text")
-    identity = F.struct(*keys).alias("identity")
+    # The one shuffle of the texts serves both dropping repeated rows and the join.
     taken = (
-        packed.select(identity, "document")
-        .join(copies.select(identity, "size", "epoch", "pieces"), "identity")
-        .withColumns({"twin": F.row_number().over(same_copy), "taken": F.expr(_TOKENS_OF.format("pieces"))})
-        .where("twin = 1")
+        docs.select(F.struct("doc_id", _checksum()).alias("identity"), F.struct("*").alias("document"))
+        .repartition("identity")
+        .dropDuplicates(["identity"])
+        .join(mix.select(F.struct("doc_id", "checksum").alias("identity"), "size", F.inline("copies")), "identity")
+        .withColumn("taken", F.expr(_TOKENS_OF.format("pieces")))
     )
     text = F.col("document.text")
     head = F.array_join(F.slice(words(text), 1, F.col("taken")), " ")
@@ -144,8 +142,8 @@ def sainte_lague(votes: Sequence[Fraction], seats: int, limits: Sequence[int]) -
     return won
 
 
-def _with_size(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("size", F.size(words(F.col("text"))).cast("long"))
+def _checksum() -> Column:
+    return F.xxhash64("source", "text").alias("checksum")
 
 
 def _per_source(rows: DataFrame) -> list[Row]:
@@ -200,7 +198,7 @@ def _with_offset(sized: DataFrame, seed: int) -> DataFrame:
 
     A source of n documents is dealt into about the root of n lanes, so neither running sum sees more rows than that.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "size")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "checksum")
     dealt = sized.withColumns({"draw": draw, "lane": F.pmod(draw, "lanes")})
     lanes = dealt.groupBy("source_no", "lane").agg(F.expr("sum(size) AS size"))
     lane_start = F.sum("size").over(Window.partitionBy("source_no").orderBy("lane")) - F.col("size")
