@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallydeck.llm.links import bucket_mates, by_bucket, crowded_buckets, merged, smallest_linked, whole_buckets
+from tallydeck.llm.links import bucket_mates, by_bucket, merged, smallest_linked, whole_buckets
 from tallydeck.llm.tables import utf8
 from tallydeck.operators.components import to_component
 from tallydeck.operators.keyed import join_on_keys, look_up, union_all
@@ -53,8 +53,8 @@ def near_copy_groups(
     """For each row its ``doc_id``, its ``fingerprint`` and ``component_id``, the smallest id that links reach from it.
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Null and blank texts all have the fingerprint 0 and
-    link like any other. Rows that share an id are one document, linked through each of its texts. A row without an id
-    links nothing; it is in the group of its fingerprint if there is one, and otherwise in none.
+    link like any other. A repeated row is returned as often as it comes. A row without an id links nothing; it is in
+    the group of its fingerprint if there is one, and otherwise in none.
     """
     if not 0 <= max_distance <= MAX_DISTANCE or max_bucket < 2 ** (max_distance + 1):
         raise ValueError(f"the distance must be 0 to {MAX_DISTANCE}, and a bucket must hold 2 ** (distance + 1)")
@@ -69,8 +69,12 @@ def near_copy_groups(
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Of each group of :func:`near_copy_groups` the document with the smallest id, once. Rows without an id stay."""
-    later = near_copy_groups(docs, shingle_words, max_distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialized(later, "near-copies"), "doc_id", "anti").dropDuplicates(["doc_id", "text"])
+    ids = near_copy_groups(docs, shingle_words, max_distance).groupBy("doc_id")
+    ids = ids.agg(F.expr("every(doc_id <> component_id) AS is_later"), F.expr("count(*) > 1 AS is_repeated"))
+    ids = materialized(ids.where("is_later OR is_repeated"), "near-copies")
+    kept = docs.join(ids.where("is_later"), "doc_id", "anti")
+    # Telling repeated rows apart takes a shuffle of the texts, which a corpus with unique ids is spared.
+    return kept if ids.where("is_repeated").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def covering_masks(fixed: int, radius: int) -> list[int]:
@@ -101,7 +105,7 @@ def _links(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     links = []
     entries = _entries(prints, F.lit(_signed_masks(0, radius)).cast("array<long>"))
     while True:
-        crowded = crowded_buckets(entries, _BUCKET, max_bucket)
+        crowded = materialized(entries.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket), "crowded")
         settled = crowded.isEmpty()
         roomy = entries if settled else join_on_keys(entries, crowded, _BUCKET, "anti")
         links.append(by_bucket(roomy, _BUCKET).mapInArrow(partial(_spanning_links, radius=radius), "a long, b long"))
