@@ -1,9 +1,13 @@
 """Near copies among embeddings, found by joining on spherical-cap filters and verified by their exact cosine.
 
 Each distinct vector is decoded to the caps that hold it (see :mod:`tallydeck.llm.product_codes`). Vectors meet in a cap
-first as 32-byte sketches of signs, and only those with a plausible partner there travel whole to be verified. A crowded
-cap is verified in tiles of bounded size on many tasks. A pair is counted in the first cap that it shares, and a task
-returns only counts per vector and enough links to connect each group, so the pairs of a group are never shuffled.
+first as 32-byte sketches of signs, and only those with a plausible partner there travel whole to be verified. A pair is
+counted in the first cap that it shares, and a task returns only counts per vector and enough links to connect each
+group, so the pairs of a group are never shuffled.
+
+A crowded cap is verified in tiles of bounded size on many tasks. What crowds it is mostly one cloud of near copies.
+Vectors within half the linking angle of the same pivot form a ball, in which all are linked without being compared, so
+the work for such a cloud grows with its size and not with the square of that.
 """
 
 import math
@@ -18,18 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydeck.llm.arrays import lists
-from tallydeck.llm.links import bucket_mates, by_bucket, crowded_buckets, merged, smallest_linked, whole_buckets
+from tallydeck.llm.links import bucket_mates, by_bucket, merged, smallest_linked, whole_buckets
 from tallydeck.llm.product_codes import ProductCode, calibrated_code
 from tallydeck.operators.components import to_component
 from tallydeck.operators.keyed import join_on_keys, look_up
 from tallydeck.storage.scratch import materialized
 
-TILE = 1_024
+TILE = 128
 MAX_DIMENSIONS = 64
 
 _SKETCH_BITS = 256
 # How many standard deviations the sketches of a pair at the threshold may differ beyond what is expected.
 _SKETCH_MARGIN = 5
+# A ball is this much tighter in cosine than it need be, so that rounding cannot link a pair below the threshold.
+_BALL_MARGIN = 1e-9
 _TILE_KEYS = ("cap", "row_part", "column_part")
 
 
@@ -57,9 +63,9 @@ def near_copy_vectors(
     equals = members.where("content IS NOT NULL").distinct().groupBy("content")
     equals = materialized(equals.agg(F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies")), "distinct-vectors")
     firsts = rows.join(equals.withColumn("vec_id", F.col("node")), ["vec_id", "content"]).dropDuplicates(["node"])
-    firsts = materialized(firsts.select("node", "copies", "embedding"), "vectors")
+    firsts = materialized(_with_caps(firsts.select("node", "copies", "embedding"), min_cosine, recall, seed), "caps")
 
-    found = materialized(_links(firsts, min_cosine, recall, tile, seed), "verified")
+    found = materialized(_links(firsts, min_cosine, tile), "verified")
     components = smallest_linked(found.selectExpr("node AS a", "root AS b"))
     groups = equals.join(found.groupBy("node").agg(F.expr("sum(partners) AS partners")), "node", "left")
     groups = groups.selectExpr("content", "copies - 1 + coalesce(partners, 0) AS n_links", "node AS component_id")
@@ -70,45 +76,102 @@ def near_copy_vectors(
     )
 
 
-def _links(distinct: DataFrame, min_cosine: float, recall: float, tile: int, seed: int) -> DataFrame:
-    """Rows of a ``node``, some of its ``partners`` counted with their copies, and a ``root`` connected to it."""
+def _with_caps(distinct: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
+    """Add each vector's ``sketch`` and its ``caps`` in order. One that has no other of its length is left out."""
+    distinct = materialized(distinct, "vectors")
     sizes = distinct.groupBy(F.size("embedding")).count().where("count > 1").limit(MAX_DIMENSIONS + 1).collect()
     if len(sizes) > MAX_DIMENSIONS:
         raise ValueError(f"the vectors have more than {MAX_DIMENSIONS} different lengths")
     codes = {size: vars(calibrated_code(size, n_vectors, min_cosine, recall, seed)) for size, n_vectors in sizes}
     decode = partial(_decode, codes=distinct.sparkSession.sparkContext.broadcast(codes), seed=seed)
-    decoded = materialized(distinct.mapInArrow(decode, "node long, sketch binary, caps array<long>"), "caps")
+    return distinct.mapInArrow(decode, f"{distinct.schema.toDDL()}, sketch binary, caps array<long>")
 
-    entries = decoded.select("node", "sketch", F.explode("caps").alias("cap"))
-    crowded = crowded_buckets(entries, ["cap"], tile)
+
+def _links(vectors: DataFrame, min_cosine: float, tile: int) -> DataFrame:
+    """Rows of a ``node``, some of its ``partners`` counted with their copies, and a ``root`` connected to it."""
+    entries = vectors.select("node", "sketch", F.explode("caps").alias("cap"))
+    crowded = entries.groupBy("cap").agg(F.expr("count(*) AS size"), F.expr("min_by(node, xxhash64(node)) AS pivot"))
+    crowded = materialized(crowded.where(F.col("size") > tile), "crowded")
     roomy = by_bucket(join_on_keys(entries, crowded, ["cap"], "anti"), ["cap"])
     plausible = roomy.mapInArrow(partial(_plausible, min_cosine=min_cosine), "node long, cap long")
-    parts = f"int(ceil(bucket_size / {tile})) AS parts"
+
+    crowds = materialized(join_on_keys(entries, crowded, ["cap"]).select("node", "cap", "pivot"), "crowds")
+    balls = materialized(_balls(crowds, vectors, min_cosine), "balls")
+    ball_sizes = balls.groupBy("ball").agg(F.expr("sum(copies) AS ball_copies"))
+    within_balls = look_up(balls, ball_sizes, "ball").selectExpr("node", "ball_copies - copies", "ball")
+
+    ball_of = balls.drop("copies")
     tiles = (
-        plausible.withColumn("parts", F.lit(1))
-        .union(join_on_keys(entries, crowded, ["cap"]).selectExpr("node", "cap", parts))
-        .join(distinct.join(decoded.drop("sketch"), "node"), "node")
-        .withColumn("part", F.expr("int(pmod(xxhash64(node, cap), parts))"))
-        .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
+        _tiles(_with_ball(crowds, ball_of), tile)
+        .union(plausible.selectExpr("node", "cap", "0", "0"))
+        .join(_with_ball(vectors, ball_of), "node")
         .selectExpr(
-            "cap",
-            "least(part, other) AS row_part",
-            "greatest(part, other) AS column_part",
-            "part",
-            "node",
-            "copies",
-            "embedding",
+            *("cap", "least(part, other) AS row_part", "greatest(part, other) AS column_part"),
+            *("part", "node", "ball", "copies", "embedding"),
             "slice(caps, 1, int(array_position(caps, cap)) - 1) AS earlier_caps",
         )
     )
     verify = partial(_verify, min_cosine=min_cosine)
-    return by_bucket(tiles, _TILE_KEYS).mapInArrow(verify, "node long, partners long, root long")
+    return by_bucket(tiles, _TILE_KEYS).mapInArrow(verify, "node long, partners long, root long").union(within_balls)
+
+
+def _balls(crowds: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``ball`` of each node that is within half the linking angle of a pivot of its crowded caps."""
+
+    @F.arrow_udf("double")
+    def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        pairs = (_scaled(np.stack([one.values, other.values])) for one, other in zip(ours, theirs))
+        return pa.array([_cosines(pair[:1], pair[1:]).item() for pair in pairs], pa.float64())
+
+    offers = crowds.select("node", "pivot").distinct().join(vectors, "node")
+    return (
+        look_up(offers, vectors.selectExpr("node AS pivot", "embedding AS centre"), "pivot")
+        .where(cosine("embedding", "centre") >= math.sqrt((1 + min_cosine) / 2) + _BALL_MARGIN)
+        .groupBy("node", "copies")
+        .agg(F.expr("min_by(pivot, xxhash64(pivot)) AS ball"))
+    )
+
+
+def _with_ball(rows: DataFrame, balls: DataFrame) -> DataFrame:
+    """Add ``ball``: a number that two nodes share only if they are in the same ball."""
+    return rows.join(balls, "node", "left").withColumn("ball", F.expr("xxhash64(ball IS NULL, coalesce(ball, node))"))
 
 
-def _scaled(values: np.ndarray, n_vectors: int) -> np.ndarray:
+def _tiles(crowds: DataFrame, tile: int) -> DataFrame:
+    """Deal each crowded cap into parts, and list for each node its ``part`` and every ``other`` that it has to meet.
+
+    The cap's largest ball has parts of its own, which come last and never meet each other.
+    """
+    parts = (
+        crowds.groupBy("cap", "ball")
+        .count()
+        .groupBy("cap")
+        .agg(
+            F.expr("max(struct(count, ball)).ball AS core"),
+            F.expr(f"int(ceil(max(count) / {tile})) AS core_parts"),
+            F.expr(f"int(ceil((sum(count) - max(count)) / {tile})) AS outer_parts"),
+        )
+    )
+    draw = "xxhash64(node, cap)"
+    return join_on_keys(crowds, parts.where("outer_parts > 0"), ["cap"]).selectExpr(
+        "node",
+        "cap",
+        f"int(IF(ball = core, outer_parts + pmod({draw}, core_parts), pmod({draw}, outer_parts))) AS part",
+        "explode(sequence(0, outer_parts + IF(ball = core, 0, core_parts) - 1)) AS other",
+    )
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Vectors in double precision, each scaled by a power of two, which is exact, so that no square overflows."""
-    matrix = values.reshape(n_vectors, -1).astype(np.float64)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _matrix(embeddings: pa.ListArray) -> np.ndarray:
+    return _scaled(embeddings.flatten().to_numpy().reshape(len(embeddings), -1))
+
+
+def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return rows @ columns.T / np.sqrt(np.outer((rows * rows).sum(axis=1), (columns * columns).sum(axis=1)))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], codes: Broadcast, seed: int) -> Iterator[pa.RecordBatch]:
@@ -117,13 +180,13 @@ def _decode(batches: Iterator[pa.RecordBatch], codes: Broadcast, seed: int) -> I
         for number, (dimension, code) in enumerate(sorted(codes.value.items())):
             if not len(rows := batch.filter(lengths == dimension)):
                 continue
-            units = _scaled(rows["embedding"].flatten().to_numpy(), len(rows))
+            units = _matrix(rows["embedding"])
             units /= np.linalg.norm(units, axis=1, keepdims=True)
             owners, directions = ProductCode(**code).decode(units)
             caps = directions[np.lexsort((directions, owners))] * MAX_DIMENSIONS + number
             signs = np.packbits(units @ np.random.default_rng(seed).normal(size=(dimension, _SKETCH_BITS)) > 0, axis=1)
-            sketches = pa.array(map(bytes, signs), pa.binary())
-            yield pa.record_batch({"node": rows["node"], "sketch": sketches, "caps": lists(caps, owners, len(rows))})
+            sketched = rows.append_column("sketch", pa.array(map(bytes, signs), pa.binary()))
+            yield sketched.append_column("caps", lists(caps, owners, len(rows)))
 
 
 def _plausible(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
@@ -144,14 +207,18 @@ def _plausible(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator
 def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for batch, starts in whole_buckets(batches, _TILE_KEYS):
         nodes, numbers = np.unique(batch["node"], return_inverse=True)
-        copies, part = batch["copies"].to_numpy(), batch["part"].to_numpy()
+        copies, balls, part = (batch[name].to_numpy() for name in ("copies", "ball", "part"))
         in_rows, in_columns = part == batch["row_part"].to_numpy(), part == batch["column_part"].to_numpy()
         partners, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for low, high in pairwise([*starts.tolist(), len(batch)]):
             rows, columns = np.flatnonzero(in_rows[low:high]), np.flatnonzero(in_columns[low:high])
-            linked = _cosines(batch["embedding"][low:high], rows, columns) >= min_cosine
+            matrix = _matrix(batch["embedding"][low:high])
+            linked = _cosines(matrix[rows], matrix[columns]) >= min_cosine
+            linked &= balls[low + rows, None] != balls[low + columns]
+            if not linked.any():
+                continue
             linked &= ~_met_before(batch["earlier_caps"][low:high], rows, columns)
-            left, right = np.nonzero(np.triu(linked, 1) if in_rows[low] and in_columns[low] else linked)
+            left, right = np.nonzero(np.triu(linked) if in_rows[low] and in_columns[low] else linked)
             left, right = rows[left], columns[right]
             for ours, theirs in ((left, right), (right, left)):
                 partners[low:high] += np.bincount(ours, copies[low + theirs], high - low).astype(np.int64)
@@ -161,12 +228,6 @@ def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa
         yield pa.record_batch({"node": nodes, "partners": partners, "root": roots}).filter(partners > 0)
 
 
-def _cosines(embeddings: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    matrix = _scaled(embeddings.flatten().to_numpy(), len(embeddings))
-    squares = (matrix * matrix).sum(axis=1)
-    return matrix[rows] @ matrix[columns].T / np.sqrt(np.outer(squares[rows], squares[columns]))
-
-
 def _met_before(earlier_caps: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     caps, numbers = np.unique(earlier_caps.flatten(), return_inverse=True)
     holds = np.zeros((len(earlier_caps), len(caps)), np.float32)

@@ -15,12 +15,6 @@ from tallydeck.storage.scratch import materialized
 LINKS_PER_TASK = 1_000_000
 
 
-def crowded_buckets(entries: DataFrame, keys: Sequence[str], max_size: int) -> DataFrame:
-    """The keys and ``bucket_size`` of the buckets with more than ``max_size`` entries, which stay apart."""
-    sizes = entries.groupBy(*keys).agg(F.expr("count(*) AS bucket_size"))
-    return materialized(sizes.where(F.col("bucket_size") > max_size), "crowded")
-
-
 def by_bucket(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The entries arranged for :func:`whole_buckets`."""
     return entries.repartition(*keys).sortWithinPartitions(*keys)

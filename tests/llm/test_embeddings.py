@@ -54,11 +54,11 @@ def test_nine_in_ten_links_are_found_even_right_at_the_threshold_and_none_below_
     assert links.sum() >= 0.95 * linked.sum()
 
 
-@pytest.mark.parametrize("tile", [1_024, 25])
-def test_a_third_of_all_vectors_in_one_group_is_counted_exactly(spark, tile):
+@pytest.mark.parametrize(("tile", "tightness"), [(1_024, 0.995), (25, 0.995), (25, 0.985)])
+def test_a_third_of_all_vectors_in_one_group_is_counted_exactly(spark, tile, tightness):
     dice = np.random.default_rng(0)
     base = unit(dice.normal(size=(400, 32)))
-    cloud = at_cosine(dice, base[[0] * 150], 0.995)
+    cloud = at_cosine(dice, base[[0] * 150], tightness)
     chain = [base[1:2]]
     for _ in range(15):
         chain.append(at_cosine(dice, chain[-1], 0.999))
@@ -68,6 +68,12 @@ def test_a_third_of_all_vectors_in_one_group_is_counted_exactly(spark, tile):
     assert found == [(n, linked[n].sum(), group, n == group) for n, group in groups.items()]
 
 
+def test_a_cloud_too_large_to_compare_pair_by_pair(spark):
+    noise = ", ".join(f"{axis % 5} + 0.02 * randn({axis})" for axis in range(16))
+    cloud = spark.range(40_000).selectExpr("id AS vec_id", f"array({noise}) AS embedding")
+    assert_rows(near_copy_vectors(cloud).groupBy("n_links", "component_id").count(), [(39_999, 0, 40_000)])
+
+
 def test_unusable_vectors_repeats_lengths_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(n, vector) for n, (vector, _) in enumerate(product(unusable, range(2)))]
