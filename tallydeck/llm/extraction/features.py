@@ -1,6 +1,7 @@
 """The evidence at each node of a page. None of it decides anything: the model learns what each piece is worth."""
 
 import math
+from collections import defaultdict
 
 import numpy as np
 
@@ -42,39 +43,43 @@ _SHORT = 40
 
 
 def node_features(page: Page) -> np.ndarray:
-    """One row of numbers for each node of a page."""
+    """One row of numbers for each node of a page: its kind, its text, and where it lies from the page's landmarks."""
     nodes = page.nodes
-    chars = _summed(nodes, [len(node.text) for node in nodes])
-    links = _summed(nodes, [node.link_chars for node in nodes])
-    blocks = _summed(nodes, [node.tag == TEXT for node in nodes])
-    marked = _furniture(nodes, [whole - linked for whole, linked in zip(chars, links)], blocks)
+    chars = np.array(summed(nodes, [len(node.text) for node in nodes]))
+    links = summed(nodes, [node.link_chars for node in nodes])
+    blocks = summed(nodes, [node.tag == TEXT for node in nodes])
+    marked = _furniture(nodes, (chars - links).tolist(), blocks)
     in_marked = _inherited(nodes, marked)
     own_prose = [0 if aside else len(node.text) - node.link_chars for node, aside in zip(nodes, in_marked)]
-    prose = _summed(nodes, own_prose)
+    prose, paragraphs = summed(nodes, own_prose), _paragraph_prose(nodes, own_prose)
 
-    headline = _headline(page, in_marked)
-    articles = [node.tag == "article" and amount > 0 for node, amount in zip(nodes, prose)]
+    headline, densest = _headline(page, in_marked), paragraphs.index(max(paragraphs))
+    story = _story(nodes, headline, prose) if headline else densest
+    repeated = _repeated(nodes, blocks)
     landmarks = (
-        articles,
+        [node.tag == "article" and amount > 0 for node, amount in zip(nodes, prose)],
         [node.tag == "main" or "main" in node.names for node in nodes],
         [not aside and not _ARTICLE_NAMES.isdisjoint(node.names) for node, aside in zip(nodes, in_marked)],
         _only(nodes, headline),
-        _only(nodes, _story(nodes, headline, prose)),
-        _only(nodes, _densest(nodes, own_prose)),
-        _repeated(nodes, blocks),
+        _only(nodes, story),
+        _only(nodes, story if headline and paragraphs[story] else None),
+        _only(nodes, densest),
+        _only(nodes, own_prose.index(max(own_prose))),
+        repeated,
     )
-    placed = [row for at in landmarks for row in (at, _inherited(nodes, at), np.greater(_summed(nodes, at), 0))]
-    in_article, around_article = np.array(placed[1]), placed[2]
-    chars, order = np.array(chars), np.arange(len(nodes))
+
     link_share, prose_share = np.divide(links, np.maximum(chars, 1)), np.divide(prose, max(prose[0], 1))
+    repeated_chars = summed(nodes, [len(node.text) * twin for node, twin in zip(nodes, _inherited(nodes, repeated))])
     measures = [
         marked,
         in_marked,
-        *placed,
-        any(articles) & ~in_article & ~around_article,
-        order < (headline or 0),
+        *[relation for landmark in landmarks for relation in _relations(nodes, landmark)],
+        np.arange(len(nodes)) < (headline or 0),
         link_share,
         link_share > 0.7,
+        (link_share > 0.7) & _inherited(nodes, [node.tag == "p" for node in nodes]),
+        np.divide(repeated_chars, np.maximum(chars, 1)) > 0.8,
+        np.divide(paragraphs, max(*paragraphs, 1)),
         prose_share,
         prose_share > 0.5,
         chars == 0,
@@ -87,7 +92,7 @@ def node_features(page: Page) -> np.ndarray:
     return np.hstack([_ONE_HOT[[_GROUP_OF.get(node.tag, -1) for node in nodes]], np.array(measures, float).T])
 
 
-def _summed(nodes: list[Node], values: list) -> list[int]:
+def summed(nodes: list[Node], values: list) -> list[int]:
     """The sum over each node and all below it."""
     totals = list(values)
     for number in range(len(nodes) - 1, 0, -1):
@@ -103,14 +108,20 @@ def _inherited(nodes: list[Node], flags: list[bool]) -> list[bool]:
     return flags
 
 
+def _relations(nodes: list[Node], landmark: list[bool]) -> tuple:
+    """Whether each node is a landmark, is inside one, is around one, or lies beside all of them."""
+    inside, around = np.array(_inherited(nodes, landmark)), np.greater(summed(nodes, landmark), 0)
+    return landmark, inside, around, around[0] & ~inside & ~around
+
+
 def _only(nodes: list[Node], chosen: int | None) -> list[bool]:
     return [number == chosen for number in range(len(nodes))]
 
 
 def _furniture(nodes: list[Node], prose: list[int], blocks: list[int]) -> list[bool]:
     """The elements marked as furniture, but for wrappers of a whole article and the headers within one."""
-    titles = _summed(nodes, [node.tag == "h1" for node in nodes])
-    mains = _summed(nodes, [node.tag == "main" for node in nodes])
+    titles = summed(nodes, [node.tag == "h1" for node in nodes])
+    mains = summed(nodes, [node.tag == "main" for node in nodes])
     in_article = _inherited(nodes, [node.tag in ("article", "main") for node in nodes])
 
     def belongs_to_article(n: int) -> bool:
@@ -136,7 +147,7 @@ def _headline(page: Page, in_marked: list[bool]) -> int | None:
     return best if best and likeness(best) > 0 else None
 
 
-def _story(nodes: list[Node], headline: int | None, prose: list[int]) -> int | None:
+def _story(nodes: list[Node], headline: int, prose: list[int]) -> int:
     """The nearest element around the headline that holds more than a byline besides."""
     around = headline
     while around and nodes[around].tag != "article" and prose[around] - prose[headline] < _SHORT:
@@ -144,21 +155,23 @@ def _story(nodes: list[Node], headline: int | None, prose: list[int]) -> int | N
     return around
 
 
-def _densest(nodes: list[Node], own_prose: list[int]) -> int:
-    """The element with the most prose in its own paragraphs."""
+def _paragraph_prose(nodes: list[Node], own_prose: list[int]) -> list[int]:
+    """The prose that each element has in its own paragraphs."""
     held = [0] * len(nodes)
     for node, amount in zip(nodes, own_prose):
         if amount:
             holder = nodes[node.parent]
             held[holder.parent if holder.tag == "p" else node.parent] += amount
-    return held.index(max(held))
+    return held
 
 
 def _repeated(nodes: list[Node], blocks: list[int]) -> list[bool]:
-    """The elements of several blocks that have a twin beside them, as comments and teasers do."""
-    twins = {}
-    for number, node in enumerate(nodes):
-        if blocks[number] > 1 and node.tag in ("div", "li", "article"):
-            twins.setdefault((node.parent, node.tag, node.names, blocks[number]), []).append(number)
+    """The elements of several blocks that have a twin of the same build beside them, as comments and teasers do."""
+    builds, twins = defaultdict(list), defaultdict(list)
+    for node in nodes[1:]:
+        builds[node.parent].append(node.tag)
+    for number, build in builds.items():
+        if blocks[number] > 1 and nodes[number].tag in ("div", "li", "article") and set(build) != {"p"}:
+            twins[nodes[number].parent, blocks[number], *build].append(number)
     repeated = {number for numbers in twins.values() if len(numbers) > 1 for number in numbers}
     return [number in repeated for number in range(len(nodes))]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallydeck.llm.arrays import slices
 from tallydeck.llm.extraction.dom import Page
-from tallydeck.llm.extraction.features import node_features
+from tallydeck.llm.extraction.features import node_features, summed
 from tallydeck.llm.extraction.tree_model import Forest, TreeModel, fit_tree_model
 from tallydeck.llm.tables import utf8
 
@@ -69,19 +69,18 @@ def _main_texts(html: pa.Array, model: TreeModel) -> Iterator[str]:
 
 
 def _states(page: Page, main_text: str) -> np.ndarray:
-    """Content is each labelled block and the elements above it, up to the lowest one that holds them all."""
+    """Content is each labelled block and what is above it, until an element holds all of them and other text too."""
     texts = [number for number, node in enumerate(page.nodes) if node.text]
     lines = [" ".join(line.split()) for line in main_text.split("\n")]
     aligned = SequenceMatcher(None, [page.nodes[number].text for number in texts], lines, autojunk=False)
-    held = np.zeros(len(page.nodes), int)
+    labelled = np.zeros(len(page.nodes), int)
     for first, _, length in aligned.get_matching_blocks():
-        held[texts[first : first + length]] = 1
-    for number in range(len(held) - 1, 0, -1):
-        held[page.nodes[number].parent] += held[number]
-    states = np.where(held > 0, CONTENT, FURNITURE)
-    around_all = [number for number in np.flatnonzero(held == max(held[0], 1)) if not page.nodes[number].text]
-    states[around_all[:-1]] = WRAPPER
-    return states
+        labelled[texts[first : first + length]] = 1
+    held = np.array(summed(page.nodes, labelled.tolist()))
+    blocks = np.array(summed(page.nodes, [int(bool(node.text)) for node in page.nodes]))
+    around_all = held == held[0]
+    wraps = around_all & (blocks > blocks[around_all].min())
+    return np.select([held == 0, wraps], [FURNITURE, WRAPPER], CONTENT)
 
 
 def _labelled_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,10 +27,16 @@ _PARTS = {
     "body": ("div section", "entry-content article-body text"),
     "layout": ("div", "wrapper page row container has-sidebar"),
 }
+_INSETS = (
+    "<blockquote><p>{}</p></blockquote>",
+    "<pre>{}</pre>",
+    "<figure><img src=x><figcaption>{}</figcaption></figure>",
+    "<div><p>{}</p></div>",
+)
 _SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu".split()
 
 
-def starter_pages(spark: SparkSession, n_pages: int = 500, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, n_pages: int = 700, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and ``main_text`` for :func:`tallydeck.llm.extraction.main_text.fit_extractor`."""
     pages = [_Layout(random.Random(f"{seed} {number}")).page() for number in range(n_pages)]
     return records_frame(spark, pages, "html string, main_text string")
@@ -41,7 +47,7 @@ class _Layout:
 
     def __init__(self, dice: random.Random) -> None:
         self._dice = dice
-        self._semantic, self._named = dice.choice([(1, 0), (1, 1), (0, 1), (0, 1), (0, 0), (0.5, 0.7)])
+        self._semantic, self._named = dice.choice([(1, 0), (1, 1), (0, 1), (0, 0), (0, 0), (0.5, 0.7)])
         self._kept = []
 
     def page(self) -> dict[str, str]:
@@ -62,13 +68,13 @@ class _Layout:
         return {"html": f"<html><head><title>{shown}</title></head><body>{body}", "main_text": "\n".join(self._kept)}
 
     def _article(self, title: str, ending: str) -> str:
-        heading = self._dice.choice(["h1"] * 6 + ["h2", "div", None])
+        heading = self._dice.choice(["h1"] * 7 + ["h2", "div", None, None])
         head = f"<{heading}>{self._keep(title)}</{heading}>" if heading else ""
         head += f'<div class="byline">{self._words(2, 5)}</div>' if self._chance(0.2 * self._named) else ""
         head = f"<header>{head}</header>" if heading == "h1" and self._chance(0.2 * self._semantic) else head
         style = self._dice.choice(["<p>{}</p>"] * 7 + ["<p>{}", "<div>{}</div>", "{}<br><br>"])
         sections = [self._section(style) for _ in range(self._dice.choice([1, 1, 1, 2, 3]))]
-        body = "".join(f"<section>{part}</section>" for part in sections) if self._chance(0.15) else "".join(sections)
+        body = "".join(map(self._dice.choice(["{}"] * 6 + ["<section>{}</section>", "<div>{}</div>"]).format, sections))
         whole = head + (self._part("body", body) if self._chance(0.35) else body) + ending
         return whole if self._named == self._semantic == 1 and self._chance(0.2) else self._part("article", whole)
 
@@ -79,16 +85,15 @@ class _Layout:
         extras = (
             lambda: f"<h2>{self._keep(self._words(1, 8))}</h2>",
             lambda: f"<ul>{listed('li', 14)}</ul>",
-            lambda: f"<blockquote><p>{self._keep(self._prose())}</p></blockquote>",
-            lambda: f"<pre>{self._keep(self._words(3, 30))}</pre>",
             lambda: f"<table>{''.join('<tr>' + listed('td', 3) for _ in self._times(2, 3))}</table>",
         )
         blocks = []
-        for _ in self._times(1, 7):
-            text = self._keep(self._prose())
-            first, *rest = text.split(" ", 1)
-            blocks.append(style.format(" ".join([f'<a href="/">{first}</a>', *rest]) if self._chance(0.2) else text))
-            blocks.append(self._some(0.04, *extras) + self._some(0.08 * self._named, self._advert, self._links))
+        for _ in self._times(1, self._dice.choice([1, 4, 9])):
+            words = self._keep(self._prose()).split()
+            if linked := self._dice.choice([0] * 12 + [1, 2, len(words)]):
+                words[:linked] = [f'<a href="/">{" ".join(words[:linked])}</a>']
+            blocks.append((self._dice.choice(_INSETS) if self._chance(0.12) else style).format(" ".join(words)))
+            blocks.append(self._some(0.04, *extras, self._links, lambda: self._advert(linked=self._named < 1)))
         return "".join(blocks)
 
     def _header(self, site: str) -> str:
@@ -117,26 +122,26 @@ class _Layout:
     def _notice(self) -> str:
         return self._part("notice", f"<p>{self._words(8, 40)}. {self._link(2)}</p><button>OK</button>", anonymous=False)
 
-    def _advert(self) -> str:
-        pitch = self._dice.choice([self._link(10), f"{self._words(1, 25)}.", self._paragraph()])
-        return self._part("advert", pitch, anonymous=False)
+    def _advert(self, linked: bool = False) -> str:
+        pitches = [self._link(10), f"{self._words(1, 25)}.", self._paragraph()]
+        return self._part("advert", pitches[0] if linked else self._dice.choice(pitches), anonymous=False)
 
     def _form(self) -> str:
         fields = f"<label>{self._words(1, 4)}</label><input name=q><button>OK</button>"
         return self._part("form", f"<form>{self._some(0.4, self._caption, self._paragraph)}{fields}</form>")
 
     def _comments(self) -> str:
-        tag = self._dice.choice(["div", "b", "h4"])
-        shell = self._part("comment", f"<{tag}>{{}}</{tag}>{{}}{self._some(0.4, lambda: self._link(1))}")
+        author = self._dice.choice(["<div>{0}</div>", "<b>{0}</b>", "<h4>{0}</h4>", ""])
+        shell = self._part("comment", f"{author}{{1}}{self._some(0.3, lambda: self._link(1))}")
         comments = "".join(shell.format(self._words(1, 3), self._paragraph()) for _ in self._times(1, 8))
         return self._part("comments", self._some(0.6, self._caption) + comments, anonymous=False)
 
     def _part(self, part: str, inner: str, anonymous: bool = True) -> str:
-        """Wrap a part. One that has no element of its own is never ``anonymous`` on a site with semantic markup."""
+        """Wrap a part. One that has no element of its own is seldom ``anonymous`` on a site with semantic markup."""
         tags, names = _PARTS[part]
         semantic = self._chance(self._semantic)
         tag = self._dice.choice(tags.split()) if semantic else "div"
-        named = self._chance(self._named) or self._semantic > 0 and not anonymous
+        named = self._chance(self._named) or not anonymous and self._chance(0.8 * self._semantic)
         name = self._dice.choice(names.split()) if named else self._dice.choice(["", self._words(1, 1)])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
