@@ -34,8 +34,10 @@ _PACKED_AT_ONCE = 8 << 20
 # The share of the corpus that is read to lay out the buckets, but no less than so many bytes.
 _PILOT_SHARE, _PILOT_BYTES = 0.005, 2 << 20
 _MAX_HEAVY_MINIMISERS = 100_000
+# The parcels are a few times the size of the text, which is what the session's shuffle partitions are sized for.
+_TASKS_PER_PARTITION = 5
 _SPANS = "doc_id long, start long, end long"
-_PARCELS = "bucket long, doc_id array<long>, start array<int>, end array<int>, packed binary"
+_PARCELS = "bucket int, doc_id array<long>, start array<int>, end array<int>, packed binary"
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -53,7 +55,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BU
     def count_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_bucket(parcels, layout)
 
-    parcels = texts.mapInArrow(partial(_pack, layout=layout), _PARCELS)
+    # Buckets are equal in size, so dealing them out in turn loads the tasks more evenly than hashing them would.
+    tasks = min(layout.buckets, _TASKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parcels = texts.mapInArrow(partial(_pack, layout=layout), _PARCELS).repartitionById(tasks, "bucket")
     return parcels.groupBy("bucket").applyInArrow(count_bucket, _SPANS)
 
 
@@ -208,7 +212,7 @@ def _pack(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.Rec
             order = np.lexsort((rows["start"], rows["doc_id"], parcels))
             rows, parcels = rows.iloc[order], parcels[order]
             columns = {
-                "bucket": buckets.astype(np.int64),
+                "bucket": buckets.astype(np.int32),
                 "doc_id": lists(rows["doc_id"].to_numpy(), parcels, len(buckets)),
                 "start": lists(rows["start"].to_numpy(np.int32), parcels, len(buckets)),
                 "end": pa.nulls(len(buckets), pa.list_(pa.int32())),
