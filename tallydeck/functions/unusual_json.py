@@ -8,11 +8,12 @@ import json
 import re
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantVal
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType, VariantVal
 
 # Tasks need this module, so it travels with them and executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,19 +38,23 @@ def parse_unusual(text: Column) -> Column:
     Half a surrogate pair becomes U+FFFD. Spark walks variants recursively, so a value that lies more than 100 levels
     deep is checked and then kept as its source text, inside an array.
     """
+    variant = to_arrow_type(VariantType())
 
-    @F.pandas_udf("variant")
-    def parsed(texts: pd.Series) -> pd.Series:
-        return texts.map(_variant, na_action="ignore")
+    @F.arrow_udf(VariantType())
+    def parsed(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), variant)
+        return pa.array([_variant(text) if text else None for text in texts.to_pylist()], variant)
 
     return parsed(text)
 
 
-def _variant(text: str) -> VariantVal | None:
+def _variant(text: str) -> dict[str, bytes] | None:
     try:
-        return VariantVal.parseJson(_tamed(text))
+        parsed = VariantVal.parseJson(_tamed(text))
     except ValueError:
         return None
+    return {"value": parsed.value, "metadata": parsed.metadata}
 
 
 def _tamed(text: str) -> str:

@@ -1,11 +1,13 @@
 """Running and trailing totals over time, computed without sorting a whole timeline in one task."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallydeck.functions.clock import day_of, slot_start
+from tallydeck.session import run_together
 from tallydeck.storage.scratch import materialized
 
 
@@ -47,32 +49,28 @@ def totals_before(events: DataFrame, moments: DataFrame, amounts: Sequence[str])
     One scan adds the events up by second, which bounds them by the calendar. A second scan picks out the events of
     those seconds in which a moment lies, and only these are shuffled one by one.
     """
-    second = F.window("at", "1 second")["start"].alias("second")
-    zeros = [F.lit(0).alias(amount) for amount in amounts]
-    moments = materialized(moments.select("at").distinct().select("at", second), "moments")
-
-    seconds = events.select(second, *amounts).union(moments.select("second", *zeros))
-    seconds = seconds.groupBy(F.col("second").alias("at")).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    openings = running_totals(materialized(seconds, "seconds"), amounts).selectExpr(
-        "at AS second", *[f"total_{amount} - {amount} AS opening_{amount}" for amount in amounts]
-    )
+    second, minute = F.window("at", "1 second")["start"].alias("second"), slot_start("at", 1).alias("minute")
+    bit = F.expr("shiftleft(1L, int((at - minute) DIV INTERVAL 1 SECOND))")
+    moments = moments.select("at").distinct()
+    marks = moments.selectExpr("at", *["0"] * len(amounts), "false")
+    timeline = events.selectExpr("at", *amounts, "true AS is_event").union(marks)
 
+    seconds = timeline.groupBy(second).agg(*[F.sum(amount) for amount in amounts]).toDF("at", *amounts)
     # The wanted seconds take one bit each in a row per minute, which is small enough for Spark to broadcast.
-    minute, bit = slot_start("at", 1).alias("minute"), F.expr("shiftleft(1L, int((at - minute) DIV INTERVAL 1 SECOND))")
     wanted = moments.select("at", minute).groupBy("minute").agg(F.bit_or(bit).alias("seconds"))
-    nearby = (
-        events.select("*", minute)
-        .join(materialized(wanted, "wanted-seconds"), "minute")
-        .where(F.col("seconds").bitwiseAND(bit) != 0)
-        .select("at", second, *amounts, F.lit(True).alias("is_event"))
-    )
+    writes = [partial(materialized, seconds, "seconds"), partial(materialized, wanted, "wanted-seconds")]
+    seconds, wanted = run_together(events.sparkSession, writes)
 
+    openings = [f"total_{amount} - {amount} AS opening_{amount}" for amount in amounts]
     so_far = Window.partitionBy("second").orderBy("at", "is_event").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        nearby.union(moments.select("at", "second", *zeros, F.lit(False)))
+        timeline.select("*", minute)
+        .join(wanted, "minute")
+        .where(F.col("seconds").bitwiseAND(bit) != 0)
+        .select("at", second, "is_event", *amounts)
         .withColumns({amount: F.sum(amount).over(so_far) for amount in amounts})
         .where("NOT is_event")
-        .join(openings, "second")
+        .join(running_totals(seconds, amounts).selectExpr("at AS second", *openings), "second")
         .selectExpr("at", *[f"opening_{amount} + {amount} AS {amount}" for amount in amounts])
     )
 

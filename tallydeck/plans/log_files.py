@@ -13,55 +13,55 @@ from tallydeck.functions.clock import day_of, is_one_of_days
 from tallydeck.operators.calendar import distinct_days
 from tallydeck.plans import partials
 from tallydeck.session import run_together
-from tallydeck.sources.tables import literal_paths, read_folders, require_whole_files
+from tallydeck.sources.schemas import SCHEMAS
+from tallydeck.sources.tables import literal_paths, read_checked, read_folders, require_whole_files
 from tallydeck.storage.store import TableStore, Version
 
 FILES = "log_files"
 
+_LOG = "requests_logs"
 _IDENTITY = ["path", "size", "modified"]
 
 
-def follow_log(store: TableStore, log: DataFrame) -> Version:
-    """Bring the partial results up to date with a plain scan of log files, and return them as published."""
+def follow_log(store: TableStore, log_path: str) -> Version:
+    """Bring the partial results up to date with the log files at a path, and return them as published."""
     with store.updating() as version:
         if FILES in version:
-            _take_changes(version, log)
+            _take_changes(version, store.spark.read.load(log_path, "binaryFile").select(*_identity()))
         else:
-            _take_in(version, log)
+            log = read_checked(store.spark, log_path, _LOG)
+            _take_in(version, log, _days_by_file(log))
     return version
 
 
-def _take_in(version: Version, log: DataFrame) -> None:
-    files = log.select(*_identity(), day_of("created_at").alias("day")).distinct()
+def _take_changes(version: Version, present: DataFrame) -> None:
+    known = version.read(FILES)
+    arrived = present.join(known, _IDENTITY, "anti")
+    if outdated := distinct_days(known.join(present, _IDENTITY, "anti"), F.col("day")):
+        remaining = known.join(present, _IDENTITY, "semi")
+        _sum_up_again(version, remaining, outdated)
+        version.replace(FILES, remaining)
+    if paths := _paths(arrived):
+        require_whole_files(version.spark, paths, _LOG)
+        log = read_folders(version.spark, SCHEMAS[_LOG], paths)
+        _take_in(version, log, arrived.join(_days_by_file(log), _IDENTITY, "left"))
+
+
+def _take_in(version: Version, log: DataFrame, files: DataFrame) -> None:
     run_together(version.spark, [lambda: partials.add_rows(version, log), lambda: version.append(FILES, files)])
 
 
-def _take_changes(version: Version, log: DataFrame) -> None:
-    spark, known = version.spark, version.read(FILES)
-    present = known.select(_IDENTITY).limit(0)
-    if files := literal_paths(log.inputFiles()):
-        present = spark.read.load(files, "binaryFile").select(*_identity())
-    changes = (
-        present.withColumn("is_present", F.lit(True))
-        .join(known.select(_IDENTITY).withColumn("is_known", F.lit(True)), _IDENTITY, "full")
-        .where("is_present IS NULL OR is_known IS NULL")
-        .selectExpr("IF(is_present, path, NULL) AS path")
-    )
-    # A null among the changed paths stands for all the files that are gone.
-    changed = {row.path for row in changes.distinct().collect()}
-    if None in changed:
-        remaining = known.join(present, _IDENTITY, "semi")
-        _sum_up_again(version, log, remaining, distinct_days(known.join(present, _IDENTITY, "anti"), F.col("day")))
-        version.replace(FILES, remaining)
-    if new := literal_paths(changed - {None}):
-        require_whole_files(spark, new, "requests_logs")
-        _take_in(version, read_folders(spark, log.schema, new))
+def _sum_up_again(version: Version, files: DataFrame, days: list[date | None]) -> None:
+    log = read_folders(version.spark, SCHEMAS[_LOG], _paths(files.where(is_one_of_days(F.col("day"), days))))
+    partials.replace_days(version, log.where(is_one_of_days(day_of("created_at"), days)), days)
+
+
+def _days_by_file(log: DataFrame) -> DataFrame:
+    return log.select(*_identity(), day_of("created_at").alias("day")).distinct()
 
 
-def _sum_up_again(version: Version, log: DataFrame, files: DataFrame, days: list[date | None]) -> None:
-    paths = files.where(is_one_of_days(F.col("day"), days)).select("path").distinct()
-    rows = read_folders(version.spark, log.schema, literal_paths(row.path for row in paths.collect()))
-    partials.replace_days(version, rows.where(is_one_of_days(day_of("created_at"), days)), days)
+def _paths(files: DataFrame) -> list[str]:
+    return literal_paths(row.path for row in files.select("path").distinct().collect())
 
 
 def _identity() -> list[Column]:

@@ -11,7 +11,7 @@ from tallydeck.plans.log_files import follow_log
 from tallydeck.plans.refresh import RefreshReport, open_rollup_store, refresh_due
 from tallydeck.sources.geocoder import Geocoder
 from tallydeck.sources.schemas import SCHEMAS
-from tallydeck.sources.tables import read_checked_tables
+from tallydeck.sources.tables import read_checked_tables, table_path
 from tallydeck.storage.store import TableStore
 
 SUMMARY_SCHEMA = (
@@ -53,14 +53,13 @@ def run_once(
     ``output_dir/partials`` and refreshes from those. With ``partials_dir``, another job keeps them there.
     """
     needed = ["tache", "rate_buckets", "web_sessions", "geo_data"]
-    needed += ["requests_logs"] if partials_dir is None else []
     needed += ["geocoder_responses"] if geocoder is None else []
     own = [rollup for rollup in catalogue.values() if isinstance(rollup, UserRollup)]
     needed += [table for table in SCHEMAS if table not in needed and any(rollup.reads(table) for rollup in own)]
     tables = dict(zip(needed, read_checked_tables(spark, input_dir, *needed), strict=True))
 
     if partials_dir is None:
-        partials = follow_log(TableStore(spark, f"{output_dir}/partials"), tables["requests_logs"])
+        partials = follow_log(TableStore(spark, f"{output_dir}/partials"), table_path(input_dir, "requests_logs"))
     else:
         partials = TableStore(spark, partials_dir).latest()
     sources = RollupSources.from_partials(partials, **tables)
