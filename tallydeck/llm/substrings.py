@@ -11,15 +11,18 @@ the shuffle. And the windows of a minimiser so frequent that it would crowd its
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallydeck.llm.arrays import SpanHasher, gram_starts, lists, ranges, run_starts, sliced, slices
 from tallydeck.llm.compression import compressor, decompressor, train_dictionary
@@ -37,7 +40,16 @@ _MAX_HEAVY_MINIMISERS = 100_000
 # The parcels are a few times the size of the text, which is what the session's shuffle partitions are sized for.
 _TASKS_PER_PARTITION = 5
 _SPANS = "doc_id long, start long, end long"
-_PARCELS = "bucket int, doc_id array<long>, start array<int>, end array<int>, packed binary"
+_CUT = pa.struct({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()})
+_PARCELS = pa.schema(
+    {
+        "bucket": pa.int32(),
+        "doc_id": pa.list_(pa.int64()),
+        "start": pa.list_(pa.int32()),
+        "end": pa.list_(pa.int32()),
+        "packed": pa.binary(),
+    }
+)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -46,6 +58,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BU
     A window is ``window`` consecutive words between ASCII white space. It is repeated if the same words also start
     earlier: in a document with a smaller id, or earlier in the same one. Spans may overlap. There is a bucket for every
     ``bucket_bytes`` of text, which bounds the memory of a task and does not change what the spans cover.
+
+    The documents are read more than once, and a task that is run again must meet them in the same order, as it does in
+    a table read from files.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -57,8 +72,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BU
 
     # Buckets are equal in size, so dealing them out in turn loads the tasks more evenly than hashing them would.
     tasks = min(layout.buckets, _TASKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    parcels = texts.mapInArrow(partial(_pack, layout=layout), _PARCELS).repartitionById(tasks, "bucket")
-    return parcels.groupBy("bucket").applyInArrow(count_bucket, _SPANS)
+    parcels = texts.mapInArrow(partial(_pack, layout=layout), from_arrow_schema(_PARCELS))
+    return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(count_bucket, _SPANS)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -71,10 +86,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, bucket_bytes
 
     @F.arrow_udf("text binary, n_words long, n_removed long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut(texts[rows], spans[rows]) for rows in slices(texts)])
+        return pa.array([_cut(text.as_py(), own.as_py()) for text, own in zip(texts, spans)], _CUT)
 
     spans = materialized(repeated_spans(docs, window, bucket_bytes), "repeated-spans")
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("n_removed"))
+    # The spans ride in the column that their count replaces, so no other column of the input can clash with them.
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("n_removed"))
     result = cut(utf8("text"), "n_removed")
     return with_results(docs, spans).withColumns(
         {
@@ -96,25 +112,24 @@ class _Layout:
 
 
 class _Words:
-    """The words of some texts, as spans of ``data``, with the text that each is in and its position there."""
+    """The words of some single-spaced texts, with the text that each is in and the first word of each text."""
 
     def __init__(self, texts: list[bytes]) -> None:
-        self.data = b" ".join([b"", *texts, b""])
-        self._bytes = np.frombuffer(self.data, np.uint8)
-        blank = (self._bytes == 0x20) | (self._bytes - 0x09 <= 0x0D - 0x09)
-        self.starts, self.ends = (np.flatnonzero(np.diff(blank)) + 1).reshape(-1, 2).T
-        self.text_ends = np.cumsum(np.fromiter(map(len, texts), int, len(texts)) + 1)
-        self.counts = np.diff(np.searchsorted(self.starts, self.text_ends), prepend=0)
-        self.firsts = np.cumsum(self.counts) - self.counts
-        self.rows = np.repeat(np.arange(len(texts)), self.counts)
+        self._data = b" ".join([b"", *texts, b""])
+        self._bytes = np.frombuffer(self._data, np.uint8)
+        self._starts, self._ends = (np.flatnonzero(np.diff(self._bytes == ord(" "))) + 1).reshape(-1, 2).T
+        text_ends = np.cumsum(np.fromiter(map(len, texts), int, len(texts)) + 1)
+        counts = np.diff(np.searchsorted(self._starts, text_ends), prepend=0)
+        self.firsts = np.cumsum(counts) - counts
+        self.rows = np.repeat(np.arange(len(texts)), counts)
 
     def run_hasher(self) -> SpanHasher:
         """Hashes runs of words."""
-        return SpanHasher(SpanHasher(self._bytes)(self.starts, self.ends))
+        return SpanHasher(SpanHasher(self._bytes)(self._starts, self._ends))
 
     def strings(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The bytes of runs of words."""
-        return [self.data[low:high] for low, high in zip(self.starts[firsts].tolist(), self.ends[ends - 1].tolist())]
+        return [self._data[low:high] for low, high in zip(self._starts[firsts].tolist(), self._ends[ends - 1].tolist())]
 
 
 def _lay_out(texts: DataFrame, window: int, bucket_bytes: int) -> _Layout:
@@ -203,27 +218,25 @@ def _merged_spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 
 
 def _pack(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
-    """One parcel per bucket for the super-k-mers of each few megabytes, and one for the spans already known."""
+    """The parcels of each few megabytes: compressed super-k-mers by bucket, and the spans of those settled at once."""
     packer = compressor(layout.dictionary)
     for batch in sliced(batches, "text", _PACKED_AT_ONCE):
         found, settled = _settle_copies(pd.concat([_super_kmers(part, layout) for part in sliced([batch], "text")]))
-        for rows, routes in ((found, found["route"]), (settled, settled["doc_id"])):
-            buckets, parcels = np.unique(routes.to_numpy() % layout.buckets, return_inverse=True)
-            order = np.lexsort((rows["start"], rows["doc_id"], parcels))
-            rows, parcels = rows.iloc[order], parcels[order]
-            columns = {
-                "bucket": buckets.astype(np.int32),
-                "doc_id": lists(rows["doc_id"].to_numpy(), parcels, len(buckets)),
-                "start": lists(rows["start"].to_numpy(np.int32), parcels, len(buckets)),
-                "end": pa.nulls(len(buckets), pa.list_(pa.int32())),
-                "packed": pa.nulls(len(buckets), pa.binary()),
-            }
-            if "end" in rows:
-                columns["end"] = lists(rows["end"].to_numpy(np.int32), parcels, len(buckets))
-            elif len(rows):
-                strings = np.split(rows["string"].to_numpy(), run_starts(parcels)[1:])
-                columns["packed"] = pa.array([packer.compress(b"\n".join(part)) for part in strings])
-            yield pa.record_batch(columns)
+        if len(found):
+            parcels = _by_bucket(found.drop(columns="route"), found["route"].to_numpy() % layout.buckets)
+            packed = [packer.compress(b"\n".join(strings)) for strings in parcels.pop("string").to_numpy(False)]
+            yield pa.record_batch(parcels | {"end": [None] * len(packed), "packed": packed}, _PARCELS)
+        if len(settled):
+            parcels = _by_bucket(settled, settled["doc_id"].to_numpy() % layout.buckets)
+            yield pa.record_batch(parcels | {"packed": [None] * len(parcels["bucket"])}, _PARCELS)
+
+
+def _by_bucket(rows: pd.DataFrame, buckets: np.ndarray) -> dict:
+    """Columns with one row per bucket, in which each column of ``rows`` has become a list."""
+    buckets, numbers = np.unique(buckets, return_inverse=True)
+    order = np.lexsort((rows["start"], rows["doc_id"], numbers))
+    grouped = {name: lists(values.to_numpy()[order], numbers[order], len(buckets)) for name, values in rows.items()}
+    return {"bucket": buckets, **grouped}
 
 
 def _count_bucket(parcels: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
@@ -272,27 +285,13 @@ def _repeated_windows(found: pd.DataFrame, window: int) -> pd.DataFrame:
     return _merged_spans(doc_ids[later], starts[later], starts[later] + window)
 
 
-def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    """The texts without the words under their spans, null where that changes nothing, and the two counts."""
-    words = _Words(texts.to_pylist())
-    rows = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0))
-    depth = np.zeros(len(words.rows) + 1, int)
-    for name, step in (("start", 1), ("end", -1)):
-        np.add.at(depth, words.firsts[rows] + np.minimum(spans.flatten().field(name), words.counts[rows]), step)
-    removed = np.flatnonzero(np.cumsum(depth) > 0)
-    n_removed = np.bincount(words.rows[removed], minlength=len(texts))
-
-    runs = run_starts(removed - np.arange(len(removed)), words.rows[removed])
-    firsts = removed[runs]
-    following = np.append(words.starts, len(words.data))[firsts + np.diff(runs, append=len(removed))]
-    pieces, resume = {}, {}
-    for row, low, high in zip(words.rows[firsts].tolist(), words.starts[firsts].tolist(), following.tolist()):
-        text_start = words.text_ends[row - 1] + 1 if row else 1
-        pieces.setdefault(row, []).append(words.data[resume.get(row, text_start) : low])
-        resume[row] = high
-    kept = [
-        b"".join([*pieces[row], words.data[resume[row] : words.text_ends[row]]]) if row in pieces else None
-        for row in range(len(texts))
-    ]
-    columns = {"text": pa.array(kept, pa.binary()), "n_words": words.counts, "n_removed": n_removed}
-    return pa.record_batch(columns).to_struct_array()
+def _cut(text: bytes, spans: list[list[int]] | None) -> tuple[bytes | None, int, int]:
+    """A text without the words under its spans, or nothing if it has no span, with its words and the removed ones."""
+    if spans is None:
+        return None, len(text.split()), 0
+    words = re.findall(rb"\S+\s*", text)
+    kept = np.ones(len(words), bool)
+    for start, end in spans:
+        kept[start:end] = False
+    indent = text[: len(text) - len(text.lstrip())]
+    return indent + b"".join(compress(words, kept)), len(words), len(words) - int(kept.sum())
