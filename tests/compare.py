@@ -1,20 +1,19 @@
 """Comparing Spark results with each other and with DuckDB, whatever the order of their rows."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from tallydeck.sources.schemas import SCHEMAS
-from tallydeck.sources.tables import table_path
-
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(sql, data_dir):
     """The columns, with Spark's names for their types, and the rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(found), str(found).lower()) for found in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
