@@ -4,8 +4,8 @@ import pytest
 
 from tallydeck.llm import lines, queries, sql
 from tallydeck.llm.lines import remove_repeated_lines, repeated_runs
-from tests.compare import assert_rows
-from tests.llm.corpora import assert_clashes_kept, assert_matches_sql, documents, with_clashes
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpora import assert_clashes_kept, documents, with_clashes
 
 
 def by_brute_force(texts, min_run):

@@ -12,8 +12,8 @@ from tallydeck.llm import queries, sql
 from tallydeck.llm.tables import read_corpus
 from tallydeck.llm.warc.archives import list_archives, page_index, read_records, write_archives
 from tallydeck.llm.warc.records import ArchiveError, FrameReader, parse_record
-from tests.compare import assert_rows
-from tests.llm.corpora import assert_matches_sql, prose, rows_frame, with_clashes
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpora import prose, rows_frame, with_clashes
 
 RECORD = (
     b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Date: 2025-03-01T00:00:00Z\r\n"
