@@ -57,15 +57,18 @@ def near_copy_vectors(
         """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
         AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"""
     )
-    content = F.when(usable, F.expr("struct(xxhash64(embedding) AS low, xxhash64(1, embedding) AS high)"))
+    content = F.when(usable, F.expr("struct(size(embedding) AS length, xxhash64(embedding), xxhash64(1, embedding))"))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", content.alias("content"))
     members = materialized(rows.drop("embedding"), "vector-contents")
     equals = members.where("content IS NOT NULL").distinct().groupBy("content")
     equals = materialized(equals.agg(F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies")), "distinct-vectors")
-    firsts = rows.join(equals.withColumn("vec_id", F.col("node")), ["vec_id", "content"]).dropDuplicates(["node"])
-    firsts = materialized(_with_caps(firsts.select("node", "copies", "embedding"), min_cosine, recall, seed), "caps")
 
-    found = materialized(_links(firsts, min_cosine, tile), "verified")
+    keys = ["node", "content"]
+    firsts = rows.withColumnRenamed("vec_id", "node").join(equals, keys).dropDuplicates(keys).drop("content")
+    decode = partial(_decode, codes=_codes(equals, min_cosine, recall, seed), seed=seed)
+    decoded = firsts.mapInArrow(decode, f"{firsts.schema.toDDL()}, sketch binary, caps array<long>")
+
+    found = materialized(_links(materialized(decoded, "caps"), min_cosine, tile), "verified")
     components = smallest_linked(found.selectExpr("node AS a", "root AS b"))
     groups = equals.join(found.groupBy("node").agg(F.expr("sum(partners) AS partners")), "node", "left")
     groups = groups.selectExpr("content", "copies - 1 + coalesce(partners, 0) AS n_links", "node AS component_id")
@@ -76,15 +79,13 @@ def near_copy_vectors(
     )
 
 
-def _with_caps(distinct: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
-    """Add each vector's ``sketch`` and its ``caps`` in order. One that has no other of its length is left out."""
-    distinct = materialized(distinct, "vectors")
-    sizes = distinct.groupBy(F.size("embedding")).count().where("count > 1").limit(MAX_DIMENSIONS + 1).collect()
+def _codes(distinct: DataFrame, min_cosine: float, recall: float, seed: int) -> Broadcast:
+    """The fields of a product code for each length that several vectors have. A code has a few thousand words."""
+    sizes = distinct.groupBy("content.length").count().where("count > 1").limit(MAX_DIMENSIONS + 1).collect()
     if len(sizes) > MAX_DIMENSIONS:
         raise ValueError(f"the vectors have more than {MAX_DIMENSIONS} different lengths")
     codes = {size: vars(calibrated_code(size, n_vectors, min_cosine, recall, seed)) for size, n_vectors in sizes}
-    decode = partial(_decode, codes=distinct.sparkSession.sparkContext.broadcast(codes), seed=seed)
-    return distinct.mapInArrow(decode, f"{distinct.schema.toDDL()}, sketch binary, caps array<long>")
+    return distinct.sparkSession.sparkContext.broadcast(codes)
 
 
 def _links(vectors: DataFrame, min_cosine: float, tile: int) -> DataFrame:
@@ -175,6 +176,7 @@ def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], codes: Broadcast, seed: int) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``sketch`` and its ``caps`` in order. One that has no other of its length is left out."""
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for number, (dimension, code) in enumerate(sorted(codes.value.items())):

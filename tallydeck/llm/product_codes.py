@@ -7,30 +7,32 @@ vector is a sum over the blocks, so the few directions above a threshold are lis
 
 import math
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 
 from tallydeck.llm.arrays import ranges
 
-MIN_FILTERS = 32
-
-_VECTORS_PER_CAP = 4
-_MAX_BOOK = 2_048
-_TRIAL_PAIRS = 600
+# The numbers of caps per vector to choose from, and what shuffling one entry costs beside one more vector in its cap.
+_FILTERS = (16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 768)
+_ENTRY_COST = 32
+_MAX_BOOK = 4_096
+_SCREENING_PAIRS, _TRIAL_PAIRS = 100, 1_000
 _DECODED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class ProductCode:
-    """Codebooks of shape (blocks, words, dimension), and the product with a direction at which its cap begins."""
+    """Codebooks of shape (blocks, words, dimension), the fewest caps for a vector, and the product at a cap's edge."""
 
     books: np.ndarray
+    filters: int
     threshold: float = math.inf
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every direction whose product with a unit vector reaches the threshold, as (row, direction) by row.
 
-        For a vector in fewer than ``MIN_FILTERS`` caps, the threshold is lowered until it is in that many.
+        For a vector in fewer than ``filters`` caps, the threshold is lowered until it is in that many.
         """
         found = []
         for first in range(0, len(units), _DECODED_AT_ONCE):
@@ -40,8 +42,8 @@ class ProductCode:
         return np.concatenate(rows), np.concatenate(directions)
 
     def floors(self, units: np.ndarray) -> np.ndarray:
-        """For each vector, the highest threshold that leaves it in ``MIN_FILTERS`` caps."""
-        return _floors(self._products(units))
+        """For each vector, the highest threshold that leaves it in ``filters`` caps."""
+        return _nth_highest_sum(self._products(units), self.filters)
 
     def _products(self, units: np.ndarray) -> np.ndarray:
         return units.astype(np.float32) @ self.books.transpose(0, 2, 1)
@@ -49,8 +51,9 @@ class ProductCode:
     def _decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         products = self._products(units)
         best = products.max(axis=2)
+        thresholds = np.minimum(_nth_highest_sum(products, self.filters), self.threshold)
         # How far a direction may fall short of the best one. Each word chosen uses up some of that.
-        slack = best.sum(axis=0, dtype=float) - np.minimum(_floors(products), self.threshold) + 1e-6
+        slack = best.sum(axis=0, dtype=float) - thresholds + 1e-6
         rows, directions, left = np.arange(len(units)), np.zeros(len(units), np.int64), slack
         for losses in best[:, :, None] - products:
             owners, words = np.nonzero(losses <= slack[:, None])
@@ -66,41 +69,47 @@ class ProductCode:
 
 
 def calibrated_code(dimension: int, n_vectors: int, min_cosine: float, recall: float, seed: int) -> ProductCode:
-    """A code with caps as small as suits ``n_vectors``, widened until they catch enough pairs right at ``min_cosine``.
+    """The cheapest code for ``n_vectors`` that catches enough of the pairs right at ``min_cosine``.
 
-    The rotation is random, so a pair's chance depends only on its angle and can be measured on random pairs.
+    More caps per vector cost shuffle, and wider caps cost comparisons. The rotation is random, so a pair's chance under
+    each choice depends only on its angle and can be measured on random pairs. The last choice compares all with all.
     """
     dice = np.random.default_rng([seed, dimension])
+    rotation = np.linalg.qr(dice.normal(size=(dimension, dimension)))[0]
     ones, asides = _unit(dice.normal(size=(_TRIAL_PAIRS, dimension))), dice.normal(size=(_TRIAL_PAIRS, dimension))
     asides = _unit(asides - (asides * ones).sum(axis=1, keepdims=True) * ones) if dimension > 1 else 0
     others = _unit(min_cosine * ones + math.sqrt(1 - min_cosine**2) * asides)
 
-    directions = n_vectors * MIN_FILTERS / _VECTORS_PER_CAP if dimension > 3 else MIN_FILTERS**1.5
-    while True:
-        code = _random_code(dice, dimension, directions)
-        code = replace(code, threshold=float(np.quantile(code.floors(ones), 0.75)))
-        caps = [rows + _TRIAL_PAIRS * found for rows, found in map(code.decode, (ones, others))]
-        if len(np.unique(np.intersect1d(*caps) % _TRIAL_PAIRS)) >= recall * _TRIAL_PAIRS:
+    def share_caught(code: ProductCode, n_pairs: int) -> float:
+        caps = [rows + n_pairs * found for rows, found in map(code.decode, (ones[:n_pairs], others[:n_pairs]))]
+        return len(np.unique(np.intersect1d(*caps) % n_pairs)) / n_pairs
+
+    cap_sizes = [2**power for power in range(2, n_vectors.bit_length() + 2)]
+    for filters, cap_size in sorted(product(_FILTERS, cap_sizes), key=lambda pair: pair[0] * (_ENTRY_COST + pair[1])):
+        code = ProductCode(_random_books(dice, rotation, n_vectors * filters / cap_size), filters)
+        code = replace(code, threshold=float(np.quantile(code.floors(ones[:_SCREENING_PAIRS]), 0.75)))
+        if share_caught(code, _SCREENING_PAIRS) >= recall - 0.05 and share_caught(code, _TRIAL_PAIRS) >= recall:
             return code
-        directions /= 3
+    return ProductCode(_random_books(dice, rotation, 1), 1)
 
 
-def _random_code(dice: np.random.Generator, dimension: int, directions: float) -> ProductCode:
-    n_blocks = max(1, min(dimension // 2, max(2, math.ceil(math.log(max(directions, 2), _MAX_BOOK)))))
+def _random_books(dice: np.random.Generator, rotation: np.ndarray, directions: float) -> np.ndarray:
+    n_blocks = max(1, min(len(rotation) // 2, max(2, math.ceil(math.log(directions, _MAX_BOOK)))))
     n_words = min(_MAX_BOOK, math.ceil(directions ** (1 / n_blocks)))
-    rotation = np.linalg.qr(dice.normal(size=(dimension, dimension)))[0]
     books = [_unit(dice.normal(size=(n_words, len(axes)))) @ axes for axes in np.array_split(rotation, n_blocks)]
-    return ProductCode((np.stack(books) / math.sqrt(n_blocks)).astype(np.float32))
+    return (np.stack(books) / math.sqrt(n_blocks)).astype(np.float32)
 
 
-def _floors(products: np.ndarray) -> np.ndarray:
+def _nth_highest_sum(products: np.ndarray, n: int) -> np.ndarray:
     def highest(values: np.ndarray) -> np.ndarray:
-        return np.partition(values, max(values.shape[1] - MIN_FILTERS, 0))[:, -MIN_FILTERS:]
+        return np.sort(values)[:, ::-1][:, :n]
 
     sums = highest(products[0])
-    for block in products[1:]:
-        sums = highest((sums[:, :, None] + highest(block)[:, None, :]).reshape(len(sums), -1))
-    return sums.min(axis=1)
+    for block in map(highest, products[1:]):
+        # The i-th highest of one list and the j-th of the other are outdone by i * j - 1 other pairs.
+        ours, theirs = np.nonzero(np.outer(np.arange(sums.shape[1]) + 1, np.arange(block.shape[1]) + 1) <= n)
+        sums = highest(sums[:, ours] + block[:, theirs])
+    return sums[:, -1]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import pytest
 
 from tallydeck.llm import queries
 from tallydeck.llm.embeddings import near_copy_vectors
-from tallydeck.llm.product_codes import MIN_FILTERS, calibrated_code
+from tallydeck.llm.product_codes import calibrated_code
 from tests.compare import assert_rows
 from tests.llm.corpora import rows_frame, smallest_reachable, with_clashes
 
@@ -30,7 +30,7 @@ def found_and_true(spark, vectors, **options):
     return found, linked & ~np.eye(len(vectors), dtype=bool)
 
 
-@pytest.mark.parametrize(("n_vectors", "blocks"), [(300, 2), (10**6, 3)])
+@pytest.mark.parametrize(("n_vectors", "blocks"), [(300, 2), (5 * 10**6, 3)])
 def test_decoding_lists_exactly_the_directions_over_the_threshold(n_vectors, blocks):
     code = calibrated_code(48, n_vectors, 0.9, 0.5, seed=0)
     units = unit(np.random.default_rng(1).normal(size=(5, 48)))
@@ -38,11 +38,19 @@ def test_decoding_lists_exactly_the_directions_over_the_threshold(n_vectors, blo
     assert len(code.books) == blocks
     for row, vector in enumerate(units):
         products = sum(np.ix_(*(code.books @ vector))).ravel()
-        threshold = min(code.threshold, np.partition(products, -MIN_FILTERS)[-MIN_FILTERS])
+        threshold = min(code.threshold, np.partition(products, -code.filters)[-code.filters])
         surely, maybe = (set(np.flatnonzero(products >= threshold + margin)) for margin in (1e-5, -1e-5))
         assert surely <= set(directions[rows == row]) <= maybe
 
 
+def test_caps_stay_small_for_a_billion_vectors():
+    code = calibrated_code(64, 10**9, 0.9, 0.98, seed=0)
+    blocks, words, _ = code.books.shape
+    rows, _ = code.decode(unit(np.random.default_rng(1).normal(size=(100, 64))))
+    assert len(rows) / 100 < 400
+    assert 10**9 * len(rows) / 100 / words**blocks < 64
+
+
 @pytest.mark.parametrize("dimension", [2, 8, 64, 384])
 def test_nine_in_ten_links_are_found_even_right_at_the_threshold_and_none_below_it(spark, dimension):
     dice = np.random.default_rng(dimension)
