@@ -83,7 +83,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents whose language is identified with at least some confidence, with their own columns."""
+    """The documents whose language is identified with at least some confidence, with their own columns.
+
+    A model that learned nothing cannot tell, and so rejects only the texts that are null or have no letter.
+    """
+    if not model.tables:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     packed = docs.select("text", F.struct("*").alias("document"))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_language(packed, model).where(accepted).select("document.*")

@@ -83,8 +83,10 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, model):
 
 
 @pytest.mark.parametrize("rows", [[], [(0, "abc", None), (1, None, "aa"), (2, "123", "aa")]])
-def test_a_model_without_examples_determines_nothing(spark, rows):
-    assert identified(spark, fit_language_model(with_clashes(documents(spark, rows))), ["abc"]) == [("und", 0)]
+def test_a_model_without_examples_determines_nothing_and_rejects_no_words(spark, rows):
+    model = fit_language_model(with_clashes(documents(spark, rows)))
+    assert identified(spark, model, ["abc"]) == [("und", 0)]
+    assert_rows(keep_identified(documents(spark, ["abc", "12", None]), model).select("text"), [("abc",)])
 
 
 def test_the_sample_bounds_the_model_but_leaves_out_no_language(spark):
