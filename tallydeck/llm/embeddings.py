@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydeck.llm.arrays import lists
+from tallydeck.llm.arrays import SpanHasher, lists
 from tallydeck.llm.links import bucket_mates, by_bucket, merged, smallest_linked, whole_buckets
 from tallydeck.llm.product_codes import ProductCode, calibrated_code
 from tallydeck.operators.components import to_component
@@ -94,7 +94,9 @@ def _links(vectors: DataFrame, min_cosine: float, tile: int) -> DataFrame:
     crowded = entries.groupBy("cap").agg(F.expr("count(*) AS size"), F.expr("min_by(node, xxhash64(node)) AS pivot"))
     crowded = materialized(crowded.where(F.col("size") > tile), "crowded")
     roomy = by_bucket(join_on_keys(entries, crowded, ["cap"], "anti"), ["cap"])
-    plausible = roomy.mapInArrow(partial(_plausible, min_cosine=min_cosine), "node long, cap long")
+    plausible = roomy.mapInArrow(partial(_plausible, min_cosine=min_cosine), "node long, cap long, company long")
+    # Near copies share many caps, and only the first in which the same ones meet can have a pair to count.
+    plausible = plausible.groupBy("node", "company").agg(F.expr("min(cap) AS cap"))
 
     crowds = materialized(join_on_keys(entries, crowded, ["cap"]).select("node", "cap", "pivot"), "crowds")
     balls = materialized(_balls(crowds, vectors, min_cosine), "balls")
@@ -192,18 +194,19 @@ def _decode(batches: Iterator[pa.RecordBatch], codes: Broadcast, seed: int) -> I
 
 
 def _plausible(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """The entries whose sketch is near enough to another in the same cap that their vectors may be linked."""
+    """The entries that near sketches connect to others in their cap, each with a hash of that ``company`` of nodes."""
     flips = math.acos(min_cosine) / math.pi
     limit = _SKETCH_BITS * flips + _SKETCH_MARGIN * (1 + math.sqrt(_SKETCH_BITS * flips * (1 - flips)))
     for batch, starts in whole_buckets(batches, ["cap"]):
         sketches = np.frombuffer(b"".join(batch["sketch"].to_numpy(False)), np.uint64).reshape(len(batch), -1)
-        paired = np.zeros(len(batch), bool)
+        rows = roots = np.arange(len(batch))
         for left, right in bucket_mates(starts, len(batch)):
-            undecided = ~(paired[left] & paired[right])
-            left, right = left[undecided], right[undecided]
             near = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1) <= limit
-            paired[left[near]] = paired[right[near]] = True
-        yield batch.select(["node", "cap"]).filter(paired)
+            roots = merged(roots, left[near], right[near])
+        companies = np.zeros(len(batch), np.uint64)
+        np.add.at(companies, roots, SpanHasher(batch["node"].to_numpy().view(np.uint64))(rows, rows + 1))
+        entries = batch.select(["node", "cap"]).append_column("company", pa.array(companies[roots].view(np.int64)))
+        yield entries.filter(np.bincount(roots)[roots] > 1)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import pytest
 from tallydeck.llm import queries
 from tallydeck.llm.embeddings import near_copy_vectors
 from tallydeck.llm.product_codes import calibrated_code
+from tallydeck.storage.scratch import materialized
 from tests.compare import assert_rows
 from tests.llm.corpora import rows_frame, smallest_reachable, with_clashes
 
@@ -25,7 +26,8 @@ def vectors_frame(spark, rows):
 
 
 def found_and_true(spark, vectors, **options):
-    found = near_copy_vectors(vectors_frame(spark, enumerate(vectors.tolist())), **options).orderBy("vec_id").collect()
+    stored = materialized(vectors_frame(spark, enumerate(vectors.tolist())), "vectors")
+    found = near_copy_vectors(stored, **options).orderBy("vec_id").collect()
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     return found, linked & ~np.eye(len(vectors), dtype=bool)
 
