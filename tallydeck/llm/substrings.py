@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallydeck.llm.arrays import SpanHasher, gram_starts, lists, ranges, run_starts, sliced, slices
+from tallydeck.llm.arrays import SpanHasher, gram_starts, lists, run_starts, sliced, slices
 from tallydeck.llm.compression import compressor, decompressor, train_dictionary
 from tallydeck.llm.tables import utf8, with_results
 from tallydeck.storage.scratch import materialized

@@ -28,6 +28,7 @@ LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "L
 CHATTER = "I crossed that bridge every day for thirty years and I will believe it when I see it with my own eyes. " * 3
 NOTICE = "We use cookies to make this site work and to measure how it is used. By staying here you agree to that."
 COMMENTS = "".join(f'<div class="{{0}}"><b>Reader {n}</b><p>{CHATTER}</p></div>' for n in range(6))
+MARKUP_PIECES = [" ", *"< > </ /> <!-- --> = ' \" & # p a h1 h2 li td svg script title body x".split()]
 
 LAYOUTS = {
     "semantic": f"""<header><h1><a href="/">The Courier</a></h1><p>News since 1901</p></header>
@@ -107,7 +108,8 @@ def test_a_model_learns_what_its_own_labels_say(spark):
     [
         ("<p> a\n\t<b>b</b>c&nbsp; &lt;d&gt; &#233;&#x20AC; &amp;amp; </p>", ["a bc <d> é€ &amp;"]),
         ('<script>"</p>"</script><STYLE>p{}</STYLE><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
-        ("<ul><li>a<li>b<br>c</ul></div>d<svg><title>no</title><path/></svg>e<button>no</button>", ["a", "b", "c", "de"]),
+        ("<ul><li>a<li>b<br>c</ul></div>d", ["a", "b", "c", "d"]),
+        ("a<svg><title>no</title><path/></svg>b<button>no</button>", ["ab"]),
         ("<p>cut<a href='x", ["cut"]),
         ("<p>cut</", ["cut"]),
         ("<p>open<script>never closed", ["open"]),
@@ -119,7 +121,7 @@ def test_markup_becomes_blocks_of_plain_text(html, expected):
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ /> <!-- --> = ' \" & # p a h1 h2 li td svg script title body x".split() + [" "])))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_any_markup_gives_a_tree(pieces):
     nodes = Page("".join(pieces)).nodes
     assert all(node.depth == nodes[node.parent].depth + 1 for node in nodes[1:])
