@@ -90,12 +90,13 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     A source's stream can end inside a document. The text of that copy is the words taken, joined by spaces. Rows that
     agree in id, source and text are taken for copies of one row.
     """
+    key, identity = F.xxhash64("doc_id").alias("key"), ["key", "checksum"]
     # The one shuffle of the texts serves both dropping repeated rows and the join.
     taken = (
-        docs.select(F.struct("doc_id", _checksum()).alias("identity"), F.struct("*").alias("document"))
-        .repartition("identity")
-        .dropDuplicates(["identity"])
-        .join(mix.select(F.struct("doc_id", "checksum").alias("identity"), "size", F.inline("copies")), "identity")
+        docs.select(key, _checksum(), F.struct("*").alias("document"))
+        .repartition(*identity)
+        .dropDuplicates(identity)
+        .join(mix.select(key, "checksum", "size", F.inline_outer("copies")).where("epoch IS NOT NULL"), identity)
         .withColumn("taken", F.expr(_TOKENS_OF.format("pieces")))
     )
     text = F.col("document.text")
