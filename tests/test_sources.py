@@ -168,7 +168,7 @@ def test_publishing_replaces_rollups_and_inserts_only_absent_places(spark, datab
     theirs.write.option("createTableColumnTypes", "city VARCHAR(100)").jdbc(service.url, "served_places")
     settings = tmp_path / "databases.json"
     settings.write_text(json.dumps({"service": asdict(service)}))
-    cities = {"web_sessions": [session("New")], "geocoder_responses": [response("New", hit())]}
+    cities = {"web_sessions": [session("Theirs ")], "geocoder_responses": [response("Theirs ", hit())]}
     for day, status in (("2025-03-01", 200), ("2025-03-02", 500)):
         log = [request(day, status=status)]
         data = write_tables(tmp_path / day, requests_logs=log, geo_data=[place("Theirs", latitude=2.0)], **cities)
@@ -178,7 +178,7 @@ def test_publishing_replaces_rollups_and_inserts_only_absent_places(spark, datab
         assert served.columns == ["Hour", "Taux d'erreurs en %"]
         assert_rows(served, [(at(day), 100.0 * (status == 500))])
     stored = service.read(spark, "geo_data", "longitude")
-    assert_rows(stored.select("city", "latitude"), [("Theirs", 1.0), ("New", 48.5)])
+    assert_rows(stored.select("city", "latitude"), [("Theirs", 1.0), ("Theirs ", 48.5)])
 
 
 def test_a_replacement_that_the_database_refuses_leaves_the_old_rows(spark, database):
