@@ -3,16 +3,23 @@
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallydeck.plans.catalogue import DEFAULT_INTERVALS, Catalogue, RollupSources, UserRollup
-from tallydeck.plans.enrichment import EnrichmentReport, enrich, live_answers, open_place_store, recorded_answers
-from tallydeck.plans.log_files import follow_log
+from tallydeck.plans.enrichment import (
+    EnrichmentReport,
+    enrich_from_counts,
+    live_answers,
+    open_place_store,
+    recorded_answers,
+)
+from tallydeck.plans.following import follow_log, follow_sessions
 from tallydeck.plans.refresh import RefreshReport, open_rollup_store, refresh_due
+from tallydeck.session import run_together
 from tallydeck.sources.geocoder import Geocoder
 from tallydeck.sources.schemas import SCHEMAS
 from tallydeck.sources.tables import read_checked_tables, table_path
-from tallydeck.storage.store import TableStore
+from tallydeck.storage.store import TableStore, Version
 
 SUMMARY_SCHEMA = (
     "run_at timestamp_ntz, refreshed bigint, skipped bigint, known_places bigint, sessions_loaded bigint, "
@@ -49,19 +56,24 @@ def run_once(
     A failed refresh fails the run before enrichment starts. With a ``geocoder``, new cities are looked up over HTTP and
     the answers kept in ``output_dir/answers``; without one they are taken from the table of recorded responses.
 
-    A run reads only the log files that are new since the last one. It adds them to the daily partial results in
-    ``output_dir/partials`` and refreshes from those. With ``partials_dir``, another job keeps them there.
+    A run reads only the log and session files that are new since the last one. It adds them to the summaries in
+    ``output_dir/partials`` and ``output_dir/sessions``, and works from those. With ``partials_dir``, another job keeps
+    the log's partial results there.
     """
-    needed = ["tache", "rate_buckets", "web_sessions", "geo_data"]
-    needed += ["geocoder_responses"] if geocoder is None else []
+    needed = ["tache", "rate_buckets", "geo_data"] + (["geocoder_responses"] if geocoder is None else [])
     own = [rollup for rollup in catalogue.values() if isinstance(rollup, UserRollup)]
     needed += [table for table in SCHEMAS if table not in needed and any(rollup.reads(table) for rollup in own)]
-    tables = dict(zip(needed, read_checked_tables(spark, input_dir, *needed), strict=True))
 
-    if partials_dir is None:
-        partials = follow_log(TableStore(spark, f"{output_dir}/partials"), table_path(input_dir, "requests_logs"))
-    else:
-        partials = TableStore(spark, partials_dir).latest()
+    def log_partials() -> Version:
+        if partials_dir is not None:
+            return TableStore(spark, partials_dir).latest()
+        return follow_log(TableStore(spark, f"{output_dir}/partials"), table_path(input_dir, "requests_logs"))
+
+    def session_counts() -> DataFrame:
+        return follow_sessions(TableStore(spark, f"{output_dir}/sessions"), table_path(input_dir, "web_sessions"))
+
+    tables = dict(zip(needed, read_checked_tables(spark, input_dir, *needed), strict=True))
+    partials, sessions = run_together(spark, [log_partials, session_counts])
     sources = RollupSources.from_partials(partials, **tables)
     refresh = refresh_due(open_rollup_store(spark, f"{output_dir}/rollups"), sources, run_at, catalogue)
 
@@ -70,5 +82,5 @@ def run_once(
     else:
         answers = live_answers(TableStore(spark, f"{output_dir}/answers"), geocoder)
     with open_place_store(spark, f"{output_dir}/places", tables["geo_data"]).updating() as version:
-        enrichment = enrich(version, tables["web_sessions"], answers, website_ids)
+        enrichment = enrich_from_counts(version, sessions, answers, website_ids)
     return RunReport(run_at, refresh, enrichment)

@@ -1,4 +1,4 @@
-"""The scheduled run follows a folder of log files, and its rollups always equal a build from all of them."""
+"""The scheduled run follows folders of input files, and its results always equal those from all of them."""
 
 from datetime import timedelta
 from itertools import count
@@ -8,10 +8,11 @@ import pytest
 
 from tallydeck.plans import refresh, scheduled, sql
 from tallydeck.plans.catalogue import ROLLUPS
+from tallydeck.plans.following import follow_sessions
 from tallydeck.sources.schemas import SchemaError
 from tallydeck.storage.store import TableStore
 from tests.compare import assert_matches_sql
-from tests.samples import arrow_table, at, awkward_tables, request, write_tables
+from tests.samples import arrow_table, at, awkward_tables, drop_file, request, session, write_tables
 from tests.stops import unreadable
 
 LOG = awkward_tables(seed=3)["requests_logs"]
@@ -83,3 +84,20 @@ def test_a_new_file_that_lacks_a_column_fails_the_run(service):
     pq.write_table(arrow_table("requests_logs", [request()]).drop_columns("status"), service.log / "new.parquet")
     with pytest.raises(SchemaError, match="status is missing"):
         service.run()
+
+
+def test_sessions_are_counted_once_per_file_and_anew_after_a_purge(spark, tmp_path):
+    store, folder = TableStore(spark, str(tmp_path / "store")), tmp_path / "sessions"
+
+    def counts():
+        return dict(follow_sessions(store, str(folder)).select("city", "sessions").collect())
+
+    drop_file(folder, "web_sessions", [session("A"), session("A")])
+    assert counts() == {"A": 2}
+    (first,) = folder.iterdir()
+    drop_file(folder, "web_sessions", [session("A"), session("B")])
+    with unreadable(spark.read.parquet(str(first))):
+        assert counts() == counts() == {"A": 3, "B": 1}
+    assert store.latest().number == 2
+    first.unlink()
+    assert counts() == {"A": 1, "B": 1}
