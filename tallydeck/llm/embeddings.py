@@ -49,7 +49,8 @@ def near_copy_vectors(
     always. ``component_id`` is the smallest id that links reach, and the vector with that id is the one kept.
 
     Vectors of different lengths are not compared. One that is null, empty or zero, has a null or non-finite component,
-    or has no id links with nothing. A repeated row counts as one vector and is returned as often as it comes.
+    or has no id links with nothing. A repeated row counts as one vector and is returned as often as it comes. Of
+    different vectors under one id, only one is compared.
     """
     if not 0 < min_cosine <= 1 or not 0 < recall < 1:
         raise ValueError("the cosine must be above 0 and at most 1, and the recall between 0 and 1")
@@ -60,7 +61,7 @@ def near_copy_vectors(
     content = F.when(usable, F.expr("struct(size(embedding) AS length, xxhash64(embedding), xxhash64(1, embedding))"))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", content.alias("content"))
     members = materialized(rows.drop("embedding"), "vector-contents")
-    equals = members.where("content IS NOT NULL").distinct().groupBy("content")
+    equals = members.dropna().groupBy("vec_id").agg(F.expr("min(content) AS content")).groupBy("content")
     equals = materialized(equals.agg(F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies")), "distinct-vectors")
 
     keys = ["node", "content"]

@@ -92,6 +92,8 @@ def test_unusable_vectors_repeats_lengths_and_clashing_columns(spark):
     expected += [(20, 1, 20, True), (21, 1, 20, False), (21, 1, 20, False), (None, 0, None, True)]
     rows += [(30, [1.0, 1.0, 0.0]), (31, [2.0]), (32, [5.0]), (33, [-5.0])]
     expected += [(30, 0, 30, True), (31, 1, 31, True), (32, 1, 31, False), (33, 0, 33, True)]
+    rows += [(40, [1.0, -1.0]), (40, [0.0, 0.0, 1.0]), (41, [2.0, -2.0])]
+    expected += [(40, 1, 40, True), (40, 0, 40, True), (41, 1, 40, False)]
     vectors = with_clashes(vectors_frame(spark, rows), "n_links", "cap")
     assert_rows(near_copy_vectors(vectors), expected)
     assert near_copy_vectors(vectors.limit(0)).isEmpty()
