@@ -34,6 +34,7 @@ BUCKET_BYTES = 4 << 20
 
 _MINIMISER_WORDS = 4
 _PACKED_AT_ONCE = 8 << 20
+_PACKING_LEVEL = 5
 # The share of the corpus that is read to lay out the buckets, but no less than so many bytes.
 _PILOT_SHARE, _PILOT_BYTES = 0.005, 2 << 20
 _MAX_HEAVY_MINIMISERS = 100_000
@@ -219,7 +220,7 @@ def _merged_spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 
 def _pack(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
     """The parcels of each few megabytes: compressed super-k-mers by bucket, and the spans of those settled at once."""
-    packer = compressor(layout.dictionary)
+    packer = compressor(layout.dictionary, level=_PACKING_LEVEL)
     for batch in sliced(batches, "text", _PACKED_AT_ONCE):
         found, settled = _settle_copies(pd.concat([_super_kmers(part, layout) for part in sliced([batch], "text")]))
         if len(found):
