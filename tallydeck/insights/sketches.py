@@ -102,25 +102,27 @@ def heavy_hitters(log: DataFrame, share: float = HEAVY_SHARE, name_sketches: int
     For names, the last two hold up to an average of 3.5 times ``name_sketches`` names in a row. The log is read once.
     """
     counters = math.ceil(_COUNTERS_PER_HEAVY_ITEM / share)
-    # The first item of every row is a constant, whose count is the number of rows.
-    items = "concat(array('', hashed_ip, path), coalesce(map_keys(param_map), array()))"
+    items = "concat(array(hashed_ip, path), coalesce(map_keys(param_map), array()))"
+    frequent = f"approx_top_k_accumulate(item, {counters}) FILTER (WHERE item IS NOT NULL) AS frequent"
+    # Sketch 0 takes the visitors, and is offered one for every row. Sketch 1 takes the paths, and the others the names.
     return (
-        with_param_map(log)
+        with_param_map(log.withColumn("params", F.expr("IF(contains(params, ':'), params, NULL)")))
         .selectExpr(f"posexplode({items}) AS (position, item)")
-        .where("item IS NOT NULL")
         .groupBy(
-            F.expr("elt(least(position, 3) + 1, 'row', 'hashed_ip', 'path', 'param') AS dimension"),
-            F.expr(f"IF(position < 3, 0, pmod(hash(item), {name_sketches})) AS sketch"),
+            F.expr(f"IF(position < 2, position, 2 + pmod(hash(item), {name_sketches})) AS sketch"),
             F.expr(f"spark_partition_id() DIV {_MERGE_FAN_IN} AS batch"),
         )
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS frequent"), F.expr("count_if(position = 0) AS n"))
-        .groupBy("dimension", "sketch")
-        .agg(F.expr(f"approx_top_k_combine(frequent, {counters}) AS frequent"), F.expr("sum(n) AS n"))
-        .selectExpr("dimension", "frequent", "sum(n) OVER () AS n")
-        .selectExpr("dimension", "n", f"inline(approx_top_k_estimate(frequent, {counters})) (item, requests_estimate)")
-        .where(F.col("requests_estimate") >= 0.75 * share * F.col("n"))
-        .where("dimension <> 'row'")
-        .drop("n")
+        .agg(F.expr(frequent), F.expr("count(*) AS offered"))
+        .groupBy("sketch")
+        .agg(F.expr(f"approx_top_k_combine(frequent, {counters}) AS frequent"), F.expr("sum(offered) AS offered"))
+        .selectExpr("sketch", "frequent", "sum(IF(sketch = 0, offered, 0)) OVER () AS log_rows")
+        .selectExpr(
+            "elt(least(sketch, 2) + 1, 'hashed_ip', 'path', 'param') AS dimension",
+            f"inline(approx_top_k_estimate(frequent, {counters})) (item, requests_estimate)",
+            "log_rows",
+        )
+        .where(F.col("requests_estimate") >= 0.75 * share * F.col("log_rows"))
+        .drop("log_rows")
     )
 
 
