@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydeck.functions.clock import moment, seconds_between, slot_start
+from tallydeck.functions.clock import moment, seconds_between
 from tallydeck.functions.text import is_identifier
+from tallydeck.operators.keyed import look_up
+from tallydeck.operators.running import ordered_blocks
 
 
 def latest_refreshes(times: DataFrame) -> DataFrame:
@@ -28,36 +30,37 @@ def overdue_feeds(intervals: DataFrame, latest: DataFrame, now: datetime) -> Dat
 def refresh_gaps(intervals: DataFrame, times: DataFrame) -> DataFrame:
     """For every listed feed, its distinct refreshes, the gaps between them and how many exceed its interval.
 
-    The records are first summed up per feed and minute, so the window over a feed is bounded by the calendar. A gap
-    inside a minute can exceed only an interval that is not positive.
+    The records are first summed up in blocks of equal size, so the window over a feed sees one row for each block.
     """
-    in_minute = Window.partitionBy("feed_name", "minute").orderBy("refreshed_at")
-    minutes = (
-        times.where("refreshed_at IS NOT NULL")
-        .select("feed_name", "refreshed_at")
-        .distinct()
-        .withColumn("minute", slot_start("refreshed_at", 1))
-        .withColumn("before", F.lag("refreshed_at").over(in_minute))
-        .groupBy("feed_name", "minute")
+    records = times.where("refreshed_at IS NOT NULL").select("feed_name", "refreshed_at")
+    in_block = Window.partitionBy("feed_name", "block").orderBy("refreshed_at")
+    gaps = (
+        ordered_blocks(records, "feed_name", "refreshed_at")
+        .withColumn("before", F.lag("refreshed_at").over(in_block))
+        .withColumn("gap", seconds_between("before", "refreshed_at"))
+    )
+    blocks = (
+        look_up(gaps, intervals, "feed_name")
+        .groupBy("feed_name", "block")
         .agg(
             F.expr("count(*) AS records"),
             F.expr("min(refreshed_at) AS first"),
             F.expr("max(refreshed_at) AS last"),
-            F.max(seconds_between("before", "refreshed_at")).alias("longest_inside"),
+            F.expr("max(gap) AS longest_inside"),
+            F.expr("count_if(gap > 60L * interval_minutes) AS late_inside"),
         )
-        .withColumn("before", F.lag("last").over(Window.partitionBy("feed_name").orderBy("minute")))
+        .withColumn("before", F.lag("last").over(Window.partitionBy("feed_name").orderBy("block")))
         .withColumn("lead_in", seconds_between("before", "first"))
     )
-    late = "IF(lead_in > 60L * interval_minutes, 1, 0) + IF(interval_minutes > 0, 0, coalesce(records - 1, 0))"
     span = seconds_between("min(first)", "max(last)").cast("double")
     return (
-        intervals.join(minutes, "feed_name", "left")
+        intervals.join(blocks, "feed_name", "left")
         .groupBy("feed_name")
         .agg(
             F.expr("coalesce(sum(records), 0) AS refreshes"),
             F.try_divide(span, F.expr("sum(records) - 1")).alias("mean_gap_seconds"),
             F.expr("double(max(greatest(lead_in, longest_inside))) AS max_gap_seconds"),
-            F.expr(f"sum({late}) AS late_gaps"),
+            F.expr("coalesce(sum(late_inside), 0) + count_if(lead_in > 60L * interval_minutes) AS late_gaps"),
         )
     )
 

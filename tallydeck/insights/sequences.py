@@ -1,8 +1,7 @@
 """Patterns in the order of each visitor's requests. Copies of a request count once.
 
-One visitor may hold a large share of the log, so no window here spans a visitor's requests. Each report works on short
-blocks of time first and then stitches the blocks together from a row or two per block. ``block_minutes`` changes no
-result: shorter blocks spread a flood over more tasks and leave more to stitch.
+One visitor may hold a large share of the log, even within one moment, so no window here spans a visitor's requests.
+Each report works on blocks of them first and then stitches the blocks together from a row or two per block.
 """
 
 from collections.abc import Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallydeck.functions.clock import slot_start
 from tallydeck.functions.requests import IS_ERROR, IS_METERED, IS_THROTTLED
+from tallydeck.operators.running import ordered_blocks
 
 VISIT_GAP_MINUTES = 30
 CANDIDATE_LIMITS = (5, 10, 20, 30, 60, 100, 200, 500, 1000)
@@ -24,6 +24,7 @@ def visitor_visits(log: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Data
     """
     pieces = (
         _requests(log, "path", f"{IS_ERROR} AS is_error")
+        .distinct()
         .groupBy(slot_start("created_at", gap_minutes).alias("block"), "hashed_ip")
         .agg(
             F.expr("min(created_at) AS started_at"),
@@ -50,32 +51,36 @@ def visitor_visits(log: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Data
     )
 
 
-def visitor_peak_rate(log: DataFrame, block_minutes: int = 10) -> DataFrame:
+def visitor_peak_rate(log: DataFrame) -> DataFrame:
     """Each visitor's most requests within any 60 seconds, and the first moment at which it had that many.
 
     A request raises the rate when it is made and lowers it when it expires, so the rate is a running sum; a sliding
-    frame would recount a burst for each of its requests. A request that expires in the next block goes there too.
+    frame would recount a burst for each of its requests. At one instant the expiries come first, so the sum never
+    overshoots. A block's peak is its highest rise on top of the net change of all blocks before it.
     """
-    expiry, next_block = "created_at + INTERVAL 60 SECONDS", f"block + INTERVAL {block_minutes} MINUTES"
-    steps = (
-        _requests(log)
-        .withColumn("block", slot_start("created_at", block_minutes))
-        .withColumn("block", F.expr(f"explode(array(block, {next_block}))"))
-        .where(f"{expiry} >= block")
-        .repartition("block", "hashed_ip")
-        .withColumn("step", F.expr("explode(array(1, -1))"))
-        .selectExpr("block", "hashed_ip", "step", f"IF(step > 0, created_at, {expiry}) AS at")
+    steps = _requests(log).selectExpr(
+        "id", "hashed_ip", "stack(2, created_at, 1, created_at + INTERVAL 60 SECONDS, -1) AS (at, step)"
     )
+    so_far = Window.partitionBy("block", "hashed_ip").orderBy("at", "step").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = (
+        ordered_blocks(steps, "hashed_ip", "at", "step", "id")
+        .withColumn("rise", F.sum("step").over(so_far))
+        .groupBy("block", "hashed_ip")
+        .agg(
+            F.expr("count_if(step > 0) AS requests"),
+            F.expr("sum(step) AS net"),
+            F.expr("max(rise) AS rise"),
+            F.expr("min_by(at, struct(-rise, at)) AS at"),
+        )
+    )
+    opening = F.sum("net").over(Window.partitionBy("hashed_ip").orderBy("block")) - F.col("net")
     return (
-        steps.withColumn("rate", F.sum("step").over(Window.partitionBy("block", "hashed_ip").orderBy("at")))
-        .where("step > 0 AND at >= block")
-        .groupBy("hashed_ip", "rate")
-        .agg(F.expr("count(*) AS requests"), F.expr("min(at) AS at"))
+        blocks.withColumn("rate", opening + F.col("rise"))
         .groupBy("hashed_ip")
         .agg(
             F.expr("sum(requests) AS requests"),
             F.expr("max(rate) AS peak_rate"),
-            F.expr("max_by(at, rate) AS peak_at"),
+            F.expr("min_by(at, struct(-rate, at)) AS peak_at"),
         )
     )
 
@@ -85,6 +90,7 @@ def ratelimit_what_if(log: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS)
     excess = ", ".join(f"{limit}, sum(greatest(requests - {limit}, 0))" for limit in limits)
     return (
         _requests(log.where(IS_METERED))
+        .distinct()
         .groupBy("hashed_ip", slot_start("created_at", 1))
         .agg(F.expr("count(*) AS requests"))
         .groupBy("hashed_ip")
@@ -99,7 +105,7 @@ def ratelimit_what_if(log: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS)
     )
 
 
-def throttle_episodes(log: DataFrame, block_minutes: int = 1) -> DataFrame:
+def throttle_episodes(log: DataFrame) -> DataFrame:
     """Each unbroken run of a visitor's metered requests that the rate limiter refused, and when the next got through.
 
     An episode is the refused requests that share a ``recovery``, the next request that was let through. Those at the
@@ -108,9 +114,9 @@ def throttle_episodes(log: DataFrame, block_minutes: int = 1) -> DataFrame:
     """
     latest_first = Window.partitionBy("block", "hashed_ip").orderBy(F.desc("created_at"), F.desc("id"))
     let_through = F.min(F.expr("IF(is_refused, NULL, struct(created_at, id))"))
+    requests = _requests(log.where(IS_METERED), f"({IS_THROTTLED}) IS TRUE AS is_refused")
     pieces = (
-        _requests(log.where(IS_METERED), f"({IS_THROTTLED}) IS TRUE AS is_refused")
-        .withColumn("block", slot_start("created_at", block_minutes))
+        ordered_blocks(requests, "hashed_ip", "created_at", "id")
         .withColumns(
             {
                 "recovery": let_through.over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -146,4 +152,4 @@ def throttle_episodes(log: DataFrame, block_minutes: int = 1) -> DataFrame:
 
 def _requests(log: DataFrame, *columns: str) -> DataFrame:
     known = log.dropna(subset=["hashed_ip", "created_at"])
-    return known.selectExpr("id", "hashed_ip", "created_at", *columns).distinct()
+    return known.selectExpr("id", "hashed_ip", "created_at", *columns)

@@ -11,6 +11,15 @@ from tallydeck.session import run_together
 from tallydeck.storage.scratch import materialized
 
 
+def ordered_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """The distinct rows, cut along ``order`` into numbered blocks of about equal size. ``block`` rises with the order.
+
+    The cuts follow the rows and not the clock, so they also split a flood of one entity, even within a single instant,
+    while most entities lie in one block. Spark draws the cuts anew for each action: use the result once in a plan.
+    """
+    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()).distinct()
+
+
 def running_totals(events: DataFrame, amounts: Sequence[str], restart_daily: bool = False) -> DataFrame:
     """One row per distinct time ``at``, with each amount then and its ``total_<amount>`` up to and including it.
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallydeck.session import local_session
+from tallydeck.session import local_session, temporary_settings
 from tests.samples import awkward_tables, write_tables
 
 
@@ -31,6 +31,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def partitions(spark, request):
+    """Shuffles into as many partitions as the test names, however few its rows are."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(request.param),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        yield request.param
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return sample_folder("sf0.01")

@@ -1,10 +1,11 @@
+import random
+
 import pytest
 
 from tallydeck.insights import api_keys, crawler, quality, queries, sequences, sql
 from tallydeck.sources.schemas import ENTITIES
-from tallydeck.sources.tables import read_log
 from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import at, frame, log_frame, request, run
+from tests.samples import at, frame, log_frame, request, run, write_tables
 
 REPORTS = {
     queries.route_daily_health: sql.ROUTE_DAILY_HEALTH_SQL,
@@ -38,11 +39,19 @@ def test_report_matches_its_sql(spark, data_dir, report):
     assert_matches_sql(report(spark, data_dir), REPORTS[report], data_dir)
 
 
-@pytest.mark.parametrize("block_minutes", [1, 7, 1440])
-def test_the_length_of_the_blocks_changes_no_result(spark, awkward_dir, block_minutes):
-    log = read_log(spark, awkward_dir)
-    assert_matches_sql(sequences.visitor_peak_rate(log, block_minutes), sql.VISITOR_PEAK_RATE_SQL, awkward_dir)
-    assert_matches_sql(sequences.throttle_episodes(log, block_minutes), sql.THROTTLE_EPISODES_SQL, awkward_dir)
+@pytest.mark.parametrize("report", [queries.visitor_peak_rate, queries.throttle_episodes, queries.refresh_gaps])
+@pytest.mark.parametrize("partitions", [1, 7, 90], indirect=True)
+def test_the_number_of_blocks_changes_no_result(spark, awkward_dir, partitions, report):
+    assert_matches_sql(report(spark, awkward_dir), REPORTS[report], awkward_dir)
+
+
+@pytest.mark.parametrize("report", [queries.visitor_peak_rate, queries.throttle_episodes])
+@pytest.mark.parametrize("partitions", [40], indirect=True)
+def test_a_flood_is_stitched_from_blocks_that_end_inside_an_instant(spark, tmp_path, partitions, report):
+    dice, times = random.Random(4), ["12:00:00", "12:00:30", "12:01:00", "12:01:30"]
+    rows = [request(f"2025-03-01 {dice.choice(times)}", status=dice.choice([429] * 60 + [200])) for _ in range(2_000)]
+    data_dir = write_tables(tmp_path, requests_logs=rows + rows[:300])
+    assert_matches_sql(report(spark, data_dir), REPORTS[report], data_dir)
 
 
 def test_a_pause_of_exactly_the_gap_starts_a_visit(spark):

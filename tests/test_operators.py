@@ -11,7 +11,7 @@ from tallydeck.operators import keyed
 from tallydeck.operators.components import connected_components
 from tallydeck.operators.proximity import with_cluster
 from tallydeck.operators.ranking import exact_percentiles
-from tallydeck.operators.running import running_totals
+from tallydeck.operators.running import ordered_blocks, running_totals
 from tallydeck.sources.tables import records_frame
 from tests.compare import assert_rows
 from tests.samples import at
@@ -96,6 +96,14 @@ def test_exact_percentiles_equal_sorting(spark):
     assert_rows(exact_percentiles(table(spark, "g string, v double", rows), ["g"], "v", percents), expected)
 
 
+@pytest.mark.parametrize("partitions", [30], indirect=True)
+def test_ordered_blocks_split_a_third_of_all_rows_at_one_instant(spark, partitions):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 500, id % 1000) AS visitor", "id % 3 AS at", "id")
+    blocks = [row.block for row in sorted(ordered_blocks(rows.union(rows), "visitor", "at", "id").collect())]
+    assert len(blocks) == 30_000 and blocks == sorted(blocks)
+    assert max(map(blocks.count, set(blocks))) < 2 * len(blocks) / partitions
+
+
 @pytest.mark.parametrize("restart_daily", [False, True])
 def test_running_totals_equal_summing_all_earlier_events(spark, restart_daily):
     rng = random.Random(9)
