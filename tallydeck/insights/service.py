@@ -9,23 +9,35 @@ from tallydeck.functions.clock import day_of
 from tallydeck.functions.requests import IS_ERROR, route_of
 from tallydeck.operators.calendar import fill_silent_hours
 from tallydeck.operators.keyed import join_on_keys
-from tallydeck.operators.ranking import exact_percentiles
+from tallydeck.operators.ranking import band_of, exact_percentiles
 from tallydeck.operators.running import trailing_parts
+from tallydeck.storage.scratch import materialized
 
 INCIDENT_ERROR_PCT = 30
 ANOMALY_FACTOR = 3
 
 
 def route_daily_health(log: DataFrame) -> DataFrame:
-    """Requests, visitors, error rate and exact median and 95th percentile latency per day and route."""
+    """Requests, visitors, error rate and exact median and 95th percentile latency per day and route.
+
+    One scan counts by visitor and by band of latency. A second one fetches the latencies in the percentiles' bands.
+    """
     keys = ["day", "route"]
     requests = log.where("created_at IS NOT NULL").withColumns({"day": day_of("created_at"), "route": route_of("path")})
-    traffic = requests.groupBy(keys).agg(
-        F.expr("count(*) AS requests"),
-        F.expr("count(DISTINCT hashed_ip) AS visitors"),
-        F.expr(f"100D * count_if({IS_ERROR}) / count(*) AS error_pct"),
+    bands = (
+        requests.withColumn("band", band_of("process_time"))
+        .selectExpr(*keys, "status", "stack(2, 1, band, NULL, 0, NULL, hashed_ip) AS (weight, band, visitor)")
+        .groupBy(*keys, "band")
+        .agg(
+            F.expr("sum(weight) AS requests"),
+            F.expr("count(DISTINCT visitor) AS visitors"),
+            F.expr(f"sum(IF({IS_ERROR}, weight, 0)) AS errors"),
+        )
     )
-    latency = exact_percentiles(requests, keys, "process_time", {"p50_ms": 50, "p95_ms": 95})
+    bands = materialized(bands, "route-bands")
+    traffic = bands.groupBy(keys).agg(*figures("requests"), F.expr("sum(visitors) AS visitors"), *figures("error_pct"))
+    percents = {"p50_ms": 50, "p95_ms": 95}
+    latency = exact_percentiles(requests, keys, "process_time", percents, bands.select(*keys, "band", "requests"))
     return join_on_keys(traffic, latency, keys, "left")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallydeck.cli import REPORTS
 from tallydeck.dashboard import series
 from tallydeck.functions.clock import day_of
-from tallydeck.insights import crawler
+from tallydeck.insights import crawler, service
 from tallydeck.operators.keyed import look_up
 from tallydeck.plans import refresh
 from tallydeck.plans.catalogue import DEFAULT_INTERVALS, RollupSources
@@ -116,6 +116,18 @@ def test_the_traffic_of_runs_takes_two_scans_of_the_log(spark, awkward_dir):
     assert rows_read.value == 2 * log.count()
 
 
+def test_route_health_takes_two_scans_of_the_log(spark, awkward_dir):
+    (log,) = read_tables(spark, awkward_dir, "requests_logs")
+    watched, rows_read = counting_reads(log)
+    service.route_daily_health(watched).collect()
+    assert rows_read.value == 2 * log.count()
+
+
+@pytest.mark.parametrize("name", ["visitor_peak_rate", "throttle_episodes", "refresh_gaps"])
+def test_the_blocks_of_a_report_are_cut_in_one_place(spark, awkward_dir, plan_of, name):
+    assert plan_of(REPORTS[name](spark, awkward_dir)).count("rangepartitioning") == 1
+
+
 def test_a_small_batch_meets_only_its_own_ids_in_the_request_table(spark, plan_of, tmp_path):
     table, rows = RequestTable(spark, str(tmp_path)), [request() for _ in range(50)]
     table.insert(log_frame(spark, rows).withColumn("day", day_of("created_at")))
