@@ -36,12 +36,14 @@ _TILE_FIELDS = ("item_start", "doc_start", "length")
 class LeakRule:
     """When an item counts as leaked: tiles of at least ``min_match`` tokens cover ``min_coverage`` of it.
 
-    One tile of ``long_tile`` tokens is too long for chance, and is enough however long the item is.
+    One tile of ``long_tile`` tokens is too long for chance, and is enough however long the item is. Half of a short
+    question can be one everyday phrase, so a share counts only from ``min_tokens`` on; a shorter item must be whole.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     long_tile: int = 13
+    min_tokens: int = 8
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_match <= self.long_tile or not 0 < self.min_coverage <= 1:
@@ -49,7 +51,8 @@ class LeakRule:
 
     def is_met(self, covered: str, longest: str) -> Column:
         """The rule for an item of ``n_tokens``, given SQL for its covered tokens and for its longest tile."""
-        return (F.expr(f"({covered}) / n_tokens") >= self.min_coverage) | (F.expr(longest) >= self.long_tile)
+        enough = F.expr(f"({covered}) >= least(n_tokens, {self.min_tokens})")
+        return enough & (F.expr(f"({covered}) / n_tokens") >= self.min_coverage) | (F.expr(longest) >= self.long_tile)
 
 
 def tile_benchmark(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
