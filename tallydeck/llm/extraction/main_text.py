@@ -21,20 +21,27 @@ from tallydeck.llm.extraction.tree_model import Forest, TreeModel, fit_tree_mode
 from tallydeck.llm.tables import utf8
 
 MAX_PAGES = 2_000
+SAMPLE_BYTES = 16_000_000
 
 FURNITURE, WRAPPER, CONTENT = _STATES = range(3)
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = MAX_PAGES, penalty: float = 1.0, steps: int = 120) -> TreeModel:
-    """Learn from at most ``max_pages`` rows of ``html`` and ``main_text``, which has one line for each block to keep.
+def fit_extractor(
+    labelled: DataFrame,
+    max_pages: int = MAX_PAGES,
+    sample_bytes: int = SAMPLE_BYTES,
+    penalty: float = 1.0,
+    steps: int = 120,
+) -> TreeModel:
+    """Learn from a sample of rows of ``html`` and ``main_text``, which has one line for each block to keep.
 
-    Rows in which either is null are left out. Without any others the model has learned nothing and extracts nothing.
+    The sample has at most ``max_pages`` whole pages, and overruns ``sample_bytes`` of html by at most one of them. A
+    repeated row counts once, and one in which either column is null is left out. Without any others the model has
+    learned nothing and extracts nothing.
     """
     pages = labelled.dropna(subset=["html", "main_text"]).select(utf8("html"), utf8("main_text"))
-    sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-    parsed = sample.mapInArrow(
-        _labelled_trees, "features array<double>, parents array<long>, depths array<long>, states array<long>"
-    ).toArrow()
+    schema = "features array<double>, parents array<long>, depths array<long>, states array<long>"
+    parsed = _sample(pages, max_pages, sample_bytes).mapInArrow(_labelled_trees, schema).toArrow()
     if not len(parsed):
         return TreeModel(np.zeros((node_features(Page("")).shape[1], len(_STATES))), np.zeros((len(_STATES),) * 2))
     features, parents, depths, states = (column.to_numpy() for column in parsed.columns)
@@ -56,6 +63,15 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     return pages.withColumn("text", main_text(utf8("html")))
 
 
+def _sample(pages: DataFrame, max_pages: int, sample_bytes: int) -> DataFrame:
+    """The first distinct pages in hash order. Only their hashes and sizes are ranked, so no other page is shuffled."""
+    draw = F.xxhash64("html", "main_text")
+    firsts = pages.select(draw.alias("draw"), F.length("html")).distinct().orderBy("draw").limit(max_pages).collect()
+    draws, sizes = np.array(firsts, np.int64).reshape(-1, 2).T
+    last_draw = max(draws[np.cumsum(sizes) - sizes < sample_bytes].tolist(), default=None)
+    return pages.where(draw <= F.lit(last_draw)).distinct().orderBy(draw)
+
+
 def _tree(page: Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return node_features(page), *np.array([(node.parent, node.depth) for node in page.nodes]).T
 

@@ -103,6 +103,15 @@ def test_a_model_learns_what_its_own_labels_say(spark):
     assert extracted(spark, fit_extractor(starter_pages(spark, 0)), page) == [""]
 
 
+def test_the_sample_is_bounded_by_pages_and_by_bytes_and_takes_a_repeated_page_once(spark):
+    rows = [(f"<nav>{'a' * n}</nav><p>{'b' * (90 - n)}</p>", "b" * (90 - n)) for n in range(1, 30)]
+    pages, page_bytes = rows_frame(spark, "html string, main_text string", rows), len(rows[0][0])
+    by_pages = fit_extractor(pages, max_pages=3)
+    by_bytes = fit_extractor(pages.union(pages).repartition(5), sample_bytes=2 * page_bytes + 1)
+    np.testing.assert_allclose(by_pages.weights, by_bytes.weights)
+    assert not np.allclose(by_pages.weights, fit_extractor(pages, sample_bytes=2 * page_bytes).weights)
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
