@@ -7,50 +7,58 @@ Positions are joined on their fingerprints, and each match is extended over the
 A boilerplate line can be the fingerprint of a third of all documents, so positions are never paired with each other.
 Each carries its neighbours' hashes, and is matched with the earliest position that agrees with it over one extension.
 A longer match reaches the next fingerprint on either side, so chaining the extensions gives the whole repeated run.
+
+A run is measured in words as well. One that is shorter than a window but has ``min_words`` words is a fingerprint by
+itself, and is matched with its earliest copy in the same way.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydeck.llm.tables import with_results
+from tallydeck.llm.tables import UNSPACED, with_results
 from tallydeck.operators.keyed import join_on_keys
 from tallydeck.storage.scratch import materialized
 
 MIN_RUN = 3
 
 _PADDING = " \t\r\v\f"
+_WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 
 
-def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, min_words: int | None = None) -> DataFrame:
     """The stretches ``first_line`` to ``last_line`` of each ``doc_id`` that repeat earlier lines, counted from 0.
 
-    A line is in one if it lies in a run of ``min_run`` lines that also starts earlier: in a document with a smaller id,
-    or higher up in the same one. ``earliest_doc_id`` is the first document that has any part of the stretch. Lines are
-    compared without the white space around them. Blank lines neither count towards a run nor break it.
+    A line is in one if it lies in a run of ``min_run`` lines or ``min_words`` words that also starts earlier: in a
+    document with a smaller id, or higher up in the same one. ``earliest_doc_id`` is the first document that has any
+    such run of the stretch. Lines are compared without the white space around them. Blank lines neither count towards
+    a run nor break it. In scripts without spaces, each character counts as a word.
+
+    ``min_words`` is by default ``min_run``, the fewest words that so many lines can have.
     """
-    if min_run < 1:
-        raise ValueError("a run has at least one line")
+    min_words = min_run if min_words is None else min_words
+    if min_run < 1 or min_words < 1:
+        raise ValueError("a run has at least one line and one word")
     positions = materialized(_fingerprint_positions(docs, min_run), "line-fingerprints")
     shared = positions.groupBy("fingerprint").count().where("count > 1")
     matched = join_on_keys(positions, shared, ["fingerprint"], "semi")
-    extended = materialized(_extended(matched, min_run), "line-matches")
+    runs = materialized(_extended(matched, min_run).unionByName(_short_runs(docs, min_run, min_words)), "line-matches")
     earliest = (
-        extended.groupBy("fingerprint", "extension")
+        runs.groupBy("fingerprint", "extension")
         .agg(F.expr("min(struct(doc_id, first_line)) AS earliest"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    matches = join_on_keys(extended, earliest, ["fingerprint", "extension"])
+    matches = join_on_keys(runs, earliest, ["fingerprint", "extension"])
     return _chained(matches.where("struct(doc_id, first_line) > earliest"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int | None = None) -> DataFrame:
     """Every row with the :func:`repeated_runs` deleted from its ``text``, and the number of ``lines_removed``.
 
     A text that loses all of its lines becomes empty. Null texts, texts shorter than a run and rows without an id stay
     as they are. Rows that share an id are one document: none is earlier than another, and all lose the same lines.
     """
     numbers = F.expr("flatten(collect_list(sequence(first_line, last_line))) AS lines_removed")
-    marked = with_results(docs, repeated_runs(docs, min_run).groupBy("doc_id").agg(numbers))
+    marked = with_results(docs, repeated_runs(docs, min_run, min_words).groupBy("doc_id").agg(numbers))
     removed = F.col("lines_removed")
     return marked.withColumns(
         {
@@ -60,13 +68,22 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
 
-def _fingerprint_positions(docs: DataFrame, window: int) -> DataFrame:
-    """One row per selected line: its hash, and the hashes and numbers of the lines within a window of it."""
+def _filled_lines(docs: DataFrame) -> DataFrame:
+    """For each document the ``texts``, ``hashes`` and ``numbers`` of its lines that are not blank."""
     lines = F.transform(
         F.split("text", "\n"),
-        lambda line, number: F.struct(F.xxhash64(F.btrim(line, F.lit(_PADDING))).alias("hash"), number.alias("number")),
+        lambda line, number: F.struct(F.btrim(line, F.lit(_PADDING)).alias("text"), number.alias("number")),
     )
-    filled = F.filter(lines, lambda line: line["hash"] != F.xxhash64(F.lit("")))
+    hashes = "transform(lines, line -> xxhash64(line.text)) AS hashes"
+    return (
+        docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+        .select("doc_id", F.filter(lines, lambda line: line["text"] != "").alias("lines"))
+        .selectExpr("doc_id", "lines.text AS texts", hashes, "lines.number AS numbers")
+    )
+
+
+def _fingerprint_positions(docs: DataFrame, window: int) -> DataFrame:
+    """One row per selected line: its hash, and the hashes and numbers of the lines within a window of it."""
     hashes = f"slice(hashes, start, {window})"
     minima = f"""array_distinct(transform(
         IF(size(hashes) >= {window}, sequence(1, size(hashes) - {window} + 1), array()),
@@ -77,12 +94,7 @@ def _fingerprint_positions(docs: DataFrame, window: int) -> DataFrame:
         'anchor', least(at, {window}),
         'hashes', slice(hashes, {around}),
         'numbers', slice(numbers, {around}))"""
-    return (
-        docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .select("doc_id", filled.alias("lines"))
-        .selectExpr("doc_id", "lines.hash AS hashes", "lines.number AS numbers")
-        .selectExpr("doc_id", f"inline(transform({minima}, at -> {position}))")
-    )
+    return _filled_lines(docs).selectExpr("doc_id", f"inline(transform({minima}, at -> {position}))")
 
 
 def _extended(positions: DataFrame, window: int) -> DataFrame:
@@ -101,6 +113,27 @@ def _extended(positions: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _short_runs(docs: DataFrame, window: int, min_words: int) -> DataFrame:
+    """Each run of fewer lines than a window that has ``min_words`` words. Its fingerprint covers all of it."""
+    # Words beyond min_words decide nothing, so a line is only counted that far.
+    opening = rf"^(?:\s*(?:{_WORD})){{1,{min_words}}}"
+    words = F.transform("texts", lambda line: F.regexp_count(F.regexp_extract(line, opening, 0), F.lit(_WORD)))
+    lengths = f"filter(sequence(1, {window}), n -> n < {window} AND n <= size(hashes))"
+    starts = f"""filter(
+        sequence(1, size(hashes) - n + 1),
+        at -> aggregate(slice(words, at, n), 0, (total, more) -> total + more) >= {min_words})"""
+    run = """named_struct(
+        'fingerprint', xxhash64(slice(hashes, at, n)),
+        'extension', 0L,
+        'first_line', element_at(numbers, at),
+        'last_line', element_at(numbers, at + n - 1))"""
+    return (
+        _filled_lines(docs)
+        .withColumn("words", words)
+        .selectExpr("doc_id", f"inline(flatten(transform({lengths}, n -> transform({starts}, at -> {run}))))")
+    )
+
+
 def _chained(matches: DataFrame) -> DataFrame:
     downwards = Window.partitionBy("doc_id").orderBy("first_line", "last_line")
     reached = F.max("last_line").over(downwards.rowsBetween(Window.unboundedPreceding, -1))

@@ -49,7 +49,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that came earlier in the corpus."""
+    """Every document without the lines and runs of lines, of three words or more, that came earlier in the corpus."""
     return remove_repeated_lines(read_corpus(spark, data_dir)).select("doc_id", "text", "lines_removed")
 
 

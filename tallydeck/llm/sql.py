@@ -1,13 +1,18 @@
 """The corpus queries that plain SQL can state, by brute force, in DuckDB's dialect."""
 
-DEDUPLICATED_LINES_SQL = r"""
+from tallydeck.llm.tables import UNSPACED
+
+DEDUPLICATED_LINES_SQL = rf"""
 WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents),
 lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split),
 filled AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM lines WHERE bare <> ''),
+ahead AS (
+    SELECT doc_id, list(number) OVER down AS numbers, list(bare) OVER down AS texts
+    FROM filled WINDOW down AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
 runs AS (
-    SELECT doc_id, number AS first, lead(number, 2) OVER down AS last,
-           [bare, lead(bare) OVER down, lead(bare, 2) OVER down] AS run
-    FROM filled WINDOW down AS (PARTITION BY doc_id ORDER BY number) QUALIFY last IS NOT NULL),
+    SELECT doc_id, numbers[1] AS first, numbers[n] AS last, array_to_string(texts[1:n], chr(10)) AS run
+    FROM ahead, range(1, 4) AS lengths(n)
+    WHERE n <= len(texts) AND len(regexp_extract_all(run, '[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+')) >= 3),
 later AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1),
 removed AS (SELECT DISTINCT doc_id, unnest(generate_series(first, last)) AS number, true AS gone FROM later),
 rest AS (

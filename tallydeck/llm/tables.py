@@ -14,6 +14,14 @@ SCHEMAS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The scripts that put no spaces between words, as the ranges of a character class: first Thai, Lao, Tibetan, Myanmar,
+# Khmer and the Tai scripts, then kana, Bopomofo and Yi, then Han.
+UNSPACED = (
+    "\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf"
+    "\u3040-\u312f\u31f0-\u31ff\uff66-\uff9f\ua000-\ua48f"
+    "\u3005-\u3007\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003fffd"
+)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One corpus table. Embeddings come in single or double precision, so theirs is the schema of their files."""

@@ -1,11 +1,12 @@
 import random
+from itertools import combinations_with_replacement
 
 import pytest
 
 from tallydeck.llm import lines, queries, sql
 from tallydeck.llm.lines import remove_repeated_lines, repeated_runs
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.corpora import assert_clashes_kept, documents, with_clashes
+from tests.llm.corpora import assert_clashes_kept, documents, prose, with_clashes
 
 
 def by_brute_force(texts, min_run):
@@ -29,6 +30,33 @@ def test_every_repeated_run_is_found(spark, min_run):
     assert_rows(found, list(by_brute_force(texts, min_run)))
 
 
+@pytest.mark.parametrize(("min_run", "min_words"), [(3, 3), (3, 1), (5, 6)])
+def test_every_repeated_run_of_enough_words_is_found(spark, min_run, min_words):
+    dice = random.Random(min_words)
+    choices = ["a", "b", "c d", " c d\r", "e\tf  g", "h i j k l m n", "", " "]
+    texts = [dice.choices(choices, k=dice.randint(1, 9)) for _ in range(80)]
+    seen, expected = set(), []
+    for doc_id, text in enumerate(texts):
+        filled, removed = [number for number, line in enumerate(text) if line.strip()], set()
+        for first, last in combinations_with_replacement(filled, 2):
+            run = tuple(line.strip() for line in text[first : last + 1] if line.strip())
+            if run in seen and (len(run) >= min_run or len(" ".join(run).split()) >= min_words):
+                removed.update(range(first, last + 1))
+            seen.add(run)
+        expected.append((doc_id, "\n".join(line for n, line in enumerate(text) if n not in removed), len(removed)))
+    found = remove_repeated_lines(documents(spark, list(map("\n".join, texts))), min_run, min_words)
+    assert_rows(found.select("doc_id", "text", "lines_removed"), expected)
+
+
+def test_repeats_of_one_or_two_lines_are_deleted(spark):
+    # The notices are made up for the test.
+    long, notice, unspaced = prose(0, 400), "All rights reserved.", "本站内容未经许可不得转载"
+    first = f"{long}\n{notice}\n{unspaced}\nHome\nAbout us"
+    texts = [first, long, f"x\n{notice}\ny", f"{unspaced}\nz", "Home\n\nAbout us\nw", "About us\nv"]
+    found = remove_repeated_lines(documents(spark, texts)).select("doc_id", "text", "lines_removed")
+    assert_rows(found, [(0, first, 0), (1, "", 1), (2, "x\ny", 1), (3, "z", 1), (4, "w", 3), (5, texts[5], 0)])
+
+
 def test_a_match_is_extended_to_both_ends_of_the_run(spark):
     texts = ["x a b c d e f g y", "p q a b c d e f g r a b", "c d e z c d e"]
     runs = repeated_runs(documents(spark, [text.replace(" ", "\n") for text in texts]))
