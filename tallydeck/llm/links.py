@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tallydeck.llm.arrays import run_starts
 from tallydeck.operators.components import connected_components
 from tallydeck.operators.keyed import look_up
-from tallydeck.storage.scratch import materialized
-
-LINKS_PER_TASK = 1_000_000
 
 
 def by_bucket(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,23 +51,8 @@ def merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def smallest_linked(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``node`` that the links ``(a, b)`` join to another, with the smallest node that it reaches as ``component``.
-
-    Links that are counted to fit in one task are merged there, which saves many passes. More are contracted by joins.
-    """
-    links = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    links = materialized(links.distinct(), "links")
-    if links.count() <= links_per_task:
-        return materialized(links.coalesce(1).mapInArrow(_merge_all, "node long, component long"), "components")
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """Each ``node`` that the links ``(a, b)`` join to another, with the smallest node it reaches as ``component``."""
     components = connected_components(links)
     smallest = components.groupBy("component").agg(F.expr("min(node) AS smallest"))
     return look_up(components, smallest, "component").selectExpr("node", "smallest AS component")
-
-
-def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if ends:
-        nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
-        roots = merged(np.arange(len(nodes)), *numbers.reshape(-1, 2).T)
-        yield pa.record_batch({"node": nodes, "component": nodes[roots]})

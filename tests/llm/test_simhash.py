@@ -76,9 +76,14 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     assert drop_near_copies(docs.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("links_per_task", [1_000, 0])
-def test_long_chains_get_their_smallest_node_in_one_task_and_in_many(spark, links_per_task):
+def test_long_chains_get_their_smallest_node(spark):
     nodes = random.Random(0).sample(range(-100, 100), 90)
     links = [*pairwise(nodes[:60]), *[(nodes[60], node) for node in nodes[60:]]]
-    found = smallest_linked(rows_frame(spark, "a long, b long", links), links_per_task)
+    found = smallest_linked(rows_frame(spark, "a long, b long", links))
     assert dict(found.collect()) == smallest_reachable(nodes, links)
+
+
+def test_even_a_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
+    links = rows_frame(spark, "a long, b long", [(3, 2), (2, 1), (1, 2), (7, 7), (9, 8)])
+    monkeypatch.setattr(type(links), "coalesce", lambda *_: pytest.fail("the links were gathered"))
+    assert_rows(smallest_linked(links), [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)])
