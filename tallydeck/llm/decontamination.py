@@ -3,6 +3,7 @@
 A seed is a run of ``min_match`` tokens, and every tile is a chain of seeds that both texts have. So one scan cuts each
 document down to an excerpt, the tokens under seeds that pass a Bloom filter of the benchmark, and no whole text is ever
 shuffled. Excerpts and items are joined on their seeds, and a pair that could reach the threshold is tiled.
+An item of fewer tokens has one seed: all of them.
 
 The filter has a fixed largest size and only saves work. A benchmark of any size gives the same answer.
 """
@@ -58,18 +59,21 @@ class LeakRule:
 def tile_benchmark(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` meet the rule, with their ``coverage`` of the item's tokens.
 
-    Tokens are runs of letters and digits, without case. A tile has an ``item_start``, a ``doc_start`` and a ``length``
-    of at least ``min_match`` tokens, so a null, empty or shorter text on either side matches nothing. Repeated rows
-    count once. Documents without an id are not searched; an item without one is.
+    Tokens are runs of letters and digits, without case, and single characters in scripts without spaces. A tile has an
+    ``item_start``, a ``doc_start`` and a ``length`` of at least ``min_match`` tokens, or is all of a shorter item. A
+    text without tokens matches nothing. Repeated rows count once. Documents without an id are not searched; an item
+    without one is.
     """
     min_match = rule.min_match
     items = _items(benchmark, min_match)
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
+    lengths = items.where("size(tokens) > 0").selectExpr(f"least(size(tokens), {min_match}) AS length").distinct()
+    seed_lengths = [row.length for row in lengths.collect()] or [min_match]
     excerpts = (
         docs.where("doc_id IS NOT NULL")
         .select(F.col("doc_id").cast("long"), utf8("text"))
         .mapInArrow(
-            partial(_excerpts, seed_filter=seed_filter, min_match=min_match),
+            partial(_excerpts, seed_filter=seed_filter, seed_lengths=seed_lengths),
             "doc_id long, seeds array<long>, excerpt array<long>, positions array<long>",
         )
     )
@@ -125,9 +129,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return docs.join(materialized(leaking, "contaminated"), "doc_id", "anti")
 
 
-def _seeds(tokens: Tokens, min_match: int) -> tuple[np.ndarray, np.ndarray]:
-    starts = gram_starts(tokens.rows, min_match)
-    return starts, SpanHasher(tokens.hashes)(starts, starts + min_match)
+def _tokens(batch: pa.RecordBatch) -> Tokens:
+    return Tokens(batch["text"], digits=True, split_unspaced=True)
+
+
+def _item_seeds(tokens: Tokens, min_match: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and hashes of the runs of ``min_match`` tokens, and of each whole text that has fewer."""
+    ends = np.arange(len(tokens.rows)) + np.minimum(tokens.counts, min_match)[tokens.rows]
+    starts = np.flatnonzero(ends <= np.cumsum(tokens.counts)[tokens.rows])
+    return starts, SpanHasher(tokens.hashes)(starts, ends[starts])
+
+
+def _passing_seeds(tokens: Tokens, length: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, lengths and hashes of the runs of ``length`` tokens that pass the Bloom filter in ``words``."""
+    starts = gram_starts(tokens.rows, length)
+    seeds = SpanHasher(tokens.hashes)(starts, starts + length)
+    for probe in range(_FILTER_PROBES):
+        bits = (seeds + probe * (seeds >> 32)) & (64 * len(words) - 1)
+        passed = (words[bits >> 6] >> (bits & 63)) & 1 == 1
+        starts, seeds = starts[passed], seeds[passed]
+    return starts, np.full(len(starts), length), seeds
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
@@ -135,8 +156,8 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            tokens = Tokens(batch["text"], digits=True)
-            starts, seeds = _seeds(tokens, min_match)
+            tokens = _tokens(batch)
+            starts, seeds = _item_seeds(tokens, min_match)
             yield (
                 batch.drop_columns("text")
                 .append_column("tokens", lists(tokens.hashes.view(np.int64), tokens.rows, len(batch)))
@@ -185,20 +206,19 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return words.view(np.uint64)
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch], seed_filter: Broadcast, min_match: int) -> Iterator[pa.RecordBatch]:
-    words = seed_filter.value
+def _excerpts(
+    batches: Iterator[pa.RecordBatch], seed_filter: Broadcast, seed_lengths: list[int]
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
-        tokens = Tokens(batch["text"], digits=True)
-        starts, seeds = _seeds(tokens, min_match)
-        for probe in range(_FILTER_PROBES):
-            bits = (seeds + probe * (seeds >> 32)) & (64 * len(words) - 1)
-            passed = (words[bits >> 6] >> (bits & 63)) & 1 == 1
-            starts, seeds = starts[passed], seeds[passed]
-        kept = np.unique(ranges(starts, np.full(len(starts), min_match)))
+        tokens = _tokens(batch)
+        passing = [_passing_seeds(tokens, length, seed_filter.value) for length in seed_lengths]
+        starts, lengths, seeds = map(np.concatenate, zip(*passing))
+        order = np.argsort(starts, kind="stable")
+        kept = np.unique(ranges(starts, lengths))
         rows = tokens.rows[kept]
         columns = {
             "doc_id": batch["doc_id"],
-            "seeds": lists(seeds.view(np.int64), tokens.rows[starts], len(batch)),
+            "seeds": lists(seeds[order].view(np.int64), tokens.rows[starts[order]], len(batch)),
             "excerpt": lists(tokens.hashes[kept].view(np.int64), rows, len(batch)),
             "positions": lists(kept - (np.cumsum(tokens.counts) - tokens.counts)[rows], rows, len(batch)),
         }
@@ -210,7 +230,7 @@ def _tiles(min_match: int) -> Column:
         # A token that matches nothing stands for each gap in the excerpt.
         gaps = np.flatnonzero(np.diff(positions) > 1) + 1
         excerpt, positions = np.insert(excerpt, gaps, 0), np.insert(positions, gaps, -1)
-        found = greedy_tiles(tokens.view(np.uint64), excerpt.view(np.uint64), min_match)
+        found = greedy_tiles(tokens.view(np.uint64), excerpt.view(np.uint64), min(min_match, len(tokens)))
         return [(here, positions[there], length) for here, there, length in found]
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: long' for name in _TILE_FIELDS)}>>")

@@ -1,13 +1,16 @@
 """Words without case or punctuation, found for a batch of texts at once."""
 
+import re
 import unicodedata
 
 import numpy as np
 import pyarrow as pa
 
 from tallydeck.llm.arrays import SpanHasher
+from tallydeck.llm.tables import UNSPACED
 
 _SPACE = ord(" ")
+_UNSPACED = re.compile(f"[{UNSPACED}]")
 
 
 class Tokens:
@@ -15,10 +18,10 @@ class Tokens:
 
     Combining marks belong to the token that they touch. All texts lie in one array of code points in which everything
     outside a token is a space: ``starts`` and ``ends`` index it, ``hasher`` hashes its spans, and ``rows`` tells the
-    text of each token.
+    text of each token. With ``split_unspaced``, each character of a script without spaces is a token of its own.
     """
 
-    def __init__(self, texts: pa.Array, digits: bool = False) -> None:
+    def __init__(self, texts: pa.Array, digits: bool = False, split_unspaced: bool = False) -> None:
         folded = [unicodedata.normalize("NFC", text.decode(errors="replace")).lower() for text in texts.to_pylist()]
         points = np.frombuffer(f" {' '.join(folded)} ".encode("utf-32-le"), np.uint32)
         present = np.flatnonzero(np.bincount(points))
@@ -30,6 +33,12 @@ class Tokens:
 
         points = spelling[points]
         starts, ends = (np.flatnonzero(np.diff(points != _SPACE)) + 1).reshape(-1, 2).T
+        if split_unspaced:
+            alone = np.zeros_like(solid)
+            alone[present] = solid[present] & [bool(_UNSPACED.match(chr(point))) for point in present]
+            if alone.any():
+                cuts = _cuts(points, solid, alone)
+                starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
         if "M" in classes:
             real = np.logical_or.reduceat(solid[points], starts)
             starts, ends = starts[real], ends[real]
@@ -39,3 +48,10 @@ class Tokens:
         self.rows = np.repeat(np.arange(len(folded)), self.counts)
         self.hasher = SpanHasher(points)
         self.hashes = self.hasher(starts, ends)
+
+
+def _cuts(points: np.ndarray, solid: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """The places inside runs of letters at which a character that stands ``alone`` begins, or ends with its marks."""
+    places = np.flatnonzero(solid[points] | (points == _SPACE))
+    before, after = points[places[:-1]], points[places[1:]]
+    return places[1:][solid[before] & solid[after] & (alone[before] | alone[after])]
