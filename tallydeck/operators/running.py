@@ -1,5 +1,6 @@
 """Running and trailing totals over time, computed without sorting a whole timeline in one task."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,14 +11,23 @@ from tallydeck.functions.clock import day_of, slot_start
 from tallydeck.session import run_together
 from tallydeck.storage.scratch import materialized
 
+# A task needs about 300 MB to take the copies out of so many narrow rows.
+ROWS_PER_BLOCK = 1_000_000
+
 
 def ordered_blocks(rows: DataFrame, *order: str) -> DataFrame:
     """The distinct rows, cut along ``order`` into numbered blocks of about equal size. ``block`` rises with the order.
 
     The cuts follow the rows and not the clock, so they also split a flood of one entity, even within a single instant,
     while most entities lie in one block. Spark draws the cuts anew for each action: use the result once in a plan.
+
+    The rows are counted first, so that more rows make more blocks instead of larger ones. Each block is a partition,
+    and a window or aggregate whose keys include ``block`` stays in it, however few shuffle partitions the session has.
     """
-    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()).distinct()
+    fewest = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(fewest, math.ceil(rows.count() / ROWS_PER_BLOCK))
+    numbered = rows.repartitionByRange(n_blocks, *order).withColumn("block", F.spark_partition_id())
+    return numbered.distinct().repartitionById(n_blocks, "block")
 
 
 def running_totals(events: DataFrame, amounts: Sequence[str], restart_daily: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 
@@ -104,6 +104,15 @@ def test_ordered_blocks_split_a_third_of_all_rows_at_one_instant(spark, partitio
     assert max(map(blocks.count, set(blocks))) < 2 * len(blocks) / partitions
 
 
+@pytest.mark.parametrize("n_rows", [10_000, 30_000])
+def test_a_window_over_ordered_blocks_has_as_few_rows_in_a_task_at_any_size(spark, monkeypatch, n_rows):
+    monkeypatch.setattr("tallydeck.operators.running.ROWS_PER_BLOCK", 1_000, raising=False)
+    blocks = ordered_blocks(spark.range(n_rows).selectExpr("id % 700 AS visitor", "id"), "visitor", "id")
+    ranked = blocks.selectExpr("row_number() OVER (PARTITION BY block, visitor ORDER BY id) AS position")
+    tasks = Counter(row.task for row in ranked.selectExpr("position", "spark_partition_id() AS task").collect())
+    assert tasks.total() == n_rows and max(tasks.values()) < 2_000
+
+
 @pytest.mark.parametrize("restart_daily", [False, True])
 def test_running_totals_equal_summing_all_earlier_events(spark, restart_daily):
     rng = random.Random(9)
