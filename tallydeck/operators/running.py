@@ -11,7 +11,7 @@ from tallydeck.functions.clock import day_of, slot_start
 from tallydeck.session import run_together
 from tallydeck.storage.scratch import materialized
 
-# A task needs about 300 MB to take the copies out of so many narrow rows.
+# A task needs 300 to 400 MB to take the copies out of so many narrow rows.
 ROWS_PER_BLOCK = 1_000_000
 
 

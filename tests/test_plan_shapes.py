@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallydeck.cli import REPORTS
 from tallydeck.dashboard import series
 from tallydeck.functions.clock import day_of
-from tallydeck.insights import crawler, service
+from tallydeck.insights import crawler, sequences, service
 from tallydeck.operators.keyed import look_up
 from tallydeck.plans import refresh
 from tallydeck.plans.catalogue import DEFAULT_INTERVALS, RollupSources
@@ -128,6 +128,15 @@ def test_the_blocks_of_a_report_are_cut_in_one_place(spark, awkward_dir, plan_of
     assert plan_of(REPORTS[name](spark, awkward_dir)).count("rangepartitioning") == 1
 
 
+def test_throttle_episodes_keep_to_blocks_whose_number_follows_the_log(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("tallydeck.operators.running.ROWS_PER_BLOCK", 10, raising=False)
+    rows = [request(status=429) for _ in range(119)] + [request("2025-03-02")]
+    episodes = sequences.throttle_episodes(log_frame(spark, rows))
+    assert re.findall(r"rangepartitioning\(.*, (\d+)\)", plan := plan_of(episodes)) == ["12"]
+    assert "hashpartitioning(block" not in plan
+    assert episodes.select("first_id", "refused", "recovered_at").collect() == [(rows[0]["id"], 119, at("2025-03-02"))]
+
+
 def test_a_small_batch_meets_only_its_own_ids_in_the_request_table(spark, plan_of, tmp_path):
     table, rows = RequestTable(spark, str(tmp_path)), [request() for _ in range(50)]
     table.insert(log_frame(spark, rows).withColumn("day", day_of("created_at")))
