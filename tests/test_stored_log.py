@@ -7,15 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydeck.cli import main
-from tallydeck.plans import refresh, sql, stored_log
+from tallydeck.plans import partials, refresh, sql, stored_log
 from tallydeck.plans.catalogue import LOG_ROLLUPS, RollupSources, UserRollup
 from tallydeck.plans.stored_log import LOG
-from tallydeck.storage.store import TableStore
+from tallydeck.session import temporary_settings
+from tallydeck.storage.store import TableStore, Version
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import at, drop_file, frame, log_frame, request, write_tables
 from tests.stops import Stopped, StopsAfterPublishing, StopsBeforePublishing
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -79,6 +81,31 @@ def test_an_erasure_is_finished_by_repeating_it_and_leaves_no_trace(spark, store
     assert (store.latest().number, rollups.latest().number) == versions
 
 
+@pytest.mark.parametrize(("most_broadcast", "is_shuffled"), [(2, False), (1, True)])
+def test_an_erasure_shuffles_rows_only_for_a_long_list(spark, store, rollups, capsys, most_broadcast, is_shuffled):
+    kept = [request(time, hashed_ip=visitor) for time in (f"{FIRST}", None) for visitor in ("a", None)]
+    erased = [request(time, hashed_ip=visitor) for time in (f"{FIRST}", f"{SECOND}", None) for visitor in "bc"]
+    stored_log.deliver(store, 1, log_frame(spark, kept * 2 + erased))
+    written, write = {}, Version._write
+
+    def watched(version, name, rows, *partition_by):
+        written[name] = rows
+        return write(version, name, rows, *partition_by)
+
+    with pytest.MonkeyPatch.context() as patch, temporary_settings(spark, NO_AUTOMATIC_BROADCAST):
+        patch.setattr(stored_log, "MAX_BROADCAST_VISITORS", most_broadcast, raising=False)
+        patch.setattr(Version, "_write", watched)
+        assert stored_log.erase(store, rollups, log_frame(spark, erased)).days == [None, FIRST, SECOND]
+        for name in (LOG, "clients", "visitors"):
+            written[name].explain()
+            assert ("Exchange hashpartitioning" in capsys.readouterr().out.partition("FileScan")[0]) == is_shuffled
+
+    remaining = log_frame(spark, kept * 2)
+    assert_rows(store.read(LOG).drop("day"), remaining)
+    for name, summary in partials.SUMMARIES.items():
+        assert_rows(store.read(name), summary.of(remaining))
+
+
 def test_the_commands_on_the_stored_log(store, rollups, tmp_path, capsys):
     def call(*arguments):
         main([*map(str, arguments), "--store", store.folder.root])
